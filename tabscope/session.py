@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,8 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Everything this library writes without an explicit path (checkpoints,
     stream state, default report folders) goes below it, so that it survives
-    the loss of an executor.  The folder is read from the session; the caller
-    sets it.
+    the loss of an executor.  The folder is read from the session.  Only a
+    local-mode session without one (a test or a laptop run) gets a fresh
+    temporary folder; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -22,6 +24,9 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir() or path
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabscope-checkpoints-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
