@@ -118,9 +118,14 @@ def allowed_items(allowed_values: str) -> list[str]:
 @lru_cache(maxsize=256)
 def _regex_error_cached(spark_id: int, pattern: str) -> str | None:
     spark = SparkSession.getActiveSession()
+    jvm = getattr(spark.sparkContext, "_jvm", None) if spark is not None else None
     try:
-        spark.range(1).select(F.lit("").rlike(pattern)).collect()
-    except Exception as exc:  # the JVM reports PatternSyntaxException
+        if jvm is not None:
+            # the same engine rlike uses, without running a job
+            jvm.java.util.regex.Pattern.compile(pattern)
+        else:
+            spark.range(1).select(F.lit("").rlike(pattern)).collect()
+    except Exception as exc:  # PatternSyntaxException from the JVM
         text = str(exc).strip().splitlines()
         return text[0][:300] if text else "invalid regular expression"
     return None

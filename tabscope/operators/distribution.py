@@ -16,26 +16,41 @@ from pyspark.sql import functions as F
 from tabscope.functions import types as ty
 from tabscope.functions.text_dates import date_format_label, parse_text_date
 from tabscope.operators import quantiles as qn
-from tabscope.operators.frequencies import COUNT, IS_NULL, top_values, value_frequencies
+from tabscope.operators.frequencies import (
+    COUNT,
+    IS_NULL,
+    Frequencies,
+    top_values,
+    value_frequencies,
+)
 
 
-def value_counts(df: DataFrame, columns: list[str], k: int = 100) -> DataFrame:
+def _freq_for(df: DataFrame, columns: list[str], freq: Frequencies | None) -> Frequencies:
+    if freq is None:
+        return value_frequencies(df, columns)
+    return Frequencies(freq.df.filter(F.col("column_name").isin(columns)), freq.slot_of,
+                       freq.slot_types)
+
+
+def value_counts(df: DataFrame, columns: list[str], k: int = 100,
+                 freq: Frequencies | None = None) -> DataFrame:
     """The k most frequent non-NULL values per column: value (as text), count, rank.
 
     Ties are broken by value ascending in the column's own order (numbers
-    numerically, text by code point).
+    numerically, text by code point).  ``freq`` reuses a frequency pass.
     """
-    return top_values(value_frequencies(df, columns), k).select(
+    return top_values(_freq_for(df, columns, freq), k).select(
         "column_name", "value", "count", "rank")
 
 
-def top_values_with_other(df: DataFrame, columns: list[str], k: int = 9) -> DataFrame:
+def top_values_with_other(df: DataFrame, columns: list[str], k: int = 9,
+                          freq: Frequencies | None = None) -> DataFrame:
     """Top k values per column plus one remainder row (rank k + 1, value NULL).
 
     The remainder counts every other non-NULL row and appears only when
     there are such rows.  Counts sum to the column's non-NULL row count.
     """
-    freq = value_frequencies(df, columns)
+    freq = _freq_for(df, columns, freq)
     top = top_values(freq, k)
     totals = (freq.df.filter(~F.col(IS_NULL)).groupBy("column_name")
               .agg(F.sum(COUNT).cast("bigint").alias("_total")))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tabscope.functions import types as ty
 from tabscope.operators import quantiles as qn
-from tabscope.operators.frequencies import distinct_summary, value_frequencies
+from tabscope.operators.frequencies import Frequencies, distinct_summary, value_frequencies
 from tabscope.operators.suite import pct
 from tabscope.session import session_time_zone
 
@@ -155,10 +155,15 @@ def _group_of(metric: str) -> str:
     return "width"
 
 
-def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """column_name, row_count, distinct_count, distinct_pct, unique_count, repeated_rows."""
+def distinct_counts(df: DataFrame, columns: list[str] | None = None,
+                    freq: Frequencies | None = None) -> DataFrame:
+    """column_name, row_count, distinct_count, distinct_pct, unique_count, repeated_rows.
+
+    ``freq`` may be a frequency pass already built (and persisted) for these
+    columns, so several outputs share one shuffle.
+    """
     columns = df.columns if columns is None else columns
-    s = distinct_summary(value_frequencies(df, columns))
+    s = distinct_summary(freq if freq is not None else value_frequencies(df, columns))
     return s.withColumn("distinct_pct", pct(F.col("distinct_count"), F.col("row_count")))
 
 
@@ -175,14 +180,15 @@ def medians(df: DataFrame, columns: list[str], *, nan_as_value: bool = True,
     return df.sparkSession.createDataFrame(rows, "column_name string, median double")
 
 
-def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
+def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
+                  freq: Frequencies | None = None) -> DataFrame:
     """Every column: position, type, category, counts and its category's metrics.
 
     Scans: the wide pass, the frequency pass and, for numeric columns, the
     median selection.  An empty table gives zero counts and NULL metrics.
     """
     wide = wide_pass(df)
-    counts = distinct_counts(df).drop("row_count", "repeated_rows")
+    counts = distinct_counts(df, freq=freq).drop("row_count", "repeated_rows")
     nums = numeric_columns(df)
     out = wide.join(counts, "column_name", "left")
     if nums:

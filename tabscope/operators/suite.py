@@ -257,7 +257,7 @@ def failing_rows_tagged(df: DataFrame, checks: Sequence[ck.Check],
         ids = F.array(*[F.when(ck.violation(c, schema), F.lit(rid)) for rid, c in row_local])
         tagged = df.select(F.filter(ids, lambda x: x.isNotNull()).alias("_ids"), *out_cols)
         parts.append(tagged.filter(F.size("_ids") > 0)
-                     .select(F.explode("_ids").cast("int").alias("rule_id"), *out_cols))
+                     .select(F.explode(F.col("_ids").cast("array<int>")).alias("rule_id"), *out_cols))
     for rid, c in distinct:
         parts.append(duplicate_rows(df, c.column).select(
             F.lit(rid).cast("int").alias("rule_id"), *out_cols))
