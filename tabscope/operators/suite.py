@@ -70,26 +70,22 @@ def bind(checks: Sequence[ck.Check], schema: T.StructType | None,
     return [(c, *ck.validate(c, schema, spark)) for c in checks]
 
 
-def run_checks(df: DataFrame | None, checks: Sequence[ck.Check],
-               table_name: str | None = None, spark: SparkSession | None = None,
-               schema: T.StructType | None = None) -> DataFrame:
-    """One result row per check, in the columns of ``RESULT_SCHEMA``.
+def plan_checks(spark: SparkSession, checks: Sequence[ck.Check],
+                schema: T.StructType | None):
+    """Validate checks and sort them by how they are answered.
 
-    ``df`` may be None for a table that does not exist; every check then
-    reports ``unknown_table``.
+    Returns ``(meta, row_local, distinct, skipped)``: a small metadata frame
+    (one row per check, keyed by its position ``idx``), the row-local checks,
+    the distinct checks and the positions of skipped checks.
     """
-    spark = spark or (df.sparkSession if df is not None else SparkSession.getActiveSession())
-    schema = schema if schema is not None else (df.schema if df is not None else None)
-    checks = [c if c.table_name or table_name is None else c.with_table(table_name)
-              for c in checks]
     bound = bind(checks, schema, spark)
-
-    meta_rows, row_local, distinct = [], [], []
+    meta_rows, row_local, distinct, skipped = [], [], [], []
     for i, (c, problem, message) in enumerate(bound):
         if problem in ck.ERROR_PROBLEMS:
             kind = "error"
         elif problem in ck.SKIP_PROBLEMS:
             kind = "skipped"
+            skipped.append(i)
         elif c.name == "distinct_check":
             kind = "distinct"
             distinct.append((i, c))
@@ -98,33 +94,54 @@ def run_checks(df: DataFrame | None, checks: Sequence[ck.Check],
             row_local.append((i, c))
         meta_rows.append((i, c.rule_id, c.table_name, c.column, c.check_name, kind,
                           problem, message))
-    meta = spark.createDataFrame(meta_rows, _META_SCHEMA)
+    return spark.createDataFrame(meta_rows, _META_SCHEMA), row_local, distinct, skipped
+
+
+def run_checks(df: DataFrame | None, checks: Sequence[ck.Check],
+               table_name: str | None = None, spark: SparkSession | None = None,
+               schema: T.StructType | None = None) -> DataFrame:
+    """One result row per check, in the columns of ``RESULT_SCHEMA``.
+
+    ``df`` may be None for a table that does not exist; every check then
+    reports ``unknown_table``.
+    """
+    spark = spark or (df.sparkSession if df is not None else SparkSession.getActiveSession())
+    schema = schema if schema is not None else (df.schema if df is not None else None)
+    checks = [c if c.table_name or table_name is None else c.with_table(table_name)
+              for c in checks]
+    meta, row_local, distinct, skipped = plan_checks(spark, checks, schema)
 
     parts: list[DataFrame] = []
-    needs_total = any(k in ("row", "skipped") for *_, k, _p, _m in meta_rows)
-    if df is not None and (row_local or needs_total):
-        parts.append(_row_local_part(df, schema, row_local, [
-            i for i, r in enumerate(meta_rows) if r[5] == "skipped"]))
+    if df is not None and (row_local or skipped):
+        parts.append(_row_local_part(df, schema, row_local, skipped))
     if df is not None and distinct:
         parts.append(_distinct_part(df, distinct))
+    return assemble_results(meta, parts)
+
+
+def assemble_results(meta: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """Join per-check figures (``_PART_SCHEMA`` rows) to the check metadata."""
     if parts:
         results = parts[0]
         for p in parts[1:]:
             results = results.unionByName(p)
     else:
-        results = spark.createDataFrame([], _PART_SCHEMA)
-
+        results = meta.sparkSession.createDataFrame([], _PART_SCHEMA)
     r = meta.join(results, "idx", "left")
     return _finish(r).orderBy("idx").drop("idx")
 
 
-def _row_local_part(df: DataFrame, schema: T.StructType,
-                    row_local: list[tuple[int, ck.Check]], skipped: list[int]) -> DataFrame:
+def row_local_aggregates(schema: T.StructType, row_local: list[tuple[int, ck.Check]],
+                         skipped: list[int]) -> tuple[list[Column], list[Column]]:
+    """Aggregate expressions for all row-local checks, and their reshaping.
+
+    The aggregates run in one ``agg`` (batch or streaming); the structs turn
+    its single row into one ``_PART_SCHEMA`` row per check via ``inline``.
+    """
     aggs: list[Column] = [F.count(F.lit(1)).alias("total_rows")]
     structs = []
     for i, c in row_local:
-        v = F.count_if(ck.violation(c, schema)).alias(f"v{i}")
-        aggs.append(v)
+        aggs.append(F.count_if(ck.violation(c, schema)).alias(f"v{i}"))
         nn = F.lit(None).cast("bigint")
         lo = hi = F.lit(None).cast("double")
         conf = F.lit(None).cast("bigint")
@@ -150,6 +167,12 @@ def _row_local_part(df: DataFrame, schema: T.StructType,
             *[F.lit(None).cast(t).alias(n) for n, t in (
                 ("violations", "bigint"), ("non_null", "bigint"), ("obs_min", "double"),
                 ("obs_max", "double"), ("conforming", "bigint"), ("distinct_count", "bigint"))]))
+    return aggs, structs
+
+
+def _row_local_part(df: DataFrame, schema: T.StructType,
+                    row_local: list[tuple[int, ck.Check]], skipped: list[int]) -> DataFrame:
+    aggs, structs = row_local_aggregates(schema, row_local, skipped)
     return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
