@@ -23,6 +23,7 @@ from tabscope.operators.frequencies import (
     top_values,
     value_frequencies,
 )
+from tabscope.session import local_frame
 
 
 def _freq_for(df: DataFrame, columns: list[str], freq: Frequencies | None) -> Frequencies:
@@ -109,7 +110,7 @@ def _bucket_counts(df: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
             layout.append((c, b, lower, upper, f"c{i}_{b}"))
     schema = "column_name string, bucket int, lower double, upper double, count bigint"
     if not aggs:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     row = df.agg(*aggs)
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(b).alias("bucket"),
@@ -198,7 +199,7 @@ def box_summary(df: DataFrame, columns: list[str], whisker: float = 1.5, *,
             continue
         i = fences[c]
         rows.append((c, mn, q1, med, q3, mx, row[f"lw{i}"], row[f"uw{i}"], int(row[f"o{i}"])))
-    return df.sparkSession.createDataFrame(rows, BOX_SCHEMA)
+    return local_frame(df.sparkSession, rows, BOX_SCHEMA)
 
 
 def parse_text_dates(df: DataFrame, column: str, key: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tabscope.functions import types as ty
 from tabscope.operators import quantiles as qn
 from tabscope.operators.frequencies import Frequencies, distinct_summary, value_frequencies
 from tabscope.operators.suite import pct
-from tabscope.session import session_time_zone
+from tabscope.session import local_frame, session_time_zone
 
 PROFILE_COLUMNS = (
     "ordinal_position", "column_name", "data_type", "category", "row_count", "null_count",
@@ -177,7 +177,7 @@ def medians(df: DataFrame, columns: list[str], *, nan_as_value: bool = True,
     res = qn.interpolated_quantiles(df, columns, [Fraction(1, 2)], nan_as_value=nan_as_value,
                                     exact_limit=exact_limit)
     rows = [(c, res[c]["quantiles"][0]) for c in columns]
-    return df.sparkSession.createDataFrame(rows, "column_name string, median double")
+    return local_frame(df.sparkSession, rows, "column_name string, median double")
 
 
 def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
@@ -200,4 +200,5 @@ def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
         "distinct_count": F.coalesce(F.col("distinct_count"), zero),
         "unique_count": F.coalesce(F.col("unique_count"), zero),
     })
-    return out.select(*PROFILE_COLUMNS).orderBy("ordinal_position")
+    # one row per column: sorted in one task instead of range-partitioning
+    return out.select(*PROFILE_COLUMNS).coalesce(1).sortWithinPartitions("ordinal_position")

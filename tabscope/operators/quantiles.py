@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscope.functions.types import col
+from tabscope.session import local_frame
 
 DEFAULT_EXACT_LIMIT = 2_000_000
 DEFAULT_ACCURACY = 10_000
@@ -130,7 +131,7 @@ def _select(df: DataFrame, ranks: dict[str, list[int]],
     w = (Window.partitionBy("g").orderBy(F.col("below").desc(), F.col("x").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = pieces.withColumn("cum", F.sum("n").over(w))
-    tdf = spark.createDataFrame(targets, "g int, column_name string, rnk long")
+    tdf = local_frame(spark, targets, "g int, column_name string, rnk long")
     hits = (cum.join(F.broadcast(tdf), "g")
             .filter(~F.col("below") & (F.col("cum") - F.col("n") <= F.col("rnk"))
                     & (F.col("rnk") < F.col("cum")))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tabscope.functions import types as ty
 from tabscope.operators.checks import applicable_checks
 from tabscope.operators.profile import profile_table
+from tabscope.session import local_frame
 
 MB = float(2 ** 20)
 
@@ -42,7 +43,7 @@ def column_catalog(spark: SparkSession, schemas: Mapping[str, T.StructType]) ->
     """One row per top-level column: position, Spark type string and category."""
     rows = [(t, f.name, i + 1, ty.type_string(f.dataType), ty.category(f.dataType), f.nullable)
             for t, s in schemas.items() for i, f in enumerate(s.fields)]
-    return spark.createDataFrame(rows, "table_name string, column_name string, "
+    return local_frame(spark, rows, "table_name string, column_name string, "
                                        "ordinal_position int, data_type string, category string, "
                                        "is_nullable boolean")
 
@@ -52,7 +53,7 @@ def available_checks(spark: SparkSession, schemas: Mapping[str, T.StructType]) -
     rows = [(t, f.name, ty.category(f.dataType), check)
             for t, s in schemas.items() for f in s.fields
             for check in applicable_checks(ty.category(f.dataType))]
-    return spark.createDataFrame(rows, "table_name string, column_name string, "
+    return local_frame(spark, rows, "table_name string, column_name string, "
                                        "category string, check_name string")
 
 
@@ -137,7 +138,7 @@ def avg_row_width(tables: Mapping[str, DataFrame]) -> DataFrame:
 def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, size, column counts and measured row width per table."""
     spark = next(iter(tables.values())).sparkSession
-    counts = spark.createDataFrame(
+    counts = local_frame(spark, 
         [(n, len(df.schema.fields),
           sum(1 for f in df.schema.fields if ty.category(f.dataType) == ty.NUMERIC))
          for n, df in tables.items()],

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tabscope.functions import types as ty
 from tabscope.operators import checks as ck
 from tabscope.operators.frequencies import IS_NULL, distinct_summary, value_frequencies
+from tabscope.session import local_frame
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("rule_id", T.IntegerType()),
@@ -44,6 +45,7 @@ _META_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("check_name", T.StringType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("canon", T.StringType()),
     T.StructField("problem", T.StringType()),
     T.StructField("message", T.StringType()),
 ])
@@ -93,8 +95,8 @@ def plan_checks(spark: SparkSession, checks: Sequence[ck.Check],
             kind = "row"
             row_local.append((i, c))
         meta_rows.append((i, c.rule_id, c.table_name, c.column, c.check_name, kind,
-                          problem, message))
-    return spark.createDataFrame(meta_rows, _META_SCHEMA), row_local, distinct, skipped
+                          c.name, problem, message))
+    return local_frame(spark, meta_rows, _META_SCHEMA), row_local, distinct, skipped
 
 
 def run_checks(df: DataFrame | None, checks: Sequence[ck.Check],
@@ -126,9 +128,10 @@ def assemble_results(meta: DataFrame, parts: list[DataFrame]) -> DataFrame:
         for p in parts[1:]:
             results = results.unionByName(p)
     else:
-        results = meta.sparkSession.createDataFrame([], _PART_SCHEMA)
+        results = local_frame(meta.sparkSession, [], _PART_SCHEMA)
     r = meta.join(results, "idx", "left")
-    return _finish(r).orderBy("idx").drop("idx")
+    # a handful of rows: sort them in one task instead of range-partitioning
+    return _finish(r).coalesce(1).sortWithinPartitions("idx").drop("idx")
 
 
 def row_local_aggregates(schema: T.StructType, row_local: list[tuple[int, ck.Check]],
@@ -180,7 +183,7 @@ def _distinct_part(df: DataFrame, distinct: list[tuple[int, ck.Check]]) -> DataF
     spark = df.sparkSession
     columns = list(dict.fromkeys(c.column for _, c in distinct))
     summary = distinct_summary(value_frequencies(df, columns))
-    mapping = spark.createDataFrame([(i, c.column) for i, c in distinct],
+    mapping = local_frame(spark, [(i, c.column) for i, c in distinct],
                                     "idx int, column_name string")
     return mapping.join(summary, "column_name").select(
         "idx", F.col("row_count").alias("total_rows"),
@@ -194,11 +197,9 @@ def _distinct_part(df: DataFrame, distinct: list[tuple[int, ck.Check]]) -> DataF
 
 def _finish(r: DataFrame) -> DataFrame:
     kind = F.col("kind")
-    check = F.col("check_name")
-    canon = F.coalesce(*[F.when(check == F.lit(a), F.lit(b)) for a, b in ck.ALIASES.items()],
-                       check)
+    canon = F.col("canon")
     is_error = kind == "error"
-    is_range = canon.isin("range_check", "length_check")
+    is_range = F.coalesce(canon.isin("range_check", "length_check"), F.lit(False))
     empty = is_range & (F.col("non_null") == 0)
     skipped = (kind == "skipped") | empty
     # an empty table gives the frequency pass no rows: its distinct figures are 0
@@ -285,7 +286,7 @@ def failing_rows_tagged(df: DataFrame, checks: Sequence[ck.Check],
         parts.append(duplicate_rows(df, c.column).select(
             F.lit(rid).cast("int").alias("rule_id"), *out_cols))
     if not parts:
-        return df.sparkSession.createDataFrame(
+        return local_frame(df.sparkSession, 
             [], T.StructType([T.StructField("rule_id", T.IntegerType())]
                              + [schema[c] for c in cols]))
     out = parts[0]

@@ -67,7 +67,7 @@ def analyze_table(df: DataFrame, output_dir: str, value_count_k: int = 100) -> D
         _write_robust(lambda cs: ds.box_summary(df, cs), numeric, f"{output_dir}/box_summaries")
     finally:
         freq.df.unpersist()
-    return profile.orderBy("ordinal_position")
+    return profile.coalesce(1).sortWithinPartitions("ordinal_position")
 
 
 def table_analysis_report(spark: SparkSession, source_dir: str,

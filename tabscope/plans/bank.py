@@ -52,7 +52,7 @@ def load_rules(spark: SparkSession, source_dir: str, *, table: str | None = None
     if table is not None:
         rules = rules.filter(F.col("table_name") == table)
     out = []
-    for r in rules.orderBy("rule_id").collect():
+    for r in sorted(rules.collect(), key=lambda r: r["rule_id"]):
         d = r.asDict()
         args = {k: d.get(k) for k in RULE_FIELDS}
         for k in ("start_date", "end_date", "as_of"):

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tabscope.operators.checks import Check
 from tabscope.operators.suite import run_checks
 from tabscope.plans.bank import read
+from tabscope.sources.tables import read_parquet, table_path
+from tabscope.session import local_frame
 
 BASE_COLUMNS = ("table_name", "column_name", "total_rows", "violation_count",
                 "violation_pct", "status")
@@ -213,7 +215,7 @@ def run_date_logic_check(spark: SparkSession, source_dir: str) -> DataFrame:
              ("branches", "opened_on", "closed_on")]
     res = _job(spark, source_dir, [(t, Check("date_logic_check", s, end_column=e))
                                    for t, s, e in pairs])
-    ends = spark.createDataFrame([(t, s, e) for t, s, e in pairs],
+    ends = local_frame(spark, [(t, s, e) for t, s, e in pairs],
                                  "table_name string, column_name string, end_column string")
     return res.join(ends, ["table_name", "column_name"], "left")
 
@@ -235,7 +237,7 @@ def run_datetime_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lineitem_rule_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which rules the order lines break, and how often: three checks, one pass."""
-    lineitem = spark.read.parquet(f"{source_dir.rstrip('/')}/lineitem.parquet")
+    lineitem = read_parquet(spark, table_path(source_dir, "lineitem"))
     return run_checks(lineitem, [
         Check("null_check", "l_orderkey"),
         Check("range_check", "l_quantity", min_value=1.0, max_value=45.0),

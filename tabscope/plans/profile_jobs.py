@@ -9,6 +9,7 @@ from tabscope.functions import types as ty
 from tabscope.operators import profile as pf
 from tabscope.operators import quantiles as qn
 from tabscope.plans.bank import read
+from tabscope.session import local_frame
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -114,7 +115,7 @@ def approx_distinct_profile(spark: SparkSession, source_dir: str,
     if small:
         exact = pf.distinct_counts(df, small).select("column_name", "distinct_count").collect()
         estimates.update({r["column_name"]: int(r["distinct_count"]) for r in exact})
-    return spark.createDataFrame([(c, estimates[c]) for c in cols],
+    return local_frame(spark, [(c, estimates[c]) for c in cols],
                                  "column_name string, approx_distinct_count bigint")
 
 
@@ -137,5 +138,5 @@ def approx_median_profile(spark: SparkSession, source_dir: str,
             aggs += [F.count(x).alias(f"n{i}"), F.percentile_approx(x, 0.5, accuracy).alias(f"m{i}")]
         r = df.agg(*aggs).collect()[0]
         rows += [(t, c, int(r[f"n{i}"]), r[f"m{i}"]) for i, c in enumerate(cols)]
-    return spark.createDataFrame(
+    return local_frame(spark, 
         rows, "table_name string, column_name string, n bigint, approx_median double")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tabscope.operators import reports as rp
 from tabscope.plans.bank import bank_source, read
-from tabscope.session import job_dir
+from tabscope.session import job_dir, local_frame
 from tabscope.sources.tables import path_exists, sample_rows, write_report
 
 
@@ -125,14 +125,14 @@ def summary_statistics_report(spark: SparkSession, source_dir: str,
                     rows.append(_collect_summary(spark, {t: df}))
                 except Exception:
                     pass
-    got = rows[0] if rows else spark.createDataFrame([], _SUMMARY_SCHEMA)
+    got = rows[0] if rows else local_frame(spark, [], _SUMMARY_SCHEMA)
     for r in rows[1:]:
         got = got.unionByName(r)
     present = {r["table_name"] for r in got.select("table_name").collect()}
     missing = [(t, "TABLE", None, None, None, None, None, None)
                for t in src.expected(spark) if t not in present]
     if missing:
-        got = got.unionByName(spark.createDataFrame(missing, _SUMMARY_SCHEMA))
+        got = got.unionByName(local_frame(spark, missing, _SUMMARY_SCHEMA))
     summary = write_report(got, f"{out}/summary")
     write_report(rp.schema_totals(summary), f"{out}/totals")
     return summary
@@ -141,7 +141,7 @@ def summary_statistics_report(spark: SparkSession, source_dir: str,
 def _collect_summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Summary rows computed now (one small row per table)."""
     rows = rp.schema_summary(tables).collect()
-    return spark.createDataFrame(rows, _SUMMARY_SCHEMA)
+    return local_frame(spark, rows, _SUMMARY_SCHEMA)
 
 
 REPORT_COLUMNS = tuple(c for c in rp.DETAILED_COLUMNS
@@ -163,13 +163,13 @@ def detailed_statistics_report(spark: SparkSession, source_dir: str,
     keys = read(spark, source_dir, "declared_keys")
     tables = _tables(spark, source_dir)
     for name, df in tables.items():
-        part = f"{out}/parts/table={name}"
+        part = f"{out}/parts/table_name={name}"
         if path_exists(spark, f"{part}/_SUCCESS"):
             continue
         rp.detailed_statistics_of(name, df, keys).drop("table_name") \
             .write.mode("overwrite").parquet(part)
     parts = spark.read.option("basePath", f"{out}/parts").parquet(
-        *[f"{out}/parts/table={n}" for n in tables])
+        *[f"{out}/parts/table_name={n}" for n in tables])
     report = write_report(parts.select(*rp.DETAILED_COLUMNS), f"{out}/report")
     return report.select(*REPORT_COLUMNS)
 

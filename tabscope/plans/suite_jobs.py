@@ -27,6 +27,7 @@ from tabscope.operators.suite import (
 from tabscope.plans.bank import PREVIEW_KEYS, bank_source, load_rules, read
 from tabscope.plans.report_jobs import default_output
 from tabscope.sources.tables import write_report
+from tabscope.session import local_frame
 
 SUITE_COLUMNS = ("rule_id", "table_name", "column_name", "check_name", "total_rows",
                  "violation_count", "violation_pct", "status", "distinct_count", "distinct_pct",
@@ -42,11 +43,10 @@ def validate_check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
         status = "OK" if problem is None else ("SKIPPED" if problem in ck.SKIP_PROBLEMS
                                                else "ERROR")
         rows.append((rule.rule_id, status, problem))
-    return spark.createDataFrame(rows, "rule_id int, status string, problem string")
+    return local_frame(spark, rows, "rule_id int, status string, problem string")
 
 
-def _suite_results(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    rules = load_rules(spark, source_dir, table=table)
+def _suite_results(spark: SparkSession, source_dir: str, rules: list[ck.Check]) -> DataFrame:
     src = bank_source(source_dir)
     present = set(src.discover(spark))
     by_table: dict[str, list[ck.Check]] = {}
@@ -68,20 +68,20 @@ def quality_suite_run(spark: SparkSession, source_dir: str,
 
     Results go to ``<output>/results`` (replaced on every run) and up to ten
     offending rows per failed rule, by the table's key, to
-    ``<output>/previews``.  Returns the results as written.
+    ``<output>/previews``.  Only failing rules have offending rows, so the
+    previews need not wait for the results.  Returns the results as written.
     """
     out = output_dir or default_output(spark, "quality_suite_run", source_dir)
-    results = write_report(_suite_results(spark, source_dir), f"{out}/results")
-    failed = {r["rule_id"] for r in results.filter(F.col("status") == "FAIL")
-              .select("rule_id").collect()}
+    rules = load_rules(spark, source_dir)
+    results = write_report(_suite_results(spark, source_dir, rules), f"{out}/results")
     previews = []
     for table in bank_source(source_dir).discover(spark):
-        rules = [r for r in load_rules(spark, source_dir, table=table) if r.rule_id in failed]
-        if not rules:
+        table_rules = [r for r in rules if r.table_name == table]
+        if not table_rules:
             continue
         df = read(spark, source_dir, table)
         key = PREVIEW_KEYS.get(table, df.columns[0])
-        previews.append(violation_preview(df, rules, key).select(
+        previews.append(violation_preview(df, table_rules, key).select(
             "rule_id", F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key"),
             "check_name", "column_name", "value"))
     if previews:

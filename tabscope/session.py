@@ -47,3 +47,54 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
+
+
+def sql_literal(value) -> str:
+    """A Python value as a Spark SQL literal."""
+    import datetime as dt
+    import decimal
+    import math
+
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"{value}L" if abs(value) >= 2 ** 31 else str(value)
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "CAST('NaN' AS DOUBLE)"
+        if math.isinf(value):
+            return "CAST('%sInfinity' AS DOUBLE)" % ("-" if value < 0 else "")
+        return repr(value) + "D"
+    if isinstance(value, decimal.Decimal):
+        return f"{value}BD"
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'" if value.tzinfo is None \
+            else f"TIMESTAMP'{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def local_frame(spark: SparkSession, rows, schema) -> "DataFrame":
+    """A small literal table built on the JVM side from one SQL statement.
+
+    ``createDataFrame`` on Python lists goes through a Python RDD and starts
+    Python workers, and building literal Columns costs a JVM round trip per
+    value; metadata tables (one row per check, column or table) are instead
+    sent as one ``VALUES`` statement, which Spark plans as a local relation.
+    """
+    from pyspark.sql import types as T
+
+    st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = [f"c{i}" for i in range(len(st.fields))]
+    select = ", ".join(f"CAST({n} AS {f.dataType.simpleString()}) AS `{f.name}`"
+                       for n, f in zip(names, st.fields))
+    if not rows:
+        nulls = ", ".join("NULL" for _ in names)
+        return spark.sql(f"SELECT {select} FROM VALUES ({nulls}) AS t({', '.join(names)}) "
+                         f"WHERE FALSE")
+    values = ", ".join("(" + ", ".join(sql_literal(v) for v in row) + ")" for row in rows)
+    return spark.sql(f"SELECT {select} FROM VALUES {values} AS t({', '.join(names)})")

@@ -44,6 +44,35 @@ def list_tables(spark: SparkSession, source_dir: str) -> list[str]:
     return sorted(names)
 
 
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Cheap fingerprint of a table's files: count, bytes and newest change."""
+    fs, hpath = _hadoop_fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    if not status.isDirectory():
+        return (1, status.getLen(), status.getModificationTime())
+    files = [f for f in fs.listStatus(hpath) if f.isFile()]
+    return (len(files), sum(f.getLen() for f in files),
+            max((f.getModificationTime() for f in files), default=0))
+
+
+_READS: dict[tuple, DataFrame] = {}
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet`` remembered per session and file version.
+
+    Reading a Parquet table infers its schema from the file footers, which
+    costs a small Spark job; repeated reads of an unchanged table reuse the
+    first DataFrame.  A change to the files (count, size or time) reads anew.
+    """
+    key = (id(spark), path, _version(spark, path))
+    df = _READS.get(key)
+    if df is None or df.sparkSession is not spark:
+        df = spark.read.parquet(path)
+        _READS[key] = df
+    return df
+
+
 def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}{PARQUET_SUFFIX}"
 
@@ -73,7 +102,7 @@ class Source:
         return table_path(self.path, table)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path_of(table))
+        return read_parquet(spark, self.path_of(table))
 
     def read_all(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {t: self.read(spark, t) for t in self.discover(spark)}

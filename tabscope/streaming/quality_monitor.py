@@ -33,6 +33,7 @@ from tabscope.functions import types as ty
 from tabscope.operators import checks as ck
 from tabscope.operators.suite import assemble_results, plan_checks, row_local_aggregates
 from tabscope.sources.tables import path_exists
+from tabscope.session import local_frame
 
 MONITOR_COLUMNS = ("rule_id", "column_name", "check_name", "total_rows", "violation_count",
                    "violation_pct", "status", "distinct_count", "distinct_pct", "observed_min",
@@ -122,8 +123,9 @@ def start_quality_monitor(spark: SparkSession, input_dir: str, output_dir: str,
                                       suffixes=("", "_add")).fillna(0)
                     for k in ("distinct_count", "repeated_rows"):
                         base[k] = base[k].astype("int64") + base.pop(f"{k}_add").astype("int64")
-            out = batch.sparkSession.createDataFrame(
-                base.assign(epoch=epoch_id),
+            out = local_frame(
+                batch.sparkSession,
+                list(base.assign(epoch=epoch_id).itertuples(index=False, name=None)),
                 "column_name string, distinct_count long, repeated_rows long, epoch long")
             out.write.mode("overwrite").partitionBy("epoch").option(
                 "partitionOverwriteMode", "dynamic").parquet(totals_path)
@@ -157,10 +159,10 @@ def read_quality_monitor(spark: SparkSession, output_dir: str, schema: T.StructT
             last = all_totals.agg(F.max("epoch")).collect()[0][0]
             totals = all_totals.filter(F.col("epoch") == last).drop("epoch")
         else:
-            totals = spark.createDataFrame([], "column_name string, distinct_count long, "
+            totals = local_frame(spark, [], "column_name string, distinct_count long, "
                                                "repeated_rows long")
         total_rows = row.select("total_rows").collect()[0][0]
-        mapping = spark.createDataFrame([(i, c.column) for i, c in distinct],
+        mapping = local_frame(spark, [(i, c.column) for i, c in distinct],
                                         "idx int, column_name string")
         parts.append(mapping.join(totals, "column_name", "left").select(
             "idx", F.lit(total_rows).cast("bigint").alias("total_rows"),
