@@ -75,16 +75,23 @@ def _edges(values: list[float]) -> list[float]:
     return out
 
 
-def histogram_edges(df: DataFrame, columns: list[str], buckets: int = 10, *,
-                    exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> dict[str, list[float]]:
-    """Exact equi-height edges per column, repeated edges dropped (NaN dropped).
+def histogram_edges_many(frames: list[tuple[DataFrame, list[str]]], buckets: int = 10, *,
+                         exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> list[dict[str, list[float]]]:
+    """Exact equi-height edges per column of several frames (NaN dropped).
 
-    Edge k is the interpolated value at position (n - 1) * k / buckets.
+    Edge k is the interpolated value at position (n - 1) * k / buckets;
+    repeated edges are dropped.  All frames share one selection pass.
     """
     probs = [Fraction(k, buckets) for k in range(buckets + 1)]
-    res = qn.interpolated_quantiles(df, columns, probs, nan_as_value=False,
-                                    exact_limit=exact_limit)
-    return {c: ([] if r["n"] == 0 else _edges(r["quantiles"])) for c, r in res.items()}
+    res = qn.interpolated_quantiles_many(frames, probs, nan_as_value=False,
+                                         exact_limit=exact_limit)
+    return [{c: ([] if r["n"] == 0 else _edges(r["quantiles"])) for c, r in per.items()}
+            for per in res]
+
+
+def histogram_edges(df: DataFrame, columns: list[str], buckets: int = 10, *,
+                    exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> dict[str, list[float]]:
+    return histogram_edges_many([(df, columns)], buckets, exact_limit=exact_limit)[0]
 
 
 def _bucket_counts(df: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
@@ -124,6 +131,17 @@ def bucket_label(lower, upper):
     return F.format_string("%.2f - %.2f", F.round(lower, 2), F.round(upper, 2))
 
 
+def equi_height_histogram_many(frames: list[tuple[DataFrame, list[str]]], buckets: int = 10, *,
+                               exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
+    """``equi_height_histogram`` of several frames, unioned."""
+    edges = histogram_edges_many(frames, buckets, exact_limit=exact_limit)
+    parts = [_bucket_counts(df, e) for (df, _), e in zip(frames, edges)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("label", bucket_label(F.col("lower"), F.col("upper")))
+
+
 def equi_height_histogram(df: DataFrame, columns: list[str], buckets: int = 10, *,
                           exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
     """Quantile buckets per numeric column with bounds, counts and labels.
@@ -131,9 +149,7 @@ def equi_height_histogram(df: DataFrame, columns: list[str], buckets: int = 10,
     Columns without values give no rows; a column of one repeated value gives
     one bucket whose bounds are that value.
     """
-    edges = histogram_edges(df, columns, buckets, exact_limit=exact_limit)
-    out = _bucket_counts(df, edges)
-    return out.withColumn("label", bucket_label(F.col("lower"), F.col("upper")))
+    return equi_height_histogram_many([(df, columns)], buckets, exact_limit=exact_limit)
 
 
 def approx_histogram(df: DataFrame, columns: list[str], buckets: int = 10,
@@ -167,6 +183,67 @@ BOX_SCHEMA = ("column_name string, min_value double, q1 double, median double, q
               "outlier_count bigint")
 
 
+BOX_PROBS = [Fraction(0), Fraction(1, 4), Fraction(1, 2), Fraction(3, 4), Fraction(1)]
+
+
+def histogram_and_box(df: DataFrame, columns: list[str], buckets: int = 10,
+                      whisker: float = 1.5, *,
+                      exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """Histograms and box figures of the same columns from one quantile selection."""
+    hist_probs = [Fraction(k, buckets) for k in range(buckets + 1)]
+    probs = sorted(set(hist_probs) | set(BOX_PROBS))
+    res = qn.interpolated_quantiles(df, columns, probs, nan_as_value=False,
+                                    exact_limit=exact_limit)
+    at = {p: i for i, p in enumerate(probs)}
+    edges = {c: ([] if r["n"] == 0 else _edges([r["quantiles"][at[p]] for p in hist_probs]))
+             for c, r in res.items()}
+    hist = _bucket_counts(df, edges).withColumn(
+        "label", bucket_label(F.col("lower"), F.col("upper")))
+    box_q = {c: {"n": r["n"], "quantiles": [r["quantiles"][at[p]] for p in BOX_PROBS]}
+             for c, r in res.items()}
+    return hist, _box_from_quantiles([(df, columns)], [box_q], whisker)
+
+
+def box_summary_many(frames: list[tuple[DataFrame, list[str]]], whisker: float = 1.5, *,
+                     exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
+    """``box_summary`` of several frames: one selection pass, one fence pass."""
+    qs = qn.interpolated_quantiles_many(frames, BOX_PROBS, nan_as_value=False,
+                                        exact_limit=exact_limit)
+    return _box_from_quantiles(frames, qs, whisker)
+
+
+def _box_from_quantiles(frames, qs, whisker: float) -> DataFrame:
+    parts, rows = [], []
+    for k, ((df, columns), per) in enumerate(zip(frames, qs)):
+        aggs, structs = [], []
+        for i, c in enumerate(columns):
+            mn, q1, med, q3, mx = per[c]["quantiles"]
+            if q1 is None:
+                rows.append((c, None, None, None, None, None, None, None, 0))
+                continue
+            iqr = q3 - q1
+            lo_f, hi_f = q1 - whisker * iqr, q3 + whisker * iqr
+            x = qn.numeric_value(c)
+            aggs += [F.min(F.when(x >= F.lit(lo_f), x)).alias(f"lw{i}"),
+                     F.max(F.when(x <= F.lit(hi_f), x)).alias(f"uw{i}"),
+                     F.count_if((x < F.lit(lo_f)) | (x > F.lit(hi_f))).alias(f"o{i}")]
+            structs.append(F.struct(
+                F.lit(c).alias("column_name"), F.lit(mn).cast("double").alias("min_value"),
+                F.lit(q1).cast("double").alias("q1"), F.lit(med).cast("double").alias("median"),
+                F.lit(q3).cast("double").alias("q3"), F.lit(mx).cast("double").alias("max_value"),
+                F.col(f"lw{i}").alias("lower_whisker"), F.col(f"uw{i}").alias("upper_whisker"),
+                F.col(f"o{i}").cast("bigint").alias("outlier_count")))
+        if aggs:
+            parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
+    spark = frames[0][0].sparkSession
+    if rows or not parts:
+        parts.append(local_frame(spark, rows, BOX_SCHEMA))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def box_summary(df: DataFrame, columns: list[str], whisker: float = 1.5, *,
                 exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
     """Box-plot figures per numeric column over all non-NULL, non-NaN values.
@@ -175,31 +252,7 @@ def box_summary(df: DataFrame, columns: list[str], whisker: float = 1.5, *,
     values within ``whisker`` inter-quartile ranges of the box; values beyond
     them are outliers.  A column without values gives NULL figures and 0.
     """
-    probs = [Fraction(0), Fraction(1, 4), Fraction(1, 2), Fraction(3, 4), Fraction(1)]
-    qs = qn.interpolated_quantiles(df, columns, probs, nan_as_value=False,
-                                   exact_limit=exact_limit)
-    aggs, fences = [], {}
-    for i, c in enumerate(columns):
-        mn, q1, med, q3, mx = qs[c]["quantiles"]
-        if q1 is None:
-            continue
-        iqr = q3 - q1
-        lo_f, hi_f = q1 - whisker * iqr, q3 + whisker * iqr
-        x = qn.numeric_value(c)
-        aggs += [F.min(F.when(x >= F.lit(lo_f), x)).alias(f"lw{i}"),
-                 F.max(F.when(x <= F.lit(hi_f), x)).alias(f"uw{i}"),
-                 F.count_if((x < F.lit(lo_f)) | (x > F.lit(hi_f))).alias(f"o{i}")]
-        fences[c] = i
-    row = df.agg(*aggs).collect()[0] if aggs else None
-    rows = []
-    for c in columns:
-        mn, q1, med, q3, mx = qs[c]["quantiles"]
-        if c not in fences:
-            rows.append((c, None, None, None, None, None, None, None, 0))
-            continue
-        i = fences[c]
-        rows.append((c, mn, q1, med, q3, mx, row[f"lw{i}"], row[f"uw{i}"], int(row[f"o{i}"])))
-    return local_frame(df.sparkSession, rows, BOX_SCHEMA)
+    return box_summary_many([(df, columns)], whisker, exact_limit=exact_limit)
 
 
 def parse_text_dates(df: DataFrame, column: str, key: str) -> DataFrame:

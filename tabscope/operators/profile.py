@@ -171,28 +171,39 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if ty.category(f.dataType) == ty.NUMERIC]
 
 
+def medians_many(frames: list[tuple[DataFrame, list[str]]], *, nan_as_value: bool = True,
+                 exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> list[DataFrame]:
+    """Exact interpolated medians of several frames, selected in one pass for all."""
+    res = qn.interpolated_quantiles_many(frames, [Fraction(1, 2)], nan_as_value=nan_as_value,
+                                         exact_limit=exact_limit)
+    return [local_frame(df.sparkSession, [(c, r[c]["quantiles"][0]) for c in columns],
+                        "column_name string, median double")
+            for (df, columns), r in zip(frames, res)]
+
+
 def medians(df: DataFrame, columns: list[str], *, nan_as_value: bool = True,
             exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
     """Exact interpolated median per numeric column: ``(column_name, median)``."""
-    res = qn.interpolated_quantiles(df, columns, [Fraction(1, 2)], nan_as_value=nan_as_value,
-                                    exact_limit=exact_limit)
-    rows = [(c, res[c]["quantiles"][0]) for c in columns]
-    return local_frame(df.sparkSession, rows, "column_name string, median double")
+    return medians_many([(df, columns)], nan_as_value=nan_as_value, exact_limit=exact_limit)[0]
 
 
 def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
-                  freq: Frequencies | None = None) -> DataFrame:
+                  freq: Frequencies | None = None,
+                  median: DataFrame | None = None) -> DataFrame:
     """Every column: position, type, category, counts and its category's metrics.
 
     Scans: the wide pass, the frequency pass and, for numeric columns, the
-    median selection.  An empty table gives zero counts and NULL metrics.
+    median selection (``median`` may carry medians already selected).  An
+    empty table gives zero counts and NULL metrics.
     """
     wide = wide_pass(df)
     counts = distinct_counts(df, freq=freq).drop("row_count", "repeated_rows")
     nums = numeric_columns(df)
     out = wide.join(counts, "column_name", "left")
-    if nums:
-        out = out.join(medians(df, nums, exact_limit=exact_limit), "column_name", "left")
+    if median is None and nums:
+        median = medians(df, nums, exact_limit=exact_limit)
+    if median is not None:
+        out = out.join(median, "column_name", "left")
     else:
         out = out.withColumn("median", F.lit(None).cast("double"))
     zero = F.lit(0).cast("bigint")
@@ -202,3 +213,12 @@ def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
     })
     # one row per column: sorted in one task instead of range-partitioning
     return out.select(*PROFILE_COLUMNS).coalesce(1).sortWithinPartitions("ordinal_position")
+
+
+def profile_tables(tables: dict[str, DataFrame], *,
+                   exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> dict[str, DataFrame]:
+    """``profile_table`` of several tables; their medians are selected together."""
+    frames = [(df, numeric_columns(df)) for df in tables.values()]
+    meds = medians_many(frames, exact_limit=exact_limit)
+    return {name: profile_table(df, median=m)
+            for (name, df), m in zip(tables.items(), meds)}

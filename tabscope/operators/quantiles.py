@@ -40,107 +40,199 @@ def numeric_value(c: str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+Key = tuple[int, str]          # (index of the frame, column)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def value_counts_and_nans_many(frames: list[tuple[DataFrame, list[str]]]
+                               ) -> dict[Key, tuple[int, int]]:
+    """Per (frame, column): (non-NULL non-NaN values, NaN values), one job for all."""
+    parts = []
+    for k, (df, columns) in enumerate(frames):
+        if not columns:
+            continue
+        aggs, structs = [], []
+        for i, c in enumerate(columns):
+            x = col(c).cast("double")
+            aggs += [F.count(numeric_value(c)).alias(f"n{i}"),
+                     F.count_if(F.isnan(x)).alias(f"z{i}")]
+            structs.append(F.struct(F.lit(k).alias("k"), F.lit(c).alias("c"),
+                                    F.col(f"n{i}").cast("long").alias("n"),
+                                    F.col(f"z{i}").cast("long").alias("z")))
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
+    if not parts:
+        return {}
+    return {(r["k"], r["c"]): (int(r["n"]), int(r["z"])) for r in _union(parts).collect()}
+
+
 def value_counts_and_nans(df: DataFrame, columns: list[str]) -> dict[str, tuple[int, int]]:
     """Per column: (non-NULL non-NaN values, NaN values), in one aggregate."""
-    if not columns:
-        return {}
-    aggs = []
-    for i, c in enumerate(columns):
-        x = col(c).cast("double")
-        aggs += [F.count(numeric_value(c)).alias(f"n{i}"), F.count_if(F.isnan(x)).alias(f"z{i}")]
-    row = df.agg(*aggs).collect()[0]
-    return {c: (int(row[f"n{i}"]), int(row[f"z{i}"])) for i, c in enumerate(columns)}
+    got = value_counts_and_nans_many([(df, columns)])
+    return {c: got[(0, c)] for c in columns}
 
 
-def values_at_ranks(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int], *,
-                    exact_limit: int = DEFAULT_EXACT_LIMIT,
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, int], float]:
-    """Value at each 0-based rank among a column's non-NULL, non-NaN values."""
-    ranks = {c: sorted(set(rs)) for c, rs in ranks.items() if rs}
-    if not ranks:
-        return {}
-    bounds: dict[tuple[str, int], tuple[float, float]] = {}
-    big = [c for c in ranks if counts[c] > exact_limit]
+def values_at_ranks_many(frames: list[tuple[DataFrame, dict[str, list[int]]]],
+                         counts: dict[Key, int], *, exact_limit: int = DEFAULT_EXACT_LIMIT,
+                         accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[int, str, int], float]:
+    """Value at each 0-based rank among a column's non-NULL, non-NaN values.
+
+    ``frames`` holds, per DataFrame, the wanted ranks per column; all frames
+    are answered by one sketch job (for large columns) and one selection job.
+    """
+    frames = [(df, {c: sorted(set(rs)) for c, rs in ranks.items() if rs}) for df, ranks in frames]
+    bounds: dict[tuple[int, str, int], tuple[float, float]] = {}
+    big = [(k, df, {c: rs for c, rs in ranks.items() if counts[(k, c)] > exact_limit})
+           for k, (df, ranks) in enumerate(frames)]
+    big = [b for b in big if b[2]]
     if big:
-        bounds = _approx_brackets(df, {c: ranks[c] for c in big}, counts, accuracy)
-    found, missed = _select(df, ranks, bounds)
+        bounds = _approx_brackets(big, counts, accuracy)
+    found, missed = _select(frames, bounds)
     if missed:
-        retry = {}
-        for c, r in missed:
-            retry.setdefault(c, []).append(r)
-        more, still = _select(df, retry, {})
+        retry: list[tuple[DataFrame, dict[str, list[int]]]] = [(df, {}) for df, _ in frames]
+        for k, c, r in missed:
+            retry[k][1].setdefault(c, []).append(r)
+        more, still = _select(retry, {})
         found.update(more)
         if still:
             raise RuntimeError(f"rank selection failed for {sorted(still)}")
     return found
 
 
-def _approx_brackets(df, ranks, counts, accuracy):
-    aggs, plan = [], []
-    for i, (c, rs) in enumerate(ranks.items()):
-        n = counts[c]
-        margin = 2 * math.ceil(n / accuracy) + 2
-        qs = []
-        for r in rs:
-            qs += [max(0.0, (r - margin) / n), min(1.0, (r + margin + 1) / n)]
-        qs = sorted(set(qs))
-        aggs.append(F.percentile_approx(numeric_value(c), F.array(*[F.lit(q) for q in qs]),
-                                        accuracy).alias(f"q{i}"))
-        plan.append((c, rs, margin, qs))
-    row = df.agg(*aggs).collect()[0]
+def values_at_ranks(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int], *,
+                    exact_limit: int = DEFAULT_EXACT_LIMIT,
+                    accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, int], float]:
+    """Single-frame form of ``values_at_ranks_many``."""
+    got = values_at_ranks_many([(df, ranks)], {(0, c): n for c, n in counts.items()},
+                               exact_limit=exact_limit, accuracy=accuracy)
+    return {(c, r): v for (_, c, r), v in got.items()}
+
+
+def _approx_brackets(big, counts, accuracy):
+    parts, plans = [], []
+    for k, df, ranks in big:
+        aggs, structs = [], []
+        for i, (c, rs) in enumerate(ranks.items()):
+            n = counts[(k, c)]
+            margin = 2 * math.ceil(n / accuracy) + 2
+            qs = []
+            for r in rs:
+                qs += [max(0.0, (r - margin) / n), min(1.0, (r + margin + 1) / n)]
+            qs = sorted(set(qs))
+            aggs.append(F.percentile_approx(numeric_value(c), F.array(*[F.lit(q) for q in qs]),
+                                            accuracy).alias(f"q{i}"))
+            structs.append(F.struct(F.lit(k).alias("k"), F.lit(c).alias("c"),
+                                    F.col(f"q{i}").alias("v")))
+            plans.append((k, c, rs, margin, qs))
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
+    got = {(r["k"], r["c"]): r["v"] for r in _union(parts).collect()}
     out = {}
-    for i, (c, rs, margin, qs) in enumerate(plan):
-        vals = dict(zip(qs, row[f"q{i}"]))
-        n = counts[c]
+    for k, c, rs, margin, qs in plans:
+        vals = dict(zip(qs, got[(k, c)]))
+        n = counts[(k, c)]
         for r in rs:
             q_lo, q_hi = max(0.0, (r - margin) / n), min(1.0, (r + margin + 1) / n)
             lo = -math.inf if q_lo <= 0.0 else vals[q_lo]
             hi = math.inf if q_hi >= 1.0 else vals[q_hi]
-            out[(c, r)] = (lo, hi)
+            out[(k, c, r)] = (lo, hi)
     return out
 
 
-def _select(df: DataFrame, ranks: dict[str, list[int]],
-            bounds: dict[tuple[str, int], tuple[float, float]]):
-    """One pass: rows below each bracket counted, bracket rows sorted by value."""
-    spark = df.sparkSession
-    elements, targets, g = [], [], 0
-    for c, rs in ranks.items():
-        x = numeric_value(c)
-        if all((c, r) not in bounds for r in rs):
-            # exact mode: the whole column is one window group
-            elements.append(F.when(x.isNotNull(), F.struct(F.lit(g).alias("g"),
-                                                          F.lit(False).alias("below"),
-                                                          x.alias("x"))))
-            targets += [(g, c, r) for r in rs]
-            g += 1
-            continue
-        for r in rs:
-            lo, hi = bounds.get((c, r), (-math.inf, math.inf))
-            elements.append(
-                F.when(x < F.lit(lo), F.struct(F.lit(g).alias("g"), F.lit(True).alias("below"),
-                                               F.lit(None).cast("double").alias("x")))
-                .when(x <= F.lit(hi), F.struct(F.lit(g).alias("g"), F.lit(False).alias("below"),
-                                               x.alias("x"))))
-            targets.append((g, c, r))
-            g += 1
-    pieces = (df.select(F.explode(F.filter(F.array(*elements), lambda e: e.isNotNull()))
-                        .alias("e"))
-              .select("e.*")
-              .groupBy("g", "below", "x").agg(F.count(F.lit(1)).alias("n")))
+def _select(frames: list[tuple[DataFrame, dict[str, list[int]]]],
+            bounds: dict[tuple[int, str, int], tuple[float, float]]):
+    """One job: rows below each bracket counted, bracket rows sorted by value."""
+    parts, targets, g = [], [], 0
+    if not any(ranks for _, ranks in frames):
+        return {}, []
+    spark = frames[0][0].sparkSession
+    for k, (df, ranks) in enumerate(frames):
+        elements = []
+        for c, rs in ranks.items():
+            x = numeric_value(c)
+            if all((k, c, r) not in bounds for r in rs):
+                # exact mode: the whole column is one window group
+                elements.append(F.when(x.isNotNull(), F.struct(
+                    F.lit(g).alias("g"), F.lit(False).alias("below"), x.alias("x"))))
+                targets += [(g, k, c, r) for r in rs]
+                g += 1
+                continue
+            for r in rs:
+                lo, hi = bounds.get((k, c, r), (-math.inf, math.inf))
+                elements.append(
+                    F.when(x < F.lit(lo), F.struct(F.lit(g).alias("g"),
+                                                   F.lit(True).alias("below"),
+                                                   F.lit(None).cast("double").alias("x")))
+                    .when(x <= F.lit(hi), F.struct(F.lit(g).alias("g"),
+                                                   F.lit(False).alias("below"),
+                                                   x.alias("x"))))
+                targets.append((g, k, c, r))
+                g += 1
+        if elements:
+            parts.append(df.select(F.explode(F.filter(F.array(*elements),
+                                                      lambda e: e.isNotNull())).alias("e"))
+                         .select("e.*"))
+    if not parts:
+        return {}, []
+    pieces = _union(parts).groupBy("g", "below", "x").agg(F.count(F.lit(1)).alias("n"))
     w = (Window.partitionBy("g").orderBy(F.col("below").desc(), F.col("x").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = pieces.withColumn("cum", F.sum("n").over(w))
-    tdf = local_frame(spark, targets, "g int, column_name string, rnk long")
+    tdf = local_frame(spark, targets, "g int, k int, column_name string, rnk long")
     hits = (cum.join(F.broadcast(tdf), "g")
             .filter(~F.col("below") & (F.col("cum") - F.col("n") <= F.col("rnk"))
                     & (F.col("rnk") < F.col("cum")))
-            .select("column_name", "rnk", "x").collect())
-    found = {(h["column_name"], int(h["rnk"])): h["x"] for h in hits}
-    missed = [(c, r) for _, c, r in targets if (c, r) not in found]
+            .select("k", "column_name", "rnk", "x").collect())
+    found = {(h["k"], h["column_name"], int(h["rnk"])): h["x"] for h in hits}
+    missed = [(k, c, r) for _, k, c, r in targets if (k, c, r) not in found]
     return found, missed
 
 
+def interpolated_quantiles_many(frames: list[tuple[DataFrame, list[str]]],
+                                probs: list[Fraction], *, nan_as_value: bool = False,
+                                exact_limit: int = DEFAULT_EXACT_LIMIT,
+                                accuracy: int = DEFAULT_ACCURACY) -> list[dict[str, dict]]:
+    """``interpolated_quantiles`` for several frames with two jobs in all."""
+    counts = value_counts_and_nans_many(frames)
+    wanted: list[tuple[DataFrame, dict[str, list[int]]]] = []
+    plans = []
+    for k, (df, columns) in enumerate(frames):
+        ranks: dict[str, list[int]] = {}
+        for c in columns:
+            n_valid, n_nan = counts.get((k, c), (0, 0))
+            n = n_valid + (n_nan if nan_as_value else 0)
+            positions = []
+            for p in probs:
+                if n == 0:
+                    positions.append(None)
+                    continue
+                pos = Fraction(n - 1) * Fraction(p)
+                lo, hi = math.floor(pos), math.ceil(pos)
+                positions.append((lo, hi, pos - lo))
+                ranks.setdefault(c, []).extend(r for r in (lo, hi) if r < n_valid)
+            plans.append((k, c, n, n_valid, positions))
+        wanted.append((df, ranks))
+    values = values_at_ranks_many(wanted, {key: v[0] for key, v in counts.items()},
+                                  exact_limit=exact_limit, accuracy=accuracy)
+    out: list[dict[str, dict]] = [{} for _ in frames]
+    for k, c, n, n_valid, positions in plans:
+        qs = []
+        for pos in positions:
+            if pos is None:
+                qs.append(None)
+                continue
+            lo, hi, frac = pos
+            v_lo = values[(k, c, lo)] if lo < n_valid else math.nan
+            v_hi = values[(k, c, hi)] if hi < n_valid else math.nan
+            qs.append(interpolate(v_lo, v_hi, frac))
+        out[k][c] = {"n": n, "quantiles": qs}
+    return out
+
+
 def interpolated_quantiles(df: DataFrame, columns: list[str], probs: list[Fraction], *,
                            nan_as_value: bool = False,
                            exact_limit: int = DEFAULT_EXACT_LIMIT,
@@ -151,37 +243,8 @@ def interpolated_quantiles(df: DataFrame, columns: list[str], probs: list[Fracti
     ``None`` quantiles for a column without values.  With ``nan_as_value``
     NaN counts as a value above every number; otherwise NaN is dropped.
     """
-    counts = value_counts_and_nans(df, columns)
-    wanted: dict[str, list[int]] = {}
-    plans = {}
-    for c in columns:
-        n_valid, n_nan = counts[c]
-        n = n_valid + (n_nan if nan_as_value else 0)
-        positions = []
-        for p in probs:
-            pos = Fraction(n - 1) * Fraction(p) if n > 0 else None
-            if pos is None:
-                positions.append(None)
-                continue
-            lo, hi = math.floor(pos), math.ceil(pos)
-            positions.append((lo, hi, pos - lo))
-            wanted.setdefault(c, []).extend(r for r in (lo, hi) if r < n_valid)
-        plans[c] = (n, n_valid, positions)
-    values = values_at_ranks(df, wanted, {c: counts[c][0] for c in columns},
-                             exact_limit=exact_limit, accuracy=accuracy)
-    out = {}
-    for c, (n, n_valid, positions) in plans.items():
-        qs = []
-        for pos in positions:
-            if pos is None:
-                qs.append(None)
-                continue
-            lo, hi, frac = pos
-            v_lo = values[(c, lo)] if lo < n_valid else math.nan
-            v_hi = values[(c, hi)] if hi < n_valid else math.nan
-            qs.append(interpolate(v_lo, v_hi, frac))
-        out[c] = {"n": n, "quantiles": qs}
-    return out
+    return interpolated_quantiles_many([(df, columns)], probs, nan_as_value=nan_as_value,
+                                       exact_limit=exact_limit, accuracy=accuracy)[0]
 
 
 def interpolate(v_lo: float, v_hi: float, frac: Fraction) -> float:

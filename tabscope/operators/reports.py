@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tabscope.functions import types as ty
 from tabscope.operators.checks import applicable_checks
-from tabscope.operators.profile import profile_table
+from tabscope.operators.profile import profile_table, profile_tables
 from tabscope.session import local_frame
 
 MB = float(2 ** 20)
@@ -179,10 +179,12 @@ DETAILED_COLUMNS = (
 
 
 def detailed_statistics_of(name: str, df: DataFrame, keys: DataFrame,
-                           nullable: Mapping[str, bool] | None = None) -> DataFrame:
+                           nullable: Mapping[str, bool] | None = None,
+                           profile: DataFrame | None = None) -> DataFrame:
     """Data-dictionary rows of one table: type, keys, table figures, column metrics."""
     spark = df.sparkSession
-    prof = profile_table(df).drop("row_count").withColumn("table_name", F.lit(name))
+    prof = (profile if profile is not None else profile_table(df)) \
+        .drop("row_count").withColumn("table_name", F.lit(name))
     catalog = column_catalog(spark, {name: df.schema}).select(
         "table_name", "column_name", "is_nullable")
     if nullable:
@@ -198,5 +200,11 @@ def detailed_statistics_of(name: str, df: DataFrame, keys: DataFrame,
 
 
 def detailed_statistics(tables: Mapping[str, DataFrame], keys: DataFrame) -> DataFrame:
-    """Data dictionary of every column of every table."""
-    return _union([detailed_statistics_of(n, df, keys) for n, df in tables.items()])
+    """Data dictionary of every column of every table.
+
+    Medians of all tables are selected in one pass; the rest of every
+    table's figures run side by side in the job that collects the result.
+    """
+    profiles = profile_tables(dict(tables))
+    return _union([detailed_statistics_of(n, df, keys, profile=profiles[n])
+                   for n, df in tables.items()])

@@ -279,9 +279,11 @@ def failing_rows_tagged(df: DataFrame, checks: Sequence[ck.Check],
     parts: list[DataFrame] = []
     if row_local:
         ids = F.array(*[F.when(ck.violation(c, schema), F.lit(rid)) for rid, c in row_local])
-        tagged = df.select(F.filter(ids, lambda x: x.isNotNull()).alias("_ids"), *out_cols)
-        parts.append(tagged.filter(F.size("_ids") > 0)
-                     .select(F.explode(F.col("_ids").cast("array<int>")).alias("rule_id"), *out_cols))
+        # explode emits nothing for a row that breaks no check, so no filter is needed
+        # (a filter on the array would evaluate every predicate twice)
+        parts.append(df.select(
+            F.explode(F.filter(ids, lambda x: x.isNotNull()).cast("array<int>")).alias("rule_id"),
+            *out_cols))
     for rid, c in distinct:
         parts.append(duplicate_rows(df, c.column).select(
             F.lit(rid).cast("int").alias("rule_id"), *out_cols))

@@ -62,9 +62,15 @@ def analyze_table(df: DataFrame, output_dir: str, value_count_k: int = 100) -> D
                       f"{output_dir}/value_counts")
         _write_robust(lambda cs: ds.top_values_with_other(df, cs, freq=freq), text,
                       f"{output_dir}/top_values")
-        _write_robust(lambda cs: ds.equi_height_histogram(df, cs), numeric,
-                      f"{output_dir}/histograms")
-        _write_robust(lambda cs: ds.box_summary(df, cs), numeric, f"{output_dir}/box_summaries")
+        try:
+            hist, box = ds.histogram_and_box(df, numeric)
+            hist.write.mode("overwrite").parquet(f"{output_dir}/histograms")
+            box.write.mode("overwrite").parquet(f"{output_dir}/box_summaries")
+        except Exception:
+            _write_robust(lambda cs: ds.equi_height_histogram(df, cs), numeric,
+                          f"{output_dir}/histograms")
+            _write_robust(lambda cs: ds.box_summary(df, cs), numeric,
+                          f"{output_dir}/box_summaries")
     finally:
         freq.df.unpersist()
     return profile.coalesce(1).sortWithinPartitions("ordinal_position")

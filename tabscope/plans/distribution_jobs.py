@@ -33,14 +33,14 @@ AMOUNT_COLUMNS = {"persons": ["monthly_income"], "accounts": ["balance"],
 
 def equi_height_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten exact quantile buckets of incomes, balances and transfer amounts."""
-    return _union([ds.equi_height_histogram(read(spark, source_dir, t), cols)
-                   for t, cols in AMOUNT_COLUMNS.items()])
+    return ds.equi_height_histogram_many([(read(spark, source_dir, t), cols)
+                                          for t, cols in AMOUNT_COLUMNS.items()])
 
 
 def box_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot figures of incomes, balances and transfer amounts."""
-    return _union([ds.box_summary(read(spark, source_dir, t), cols)
-                   for t, cols in AMOUNT_COLUMNS.items()])
+    return ds.box_summary_many([(read(spark, source_dir, t), cols)
+                                for t, cols in AMOUNT_COLUMNS.items()])
 
 
 def approx_histogram(spark: SparkSession, source_dir: str) -> DataFrame:

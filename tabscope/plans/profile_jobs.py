@@ -60,10 +60,9 @@ MEDIAN_COLUMNS = {
 
 def median_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact interpolated medians (NaN ranked above every number)."""
-    return _union([
-        pf.medians(read(spark, source_dir, t), cols, nan_as_value=True)
-        .select(F.lit(t).alias("table_name"), "column_name", "median")
-        for t, cols in MEDIAN_COLUMNS.items()])
+    frames = [(read(spark, source_dir, t), cols) for t, cols in MEDIAN_COLUMNS.items()]
+    return _union([m.select(F.lit(t).alias("table_name"), "column_name", "median")
+                   for t, m in zip(MEDIAN_COLUMNS, pf.medians_many(frames, nan_as_value=True))])
 
 
 def length_profile(spark: SparkSession, source_dir: str) -> DataFrame:
