@@ -32,6 +32,15 @@ from tabscope.session import local_frame
 
 DEFAULT_EXACT_LIMIT = 2_000_000
 DEFAULT_ACCURACY = 10_000
+# largest sketch accuracy used for brackets: about 1 / accuracy of the rows per
+# rank lands in a bracket, and the sketch of one column in one task holds
+# O(accuracy) values
+MAX_ACCURACY = 200_000
+
+
+def bracket_accuracy(n: int, accuracy: int) -> int:
+    """Sketch accuracy for a column of n values: brackets stay near a million values."""
+    return int(min(MAX_ACCURACY, max(accuracy, n // 1_000_000)))
 
 
 def numeric_value(c: str) -> Column:
@@ -119,13 +128,14 @@ def _approx_brackets(big, counts, accuracy):
         aggs, structs = [], []
         for i, (c, rs) in enumerate(ranks.items()):
             n = counts[(k, c)]
-            margin = 2 * math.ceil(n / accuracy) + 2
+            acc = bracket_accuracy(n, accuracy)
+            margin = 2 * math.ceil(n / acc) + 2
             qs = []
             for r in rs:
                 qs += [max(0.0, (r - margin) / n), min(1.0, (r + margin + 1) / n)]
             qs = sorted(set(qs))
             aggs.append(F.percentile_approx(numeric_value(c), F.array(*[F.lit(q) for q in qs]),
-                                            accuracy).alias(f"q{i}"))
+                                            acc).alias(f"q{i}"))
             structs.append(F.struct(F.lit(k).alias("k"), F.lit(c).alias("c"),
                                     F.col(f"q{i}").alias("v")))
             plans.append((k, c, rs, margin, qs))
@@ -145,7 +155,13 @@ def _approx_brackets(big, counts, accuracy):
 
 def _select(frames: list[tuple[DataFrame, dict[str, list[int]]]],
             bounds: dict[tuple[int, str, int], tuple[float, float]]):
-    """One job: rows below each bracket counted, bracket rows sorted by value."""
+    """One job: rows below each bracket counted, bracket rows sorted by value.
+
+    Each row emits, per column, one *segment* element (how many bracket
+    starts lie at or below its value; counting rows per segment gives every
+    "rows below the bracket" figure) plus one element per bracket that
+    contains it.  In exact mode the whole column is one bracket.
+    """
     parts, targets, g = [], [], 0
     if not any(ranks for _, ranks in frames):
         return {}, []
@@ -155,22 +171,24 @@ def _select(frames: list[tuple[DataFrame, dict[str, list[int]]]],
         for c, rs in ranks.items():
             x = numeric_value(c)
             if all((k, c, r) not in bounds for r in rs):
-                # exact mode: the whole column is one window group
                 elements.append(F.when(x.isNotNull(), F.struct(
-                    F.lit(g).alias("g"), F.lit(False).alias("below"), x.alias("x"))))
-                targets += [(g, k, c, r) for r in rs]
+                    F.lit(g).alias("g"), F.lit(False).alias("seg"), x.alias("x"))))
+                targets += [(g, -1, 0, k, c, r) for r in rs]
                 g += 1
                 continue
+            starts = sorted({bounds[(k, c, r)][0] for r in rs} - {-math.inf})
+            seg_group = g
+            g += 1
+            position = sum((F.when(x >= F.lit(lo), 1).otherwise(0) for lo in starts), F.lit(0))
+            elements.append(F.when(x.isNotNull(), F.struct(
+                F.lit(seg_group).alias("g"), F.lit(True).alias("seg"),
+                position.cast("double").alias("x"))))
             for r in rs:
-                lo, hi = bounds.get((k, c, r), (-math.inf, math.inf))
-                elements.append(
-                    F.when(x < F.lit(lo), F.struct(F.lit(g).alias("g"),
-                                                   F.lit(True).alias("below"),
-                                                   F.lit(None).cast("double").alias("x")))
-                    .when(x <= F.lit(hi), F.struct(F.lit(g).alias("g"),
-                                                   F.lit(False).alias("below"),
-                                                   x.alias("x"))))
-                targets.append((g, k, c, r))
+                lo, hi = bounds[(k, c, r)]
+                elements.append(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), F.struct(
+                    F.lit(g).alias("g"), F.lit(False).alias("seg"), x.alias("x"))))
+                below_segments = 0 if lo == -math.inf else starts.index(lo) + 1
+                targets.append((g, seg_group, below_segments, k, c, r))
                 g += 1
         if elements:
             parts.append(df.select(F.explode(F.filter(F.array(*elements),
@@ -178,17 +196,26 @@ def _select(frames: list[tuple[DataFrame, dict[str, list[int]]]],
                          .select("e.*"))
     if not parts:
         return {}, []
-    pieces = _union(parts).groupBy("g", "below", "x").agg(F.count(F.lit(1)).alias("n"))
-    w = (Window.partitionBy("g").orderBy(F.col("below").desc(), F.col("x").asc())
+    pieces = _union(parts).groupBy("g", "seg", "x").agg(F.count(F.lit(1)).alias("n"))
+    tdf = local_frame(spark, targets, "g int, seg_group int, below_segments int, k int, "
+                                      "column_name string, rnk long")
+    # rows below each bracket: segments before the bracket's start (a few rows each)
+    segs = pieces.filter(F.col("seg")).select(F.col("g").alias("seg_group"),
+                                              F.col("x").alias("s"), F.col("n").alias("sn"))
+    below = (tdf.join(segs, "seg_group", "left")
+             .groupBy("g").agg(F.coalesce(F.sum(F.when(F.col("s") < F.col("below_segments"),
+                                                       F.col("sn"))), F.lit(0))
+                               .alias("below")))
+    w = (Window.partitionBy("g").orderBy(F.col("x").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = pieces.withColumn("cum", F.sum("n").over(w))
-    tdf = local_frame(spark, targets, "g int, k int, column_name string, rnk long")
-    hits = (cum.join(F.broadcast(tdf), "g")
-            .filter(~F.col("below") & (F.col("cum") - F.col("n") <= F.col("rnk"))
-                    & (F.col("rnk") < F.col("cum")))
+    cum = pieces.filter(~F.col("seg")).withColumn("cum", F.sum("n").over(w))
+    lookup = F.broadcast(tdf.join(below, "g"))
+    hits = (cum.join(lookup, "g")
+            .filter((F.col("below") + F.col("cum") - F.col("n") <= F.col("rnk"))
+                    & (F.col("rnk") < F.col("below") + F.col("cum")))
             .select("k", "column_name", "rnk", "x").collect())
     found = {(h["k"], h["column_name"], int(h["rnk"])): h["x"] for h in hits}
-    missed = [(k, c, r) for _, k, c, r in targets if (k, c, r) not in found]
+    missed = [(k, c, r) for _, _, _, k, c, r in targets if (k, c, r) not in found]
     return found, missed
 
 
