@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscope.functions import types as ty
 from tabscope.operators import distribution as ds
 from tabscope.operators import profile as pf
-from tabscope.operators.frequencies import value_frequencies
+from tabscope.operators.frequencies import Frequencies, value_frequencies
 from tabscope.plans.bank import TRANSFERS_DDL, read
 from tabscope.plans.report_jobs import default_output
+from tabscope.session import shared_dir
 from tabscope.sources.tables import read_table, table_path, write_report
 
 VALUE_COUNT_CATEGORIES = (ty.NUMERIC, ty.TEXT, ty.DATE, ty.DATETIME, ty.BOOLEAN)
@@ -43,7 +43,7 @@ def _write_robust(fn: Callable[[list[str]], DataFrame], columns: list[str], path
 def analyze_table(df: DataFrame, output_dir: str, value_count_k: int = 100) -> DataFrame:
     """Profile every column and write value counts, top values, histograms, boxes.
 
-    One frequency pass, persisted for the run, feeds the distinct and unique
+    One frequency pass, checkpointed for the run, feeds the distinct and unique
     counts, the value counts and the top values.  Outputs, each replaced on
     every run: ``profile``, ``value_counts``, ``top_values``, ``histograms``
     and ``box_summaries`` below ``output_dir``.  Returns the profile as
@@ -54,25 +54,24 @@ def analyze_table(df: DataFrame, output_dir: str, value_count_k: int = 100) -> D
     numeric = [c for c, k in cats.items() if k == ty.NUMERIC]
     text = [c for c, k in cats.items() if k == ty.TEXT]
     counted = [c for c, k in cats.items() if k in VALUE_COUNT_CATEGORIES]
-    freq = value_frequencies(df)
-    freq.df.persist(StorageLevel.MEMORY_AND_DISK)
+    full = value_frequencies(df)
+    # written once to the shared checkpoint folder: the later outputs read it
+    # instead of shuffling the table again, also after an executor is lost
+    shared_dir(df.sparkSession)
+    freq = Frequencies(full.df.checkpoint(eager=True), full.slot_of, full.slot_types)
+    profile = write_report(pf.profile_table(df, freq=freq), f"{output_dir}/profile")
+    _write_robust(lambda cs: ds.value_counts(df, cs, value_count_k, freq=freq), counted,
+                  f"{output_dir}/value_counts")
+    _write_robust(lambda cs: ds.top_values_with_other(df, cs, freq=freq), text,
+                  f"{output_dir}/top_values")
     try:
-        profile = write_report(pf.profile_table(df, freq=freq), f"{output_dir}/profile")
-        _write_robust(lambda cs: ds.value_counts(df, cs, value_count_k, freq=freq), counted,
-                      f"{output_dir}/value_counts")
-        _write_robust(lambda cs: ds.top_values_with_other(df, cs, freq=freq), text,
-                      f"{output_dir}/top_values")
-        try:
-            hist, box = ds.histogram_and_box(df, numeric)
-            hist.write.mode("overwrite").parquet(f"{output_dir}/histograms")
-            box.write.mode("overwrite").parquet(f"{output_dir}/box_summaries")
-        except Exception:
-            _write_robust(lambda cs: ds.equi_height_histogram(df, cs), numeric,
-                          f"{output_dir}/histograms")
-            _write_robust(lambda cs: ds.box_summary(df, cs), numeric,
-                          f"{output_dir}/box_summaries")
-    finally:
-        freq.df.unpersist()
+        hist, box = ds.histogram_and_box(df, numeric)
+        hist.write.mode("overwrite").parquet(f"{output_dir}/histograms")
+        box.write.mode("overwrite").parquet(f"{output_dir}/box_summaries")
+    except Exception:
+        _write_robust(lambda cs: ds.equi_height_histogram(df, cs), numeric,
+                      f"{output_dir}/histograms")
+        _write_robust(lambda cs: ds.box_summary(df, cs), numeric, f"{output_dir}/box_summaries")
     return profile.coalesce(1).sortWithinPartitions("ordinal_position")
 
 

@@ -13,21 +13,13 @@ from pyspark.sql import functions as F
 
 from tabscope.operators import checks as ck
 from tabscope.operators import profile as pf
-from tabscope.operators.suite import (
-    duplicate_rows as duplicate_rows_of,
-)
-from tabscope.operators.suite import (
-    failing_rows_tagged,
-    run_checks,
-    violation_preview,
-)
-from tabscope.operators.suite import (
-    violating_rows as violating_rows_of,
-)
+from tabscope.operators.suite import duplicate_rows as duplicate_rows_of
+from tabscope.operators.suite import failing_rows_tagged, run_checks, violation_preview
+from tabscope.operators.suite import violating_rows as violating_rows_of
 from tabscope.plans.bank import PREVIEW_KEYS, bank_source, load_rules, read
 from tabscope.plans.report_jobs import default_output
-from tabscope.sources.tables import write_report
 from tabscope.session import local_frame
+from tabscope.sources.tables import write_report
 
 SUITE_COLUMNS = ("rule_id", "table_name", "column_name", "check_name", "total_rows",
                  "violation_count", "violation_pct", "status", "distinct_count", "distinct_pct",
