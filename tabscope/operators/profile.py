@@ -199,20 +199,24 @@ def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
     wide = wide_pass(df)
     counts = distinct_counts(df, freq=freq).drop("row_count", "repeated_rows")
     nums = numeric_columns(df)
-    out = wide.join(counts, "column_name", "left")
     if median is None and nums:
         median = medians(df, nums, exact_limit=exact_limit)
-    if median is not None:
-        out = out.join(median, "column_name", "left")
-    else:
-        out = out.withColumn("median", F.lit(None).cast("double"))
+    if median is None:
+        median = local_frame(df.sparkSession, [], "column_name string, median double")
+    # the three parts hold one row per column each: merged by one small
+    # aggregate instead of a chain of joins
+    parts = wide.unionByName(counts, allowMissingColumns=True) \
+        .unionByName(median, allowMissingColumns=True)
+    metrics = [c for c in PROFILE_COLUMNS if c != "column_name"]
+    merged = parts.groupBy("column_name").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in metrics])
     zero = F.lit(0).cast("bigint")
-    out = out.withColumns({
+    merged = merged.withColumns({
         "distinct_count": F.coalesce(F.col("distinct_count"), zero),
         "unique_count": F.coalesce(F.col("unique_count"), zero),
     })
     # one row per column: sorted in one task instead of range-partitioning
-    return out.select(*PROFILE_COLUMNS).coalesce(1).sortWithinPartitions("ordinal_position")
+    return merged.select(*PROFILE_COLUMNS).coalesce(1).sortWithinPartitions("ordinal_position")
 
 
 def profile_tables(tables: dict[str, DataFrame], *,

@@ -178,33 +178,36 @@ DETAILED_COLUMNS = (
 )
 
 
+def _dictionary(profiles: DataFrame, spark: SparkSession, tables: Mapping[str, DataFrame],
+                keys: DataFrame) -> DataFrame:
+    """Profiles (with table_name) joined to types, keys and table figures, once."""
+    schemas = {n: df.schema for n, df in tables.items()}
+    catalog = column_catalog(spark, schemas).select("table_name", "column_name", "is_nullable")
+    annotated = key_annotations(spark, schemas, keys)
+    stats = table_stats(tables)
+    out = (profiles.drop("row_count")
+           .join(catalog, ["table_name", "column_name"])
+           .join(annotated, ["table_name", "column_name"])
+           .join(stats, "table_name"))
+    return out.select(*DETAILED_COLUMNS)
+
+
 def detailed_statistics_of(name: str, df: DataFrame, keys: DataFrame,
-                           nullable: Mapping[str, bool] | None = None,
                            profile: DataFrame | None = None) -> DataFrame:
     """Data-dictionary rows of one table: type, keys, table figures, column metrics."""
-    spark = df.sparkSession
     prof = (profile if profile is not None else profile_table(df)) \
-        .drop("row_count").withColumn("table_name", F.lit(name))
-    catalog = column_catalog(spark, {name: df.schema}).select(
-        "table_name", "column_name", "is_nullable")
-    if nullable:
-        catalog = catalog.withColumn("is_nullable", F.coalesce(
-            F.create_map(*[x for k, v in nullable.items() for x in (F.lit(k), F.lit(v))])
-            [F.col("column_name")], F.col("is_nullable")))
-    annotated = key_annotations(spark, {name: df.schema}, keys)
-    stats = table_stats({name: df})
-    out = (prof.join(catalog, ["table_name", "column_name"])
-           .join(annotated, ["table_name", "column_name"])
-           .join(F.broadcast(stats), "table_name"))
-    return out.select(*DETAILED_COLUMNS)
+        .withColumn("table_name", F.lit(name))
+    return _dictionary(prof, df.sparkSession, {name: df}, keys)
 
 
 def detailed_statistics(tables: Mapping[str, DataFrame], keys: DataFrame) -> DataFrame:
     """Data dictionary of every column of every table.
 
-    Medians of all tables are selected in one pass; the rest of every
-    table's figures run side by side in the job that collects the result.
+    Medians of all tables are selected in one pass; keys, table figures and
+    types are looked up once for all tables, and every table's profile runs
+    side by side in the job that collects the result.
     """
+    spark = next(iter(tables.values())).sparkSession
     profiles = profile_tables(dict(tables))
-    return _union([detailed_statistics_of(n, df, keys, profile=profiles[n])
-                   for n, df in tables.items()])
+    allp = _union([p.withColumn("table_name", F.lit(n)) for n, p in profiles.items()])
+    return _dictionary(allp, spark, tables, keys)

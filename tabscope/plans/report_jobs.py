@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tabscope.operators import reports as rp
+from tabscope.operators.profile import profile_tables
 from tabscope.plans.bank import bank_source, read
 from tabscope.session import job_dir, local_frame
 from tabscope.sources.tables import path_exists, sample_rows, write_report
@@ -162,12 +163,12 @@ def detailed_statistics_report(spark: SparkSession, source_dir: str,
     out = output_dir or default_output(spark, "detailed_statistics_report", source_dir)
     keys = read(spark, source_dir, "declared_keys")
     tables = _tables(spark, source_dir)
-    for name, df in tables.items():
-        part = f"{out}/parts/table_name={name}"
-        if path_exists(spark, f"{part}/_SUCCESS"):
-            continue
-        rp.detailed_statistics_of(name, df, keys).drop("table_name") \
-            .write.mode("overwrite").parquet(part)
+    pending = {name: df for name, df in tables.items()
+               if not path_exists(spark, f"{out}/parts/table_name={name}/_SUCCESS")}
+    profiles = profile_tables(pending) if pending else {}
+    for name, df in pending.items():
+        rp.detailed_statistics_of(name, df, keys, profile=profiles[name]).drop("table_name") \
+            .write.mode("overwrite").parquet(f"{out}/parts/table_name={name}")
     parts = spark.read.option("basePath", f"{out}/parts").parquet(
         *[f"{out}/parts/table_name={n}" for n in tables])
     report = write_report(parts.select(*rp.DETAILED_COLUMNS), f"{out}/report")
