@@ -99,3 +99,45 @@ def test_write_report_replaces(spark):
     write_report(df, out)
     again = write_report(df, out)
     assert again.count() == 3
+
+
+def test_detailed_report_resumes_after_a_stop(spark, sf0001):
+    from tabscope.plans.bank import read
+    from tabscope.plans.report_jobs import detailed_statistics_report
+
+    out = tempfile.mkdtemp(prefix="tabscope-dict-")
+    keys = read(spark, sf0001, "declared_keys")
+    # a run that stopped after finishing the persons part
+    rp.detailed_statistics_of("persons", read(spark, sf0001, "persons"), keys) \
+        .drop("table_name").write.parquet(os.path.join(out, "parts", "table_name=persons"))
+    marker = os.path.join(out, "parts", "table_name=persons", "_SUCCESS")
+    before = os.path.getmtime(marker)
+    resumed = detailed_statistics_report(spark, sf0001, out).collect()
+    assert os.path.getmtime(marker) == before
+    fresh = detailed_statistics_report(spark, sf0001,
+                                       tempfile.mkdtemp(prefix="tabscope-dict-")).collect()
+    keyset = [(r.table_name, r.column_name) for r in resumed]
+    assert len(keyset) == len(set(keyset)) == 81
+    assert sorted(map(repr, resumed)) == sorted(map(repr, fresh))
+
+
+def test_summary_report_keeps_unreadable_tables(spark, sf0001):
+    from tabscope.plans.bank import BANK_TABLES
+    from tabscope.plans.report_jobs import summary_statistics_report
+
+    src = tempfile.mkdtemp(prefix="tabscope-src-")
+    for t in BANK_TABLES:
+        if t == "branches":
+            # a made-up broken table: not a Parquet file
+            with open(os.path.join(src, "branches.parquet"), "w") as f:
+                f.write("not parquet")
+            continue
+        spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")).write.parquet(
+            os.path.join(src, f"{t}.parquet"))
+    out = tempfile.mkdtemp(prefix="tabscope-summary-")
+    rows = {r.table_name: r for r in summary_statistics_report(spark, src, out).collect()}
+    assert set(rows) == set(BANK_TABLES)
+    assert rows["branches"].row_count is None and rows["branches"].object_type == "TABLE"
+    assert rows["persons"].row_count > 0
+    totals = spark.read.parquet(os.path.join(out, "totals")).collect()[0]
+    assert totals.object_count == 6
