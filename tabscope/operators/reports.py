@@ -88,9 +88,18 @@ def _file_stats(name: str, df: DataFrame) -> DataFrame:
     Grouping by ``_metadata.file_path`` reads no data column; each file's
     size is taken once however many rows it holds.
     """
-    per_file = (df.select(F.col("_metadata.file_path").alias("p"),
+    try:
+        files = df.select(F.col("_metadata.file_path").alias("p"),
                           F.col("_metadata.file_size").alias("s"),
                           F.col("_metadata.file_modification_time").alias("m"))
+    except Exception:
+        # not backed by files (a view, a JDBC read): rows only, sizes unknown
+        return df.agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
+            *[F.lit(None).cast("double").alias(c) for c in
+              ("total_size_mb", "table_size_mb", "index_size_mb", "avg_row_bytes")],
+            F.lit(None).cast("timestamp").alias("last_analyzed"))
+    per_file = (files
                 .groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s"),
                                   F.max("m").alias("m")))
     total = F.coalesce(F.sum("s"), F.lit(0)).cast("double")

@@ -112,6 +112,36 @@ class Source:
         return {t: self.read(spark, t).schema for t in self.discover(spark)}
 
 
+@dataclass(frozen=True)
+class CatalogSource:
+    """Tables and views of a catalog namespace (database), read by name.
+
+    ``object_types`` maps each name to TABLE or VIEW, for reports that list
+    views too.
+    """
+
+    namespace: str
+
+    def discover(self, spark: SparkSession) -> list[str]:
+        return sorted(t.name for t in spark.catalog.listTables(self.namespace))
+
+    def object_types(self, spark: SparkSession) -> dict[str, str]:
+        return {t.name: ("VIEW" if t.tableType in ("VIEW", "TEMPORARY") else "TABLE")
+                for t in spark.catalog.listTables(self.namespace)}
+
+    def expected(self, spark: SparkSession) -> list[str]:
+        return self.discover(spark)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.table(f"{self.namespace}.{table}")
+
+    def read_all(self, spark: SparkSession) -> dict[str, DataFrame]:
+        return {t: self.read(spark, t) for t in self.discover(spark)}
+
+    def schemas(self, spark: SparkSession) -> dict[str, T.StructType]:
+        return {t: self.read(spark, t).schema for t in self.discover(spark)}
+
+
 def check_schema(actual: T.StructType, declared: T.StructType, name: str = "table") -> None:
     """Raise ``SchemaMismatch`` unless names and types agree, in order."""
     a = [(f.name, f.dataType.simpleString()) for f in actual.fields]
@@ -135,6 +165,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
       ``partition_column`` the rows are also laid out in ``num_partitions``
       ranges of that numeric column, so keyed work downstream finds each key
       range in one task.
+    * ``format="table"``: ``path`` is a catalog table or view name.
     * ``format="jdbc"``: ``path`` is the table (``dbtable``) and ``options``
       carry the URL and credentials; with ``partition_column`` the read is
       split into ``num_partitions`` range queries between the column's
@@ -145,6 +176,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
     options = dict(options or {})
     if format == "jdbc":
         return _read_jdbc(spark, path, schema, partition_column, num_partitions, options)
+    if format == "table":
+        df = spark.table(path)
+        if schema is not None:
+            check_schema(df.schema, schema, path)
+        if partition_column is not None:
+            n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(n, F.col(partition_column))
+        return df
     reader = spark.read.format(format).options(**options)
     if schema is not None:
         stored = spark.read.format(format).options(**options).load(path).schema

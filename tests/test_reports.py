@@ -141,3 +141,31 @@ def test_summary_report_keeps_unreadable_tables(spark, sf0001):
     assert rows["persons"].row_count > 0
     totals = spark.read.parquet(os.path.join(out, "totals")).collect()[0]
     assert totals.object_count == 6
+
+
+def test_catalog_source(spark, source):
+    from tabscope.sources.tables import CatalogSource
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS audit_src")
+    spark.read.parquet(os.path.join(source, "people.parquet")).write.mode("overwrite") \
+        .saveAsTable("audit_src.people")
+    spark.sql("CREATE OR REPLACE VIEW audit_src.people_view AS SELECT id FROM audit_src.people")
+    src = CatalogSource("audit_src")
+    assert src.discover(spark) == ["people", "people_view"]
+    assert src.object_types(spark) == {"people": "TABLE", "people_view": "VIEW"}
+    df = read_table(spark, "audit_src.people", "id bigint, name string, score double",
+                    format="table")
+    assert df.count() == 3
+    summary = {r.table_name: r for r in rp.schema_summary({"people": df}).collect()}
+    assert summary["people"].row_count == 3
+
+
+def test_stats_of_a_view_have_rows_only(spark, source):
+    df = spark.read.parquet(os.path.join(source, "people.parquet"))
+    df.createOrReplaceTempView("people_tmp_view")
+    view = spark.sql("SELECT id, name FROM people_tmp_view")
+    view_stats = rp.table_stats({"v": spark.table("people_tmp_view")}).collect()[0]
+    assert view_stats.row_count == 3
+    local = rp.table_stats({"local": spark.range(4)}).collect()[0]
+    assert local.row_count == 4 and local.total_size_mb is None
+    assert view.count() == 3
