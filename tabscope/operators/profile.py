@@ -167,6 +167,58 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None,
     return s.withColumn("distinct_pct", pct(F.col("distinct_count"), F.col("row_count")))
 
 
+def _of_category(df: DataFrame, categories: tuple[str, ...]) -> list[str]:
+    return [f.name for f in df.schema.fields if ty.category(f.dataType) in categories]
+
+
+def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """column_name, null_count, null_pct (an empty string or NaN is not NULL)."""
+    return wide_pass(df, columns, groups=("nulls",)).select(
+        "column_name", "null_count", "null_pct")
+
+
+def distinct_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """column_name, distinct_count (non-NULL, exact), distinct_pct of all rows."""
+    return distinct_counts(df, columns).select("column_name", "distinct_count", "distinct_pct")
+
+
+def unique_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """column_name, unique_count: values in exactly one row, a lone NULL included."""
+    return distinct_counts(df, columns).select("column_name", "unique_count")
+
+
+def numeric_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Min, max, mean, sample deviation and range of numeric columns, as doubles."""
+    cols = columns if columns is not None else _of_category(df, (ty.NUMERIC,))
+    return wide_pass(df, cols, groups=("numeric",)).select(
+        "column_name", "min_value", "max_value", "avg_value", "std_dev", "value_range")
+
+
+def length_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Shortest, longest and mean length in characters of text columns."""
+    cols = columns if columns is not None else _of_category(df, (ty.TEXT,))
+    return wide_pass(df, cols, groups=("length",)).select(
+        "column_name", "min_length", "max_length", "avg_length")
+
+
+def date_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """First and last value of date and timestamp columns as yyyy-MM-dd HH:mm:ss."""
+    cols = columns if columns is not None else _of_category(df, (ty.DATE, ty.DATETIME))
+    return wide_pass(df, cols, groups=("date",)).select("column_name", "min_date", "max_date")
+
+
+def column_widths(df: DataFrame) -> DataFrame:
+    """Average stored width per column and its share of the row (shares sum to 100)."""
+    return wide_pass(df, groups=("width",)).select("column_name", "avg_width", "width_pct")
+
+
+def median_profile(df: DataFrame, columns: list[str] | None = None, *,
+                   nan_as_value: bool = True) -> DataFrame:
+    """Exact interpolated median of numeric columns (NaN ranked last by default)."""
+    cols = columns if columns is not None else numeric_columns(df)
+    return medians(df, cols, nan_as_value=nan_as_value)
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if ty.category(f.dataType) == ty.NUMERIC]
 

@@ -21,20 +21,17 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL count and share of every column of the customer register."""
-    return (pf.wide_pass(read(spark, source_dir, "persons"), groups=("nulls",))
-            .select("column_name", "null_count", "null_pct"))
+    return pf.null_profile(read(spark, source_dir, "persons"))
 
 
 def distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct non-NULL values per column of the customer register."""
-    return pf.distinct_counts(read(spark, source_dir, "persons")).select(
-        "column_name", "distinct_count", "distinct_pct")
+    return pf.distinct_profile(read(spark, source_dir, "persons"))
 
 
 def unique_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values seen in exactly one row, per column of the customer register."""
-    return pf.distinct_counts(read(spark, source_dir, "persons")).select(
-        "column_name", "unique_count")
+    return pf.unique_profile(read(spark, source_dir, "persons"))
 
 
 NUMERIC_PROFILE_COLUMNS = {
@@ -46,9 +43,8 @@ NUMERIC_PROFILE_COLUMNS = {
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Min, max, mean, sample deviation and range of incomes, scores and balances."""
     return _union([
-        pf.wide_pass(read(spark, source_dir, t), cols, groups=("numeric",))
-        .select(F.lit(t).alias("table_name"), "column_name", "min_value", "max_value",
-                "avg_value", "std_dev", "value_range")
+        pf.numeric_profile(read(spark, source_dir, t), cols)
+        .select(F.lit(t).alias("table_name"), "*")
         for t, cols in NUMERIC_PROFILE_COLUMNS.items()])
 
 
@@ -67,28 +63,19 @@ def median_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def length_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shortest, longest and mean length of every text column of persons."""
-    df = read(spark, source_dir, "persons")
-    text = [f.name for f in df.schema.fields if ty.category(f.dataType) == ty.TEXT]
-    return pf.wide_pass(df, text, groups=("length",)).select(
-        "column_name", "min_length", "max_length", "avg_length")
+    return pf.length_profile(read(spark, source_dir, "persons"))
 
 
 def date_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last value of every date and timestamp column, as text."""
-    parts = []
-    for t in ("persons", "accounts", "transfers"):
-        df = read(spark, source_dir, t)
-        cols = [f.name for f in df.schema.fields
-                if ty.category(f.dataType) in (ty.DATE, ty.DATETIME)]
-        parts.append(pf.wide_pass(df, cols, groups=("date",)).select(
-            F.lit(t).alias("table_name"), "column_name", "min_date", "max_date"))
-    return _union(parts)
+    return _union([pf.date_profile(read(spark, source_dir, t))
+                   .select(F.lit(t).alias("table_name"), "*")
+                   for t in ("persons", "accounts", "transfers")])
 
 
 def column_widths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average stored width of each account column and its share of the row."""
-    return pf.wide_pass(read(spark, source_dir, "accounts"), groups=("width",)).select(
-        "column_name", "avg_width", "width_pct")
+    return pf.column_widths(read(spark, source_dir, "accounts"))
 
 
 def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
