@@ -83,7 +83,12 @@ def applicable_checks(category: str) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class Check:
-    """One rule: a check on a column with its arguments (NULL when unused)."""
+    """One rule: a check on a column with its arguments (NULL when unused).
+
+    ``allowed_chars`` gives the special-character check as a set of allowed
+    characters (plus space) instead of a pattern; ``negate`` turns the
+    pattern check around, so a value violates when the pattern is found.
+    """
 
     check_name: str
     column: str
@@ -99,6 +104,8 @@ class Check:
     end_column: str | None = None
     date_mask: str | None = None
     ts_format: str | None = None
+    allowed_chars: str | None = None
+    negate: bool = False
     rule_id: int | None = None
     table_name: str | None = None
 
@@ -253,11 +260,15 @@ def _predicate(check: Check, name: str, c: Column, dt: T.DataType, fields) -> Co
     if name == "date_range":
         return (c < _as_column_type(check.start_date, dt)) | (c > _as_column_type(check.end_date, dt))
     if name == "no_special_chars":
+        if check.allowed_chars is not None:
+            chars = "".join("\\" + ch if ch in "\\[]^-&" else ch for ch in check.allowed_chars)
+            return ~c.rlike(r"\A[" + chars + r" ]+\z")
         return ~c.rlike(check.pattern if check.pattern is not None else ALPHANUMERIC_PATTERN)
     if name == "email_format":
         return ~c.rlike(EMAIL_PATTERN)
     if name == "regex_pattern":
-        return ~c.rlike(check.pattern if check.pattern is not None else "")
+        found = c.rlike(check.pattern if check.pattern is not None else "")
+        return found if check.negate else ~found
     if name == "positive_value":
         return (c <= F.lit(0)) if check.strict else (c < F.lit(0))
     if name == "tckn_check":

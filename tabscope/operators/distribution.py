@@ -245,13 +245,25 @@ def _box_from_quantiles(frames, qs, whisker: float) -> DataFrame:
 
 
 def box_summary(df: DataFrame, columns: list[str], whisker: float = 1.5, *,
-                exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
+                exact_limit: int = qn.DEFAULT_EXACT_LIMIT, basis: str = "rows",
+                k: int = 100) -> DataFrame:
     """Box-plot figures per numeric column over all non-NULL, non-NaN values.
 
     Quartiles are interpolated at (n - 1) * q.  Whiskers are the most extreme
     values within ``whisker`` inter-quartile ranges of the box; values beyond
     them are outliers.  A column without values gives NULL figures and 0.
+    ``basis="top_values"`` draws the box over the k most frequent distinct
+    values instead, each counted once (a quick look at the common values).
     """
+    if basis == "top_values":
+        parts = []
+        for c in columns:
+            top = value_counts(df, [c], k).select(F.col("value").cast("double").alias(c))
+            parts.append(box_summary_many([(top, [c])], whisker, exact_limit=exact_limit))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
     return box_summary_many([(df, columns)], whisker, exact_limit=exact_limit)
 
 

@@ -64,7 +64,8 @@ def width_expr(c: Column, dt: T.DataType) -> Column:
     return F.lit(fixed)
 
 
-def _column_metrics(name: str, dt: T.DataType, time_zone: str, groups: set[str]) -> dict:
+def _column_metrics(name: str, dt: T.DataType, time_zone: str, groups: set[str],
+                    ddof: int = 1) -> dict:
     c = ty.col(name)
     cat = ty.category(dt)
     m: dict[str, Column] = {}
@@ -73,7 +74,7 @@ def _column_metrics(name: str, dt: T.DataType, time_zone: str, groups: set[str])
     if "numeric" in groups and cat == ty.NUMERIC:
         x = c.cast("double")
         m.update(min_value=F.min(x), max_value=F.max(x), avg_value=F.avg(x),
-                 std_dev=F.stddev_samp(x))
+                 std_dev=F.stddev_samp(x) if ddof == 1 else F.stddev_pop(x))
     if "length" in groups and cat == ty.TEXT:
         n = F.char_length(c)
         m.update(min_length=F.min(n), max_length=F.max(n), avg_length=F.avg(n))
@@ -87,12 +88,13 @@ def _column_metrics(name: str, dt: T.DataType, time_zone: str, groups: set[str])
 
 def wide_pass(df: DataFrame, columns: list[str] | None = None,
               groups: tuple[str, ...] = ("nulls", "numeric", "length", "date", "width"),
-              width_total_over: list[str] | None = None) -> DataFrame:
+              width_total_over: list[str] | None = None, ddof: int = 1) -> DataFrame:
     """One aggregate over the table, one output row per column.
 
     Output: ordinal_position, column_name, data_type, category, row_count and
     the requested metric groups; ``width_pct`` when widths are requested,
     relative to the widths of ``width_total_over`` (all columns by default).
+    ``ddof=0`` gives the population standard deviation instead of the sample one.
     """
     fields = df.schema.fields
     names = [f.name for f in fields]
@@ -105,7 +107,7 @@ def wide_pass(df: DataFrame, columns: list[str] | None = None,
     aggs = [F.count(F.lit(1)).alias("_rows")]
     per_col = []
     for i, name in enumerate(columns):
-        metrics = _column_metrics(name, by_name[name].dataType, tz, group_set)
+        metrics = _column_metrics(name, by_name[name].dataType, tz, group_set, ddof)
         aliases = {}
         for k, expr in metrics.items():
             alias = f"_{k}_{i}"
@@ -187,10 +189,14 @@ def unique_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return distinct_counts(df, columns).select("column_name", "unique_count")
 
 
-def numeric_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Min, max, mean, sample deviation and range of numeric columns, as doubles."""
+def numeric_profile(df: DataFrame, columns: list[str] | None = None,
+                    ddof: int = 1) -> DataFrame:
+    """Min, max, mean, standard deviation and range of numeric columns, as doubles.
+
+    The deviation is the sample one (divisor n - 1); ``ddof=0`` divides by n.
+    """
     cols = columns if columns is not None else _of_category(df, (ty.NUMERIC,))
-    return wide_pass(df, cols, groups=("numeric",)).select(
+    return wide_pass(df, cols, groups=("numeric",), ddof=ddof).select(
         "column_name", "min_value", "max_value", "avg_value", "std_dev", "value_range")
 
 

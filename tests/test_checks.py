@@ -109,3 +109,12 @@ def test_allowed_values_conforming(spark):
     r = run_checks(df, [ck.Check("allowed_values", "status", allowed_values="A, B")]).collect()[0]
     assert r.conforming_count == 5 and r.violation_count == 2
     assert r.conforming_count + r.violation_count + 1 == r.total_rows
+
+
+def test_dialect_forms(spark):
+    df = people(spark)
+    chars = ck.Check("no_special_chars", "name", allowed_chars="ABCEILbo")
+    # ALICE and bob pass; '', 'A B!', 'Cem3', ÇĞÖ violate; NULL never does
+    assert sorted(r.id for r in violating_rows(df, chars).collect()) == [3, 5, 6, 8]
+    found = ck.Check("regex_pattern", "name", pattern="[A-Z]{2}", negate=True)
+    assert sorted(r.id for r in violating_rows(df, found).collect()) == [1, 7]

@@ -124,3 +124,10 @@ def test_date_mask_regex():
     assert rx.match("31.02.2024") and not rx.match("1.2.2024") and not rx.match("31x02x2024")
     rx = re.compile(date_mask_regex("D/M/YY").replace(r"\z", r"\Z"))
     assert rx.match("1/2/24") and not rx.match("01/2/24")
+
+
+def test_box_over_top_values(spark):
+    values = [1.0] * 50 + [2.0] * 3 + [1000.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    r = ds.box_summary(df, ["v"], basis="top_values", k=2).collect()[0]
+    assert (r.min_value, r.max_value, r.median) == (1.0, 2.0, 1.5)
