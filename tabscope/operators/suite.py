@@ -244,18 +244,28 @@ def violating_rows(df: DataFrame, check: ck.Check) -> DataFrame:
     return df.filter(ck.violation(check, df.schema))
 
 
-def duplicate_rows(df: DataFrame, column: str) -> DataFrame:
+def duplicate_rows(df: DataFrame, column: str, salt: int | None = None) -> DataFrame:
     """Every row whose non-NULL value occurs in two or more rows, all copies.
 
     The repeated keys are found by an aggregate (partial counts before the
     shuffle) and the rows by a left-semi join, so a hot value never has to
-    fit in one window partition; adaptive execution splits skewed join
-    partitions.
+    fit in one window partition.  Adaptive execution splits skewed join
+    partitions; ``salt`` spreads every key's rows over that many join
+    partitions explicitly (the repeated keys are copied once per salt value),
+    for sessions without skew handling.
     """
     c = ty.col(column)
     repeated = (df.filter(c.isNotNull()).groupBy(c.alias("_key"))
                 .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_key"))
-    return df.join(repeated, c == F.col("_key"), "left_semi")
+    if not salt or salt <= 1:
+        return df.join(repeated, c == F.col("_key"), "left_semi")
+    row_salt = F.pmod(F.xxhash64(*[ty.col(n) for n in df.columns]), F.lit(salt))
+    salted = df.withColumn("_salt", row_salt)
+    keys = repeated.withColumn("_key_salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                                 F.lit(salt - 1).cast("long"))))
+    return (salted.join(keys, (c == F.col("_key")) & (F.col("_salt") == F.col("_key_salt")),
+                        "left_semi")
+            .drop("_salt"))
 
 
 def failing_rows_tagged(df: DataFrame, checks: Sequence[ck.Check],

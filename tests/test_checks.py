@@ -118,3 +118,16 @@ def test_dialect_forms(spark):
     assert sorted(r.id for r in violating_rows(df, chars).collect()) == [3, 5, 6, 8]
     found = ck.Check("regex_pattern", "name", pattern="[A-Z]{2}", negate=True)
     assert sorted(r.id for r in violating_rows(df, found).collect()) == [1, 7]
+
+
+def test_duplicate_rows_with_a_hot_key(spark):
+    # a third of the rows share one key; salting must not change the rows returned
+    rows = [(i, 7 if i % 3 == 0 else i) for i in range(300)] + [(1000, 5), (1001, 5), (1002, None)]
+    df = spark.createDataFrame(rows, "id int, k int")
+    counts = {}
+    for _, k in rows:
+        counts[k] = counts.get(k, 0) + 1
+    want = sorted(i for i, k in rows if k is not None and counts[k] > 1)
+    assert len(want) == 104
+    assert sorted(r.id for r in duplicate_rows(df, "k").collect()) == want
+    assert sorted(r.id for r in duplicate_rows(df, "k", salt=8).collect()) == want
