@@ -225,6 +225,34 @@ def median_profile(df: DataFrame, columns: list[str] | None = None, *,
     return medians(df, cols, nan_as_value=nan_as_value)
 
 
+def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01,
+                           exact_below: int = 1000) -> DataFrame:
+    """Estimated distinct non-NULL values per column, exact for small counts.
+
+    One pass turns every row into ``(column, 64-bit hash of the value)`` pairs
+    and keeps one HyperLogLog++ sketch per column (memory per task bounded by
+    the sketches, whatever the data).  A single aggregate with one sketch
+    per column would carry all sketches in one buffer, which grows the
+    generated code with the column count; the long form does not.  Columns
+    estimated at up to twice ``exact_below`` are then counted exactly by the
+    frequency pass, which is cheap for so few values.
+    """
+    cols = columns if columns is not None else [
+        f.name for f in df.schema.fields if ty.category(f.dataType) != ty.OTHER]
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.xxhash64(ty.col(c)).alias("h"),
+                 ty.col(c).isNull().alias("z")) for c in cols])))
+    est = {r["column_name"]: int(r["n"]) for r in
+           pairs.filter(~F.col("z")).groupBy("column_name")
+           .agg(F.approx_count_distinct("h", rsd).alias("n")).collect()}
+    small = [c for c in cols if est.get(c, 0) <= 2 * exact_below]
+    if small:
+        exact = distinct_counts(df, small).select("column_name", "distinct_count").collect()
+        est.update({r["column_name"]: int(r["distinct_count"]) for r in exact})
+    return local_frame(df.sparkSession, [(c, est.get(c, 0)) for c in cols],
+                       "column_name string, approx_distinct_count bigint")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if ty.category(f.dataType) == ty.NUMERIC]
 

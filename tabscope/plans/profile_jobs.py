@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.functions import types as ty
 from tabscope.operators import profile as pf
 from tabscope.operators import quantiles as qn
 from tabscope.plans.bank import read
@@ -83,26 +82,13 @@ def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return pf.profile_table(read(spark, source_dir, "persons"))
 
 
-def approx_distinct_profile(spark: SparkSession, source_dir: str,
-                            rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct values of every scalar column of the transfer log.
 
-    HyperLogLog++ (``approx_count_distinct``) in one pass with bounded
-    memory; columns estimated at up to twice ``exact_below`` are then
-    counted exactly in a second, cheap pass (few values per column), so small
-    cardinalities come out exact.
+    Within 10 % at a 1 % standard error; small cardinalities come out exact.
     """
-    df = read(spark, source_dir, "transfers")
-    cols = [f.name for f in df.schema.fields if ty.category(f.dataType) != ty.OTHER]
-    row = df.agg(*[F.approx_count_distinct(ty.col(c), rsd).alias(f"a{i}")
-                   for i, c in enumerate(cols)]).collect()[0]
-    estimates = {c: int(row[f"a{i}"]) for i, c in enumerate(cols)}
-    small = [c for c in cols if estimates[c] <= 2 * exact_below]
-    if small:
-        exact = pf.distinct_counts(df, small).select("column_name", "distinct_count").collect()
-        estimates.update({r["column_name"]: int(r["distinct_count"]) for r in exact})
-    return local_frame(spark, [(c, estimates[c]) for c in cols],
-                                 "column_name string, approx_distinct_count bigint")
+    return pf.approx_distinct_counts(read(spark, source_dir, "transfers"), rsd=0.01,
+                                     exact_below=1000)
 
 
 APPROX_MEDIAN_COLUMNS = {

@@ -102,3 +102,11 @@ def test_medians_rank_nan_last(spark):
     import math
     assert math.isnan(pf.medians(df, ["v"]).collect()[0].median)
     assert pf.medians(df, ["v"], nan_as_value=False).collect()[0].median == 1.0
+
+
+def test_approx_distinct_counts(spark):
+    rows = [(i, i % 7, float(i % 3)) for i in range(5000)] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "a bigint, b int, c double")
+    got = {r.column_name: r.approx_distinct_count for r in pf.approx_distinct_counts(df).collect()}
+    assert got["b"] == 7 and got["c"] == 3
+    assert abs(got["a"] - 5000) <= 500
