@@ -14,6 +14,7 @@ never violate a value check.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -216,7 +217,18 @@ def _as_column_type(value, dt: T.DataType) -> Column:
 
 
 def violation(check: Check, schema: T.StructType) -> Column:
-    """Boolean column, true on rows that violate a validated row-local check."""
+    """Boolean column, true on rows that violate a validated row-local check.
+
+    The expression refers to columns by name, so one built for a schema is
+    reused for every DataFrame of that schema (a suite's counts and its
+    previews share it).
+    """
+    return _violation_cached(check, schema.json())
+
+
+@lru_cache(maxsize=4096)
+def _violation_cached(check: Check, schema_json: str) -> Column:
+    schema = T.StructType.fromJson(json.loads(schema_json))
     fields = ty.field_map(schema)
     dt = fields[check.column].dataType
     c = ty.col(check.column)
