@@ -131,3 +131,34 @@ def test_duplicate_rows_with_a_hot_key(spark):
     assert len(want) == 104
     assert sorted(r.id for r in duplicate_rows(df, "k").collect()) == want
     assert sorted(r.id for r in duplicate_rows(df, "k", salt=8).collect()) == want
+
+
+def _ids(spark, values, check, dtype="string"):
+    df = spark.createDataFrame(list(enumerate(values)), f"id int, v {dtype}")
+    return sorted(r.id for r in violating_rows(df, check).collect())
+
+
+def test_datetime_text_edges(spark):
+    values = ["2024-01-31 10:00:00", "2024-01-31 24:00:00", "2024-01-31T10:00:00",
+              "2024-1-31 10:00:00", "2024-01-31", "31.01.2024 10:00", "", "2024-02-29 23:59:59",
+              "2023-02-29 00:00:00", None]
+    assert _ids(spark, values, ck.Check("datetime_check", "v")) == [1, 2, 3, 4, 5, 6, 8]
+
+
+def test_letters_in_numbers(spark):
+    values = [1.0, float("nan"), float("inf"), float("-inf"), 1e7, 1e-4, -0.0, None]
+    assert _ids(spark, values, ck.Check("letter_check", "v"), "double") == [1, 2, 3]
+
+
+def test_case_with_turkish_letters(spark):
+    # made-up names for the test
+    values = ["ÇAĞRI", "çağrı", "İSTANBUL", "istanbul", "123", " ABC ", None]
+    assert _ids(spark, values, ck.Check("case_consistency", "v", case_mode="upper")) == [1, 3]
+    assert _ids(spark, values, ck.Check("case_consistency", "v", case_mode="lower")) == [0, 2, 5]
+
+
+def test_identity_numbers(spark):
+    # made-up numbers for the test; 19090909018 has a negative first sum
+    values = ["10000000146", "19090909018", "10000000147", "01234567890", " 10000000146",
+              "1000000014x", "100000001460", None]
+    assert _ids(spark, values, ck.Check("tckn_check", "v")) == [2, 3, 4, 5, 6]
