@@ -45,14 +45,15 @@ def list_tables(spark: SparkSession, source_dir: str) -> list[str]:
 
 
 def _version(spark: SparkSession, path: str) -> tuple:
-    """Cheap fingerprint of a table's files: count, bytes and newest change."""
+    """Cheap fingerprint of a table's files: count, bytes and latest change.
+
+    The content summary counts files in all subfolders (partitioned tables);
+    the folder's own time changes when files are added or removed.
+    """
     fs, hpath = _hadoop_fs(spark, path)
     status = fs.getFileStatus(hpath)
-    if not status.isDirectory():
-        return (1, status.getLen(), status.getModificationTime())
-    files = [f for f in fs.listStatus(hpath) if f.isFile()]
-    return (len(files), sum(f.getLen() for f in files),
-            max((f.getModificationTime() for f in files), default=0))
+    summary = fs.getContentSummary(hpath)
+    return (summary.getFileCount(), summary.getLength(), status.getModificationTime())
 
 
 _READS: dict[tuple, DataFrame] = {}

@@ -169,3 +169,15 @@ def test_stats_of_a_view_have_rows_only(spark, source):
     local = rp.table_stats({"local": spark.range(4)}).collect()[0]
     assert local.row_count == 4 and local.total_size_mb is None
     assert view.count() == 3
+
+
+def test_remembered_reads_see_new_files(spark):
+    from tabscope.sources.tables import read_parquet
+
+    path = os.path.join(tempfile.mkdtemp(prefix="tabscope-reads-"), "t.parquet")
+    spark.range(3).withColumn("part", F.col("id") % 2).write.partitionBy("part").parquet(path)
+    assert read_parquet(spark, path).count() == 3
+    assert read_parquet(spark, path) is read_parquet(spark, path)
+    spark.range(3, 5).withColumn("part", F.col("id") % 2).write.mode("append") \
+        .partitionBy("part").parquet(path)
+    assert read_parquet(spark, path).count() == 5
