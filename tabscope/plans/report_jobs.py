@@ -16,14 +16,23 @@ from tabscope.operators import reports as rp
 from tabscope.operators.profile import profile_tables
 from tabscope.plans.bank import bank_source, read
 from tabscope.session import job_dir, local_frame
-from tabscope.sources.tables import path_exists, sample_rows, write_report
+from tabscope import __version__
+from tabscope.sources.tables import file_version, path_exists, sample_rows, write_report
 
 
-def default_output(spark: SparkSession, job: str, source_dir: str) -> str:
-    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+def default_output(spark: SparkSession, job: str, source_dir: str, *extra: str) -> str:
+    key = hashlib.sha1("|".join([source_dir.rstrip("/"), *extra]).encode()).hexdigest()[:12]
     return job_dir(spark, job, key)
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Library version and every table's file fingerprint: what a resumed run must match."""
+    src = bank_source(source_dir)
+    parts = [__version__] + [f"{t}:{file_version(spark, src.path_of(t))}"
+                             for t in src.discover(spark)]
+    return ";".join(parts)
+
+
 def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return bank_source(source_dir).read_all(spark)
 
@@ -160,7 +169,9 @@ def detailed_statistics_report(spark: SparkSession, source_dir: str,
     written twice.  The report is then assembled from the parts in one
     overwrite.
     """
-    out = output_dir or default_output(spark, "detailed_statistics_report", source_dir)
+    # parts are only reused by a run over the same files with the same library
+    out = output_dir or default_output(spark, "detailed_statistics_report", source_dir,
+                                       source_fingerprint(spark, source_dir))
     keys = read(spark, source_dir, "declared_keys")
     tables = _tables(spark, source_dir)
     pending = {name: df for name, df in tables.items()

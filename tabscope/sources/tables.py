@@ -44,7 +44,7 @@ def list_tables(spark: SparkSession, source_dir: str) -> list[str]:
     return sorted(names)
 
 
-def _version(spark: SparkSession, path: str) -> tuple:
+def file_version(spark: SparkSession, path: str) -> tuple:
     """Cheap fingerprint of a table's files: count, bytes and latest change.
 
     The content summary counts files in all subfolders (partitioned tables);
@@ -66,7 +66,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     costs a small Spark job; repeated reads of an unchanged table reuse the
     first DataFrame.  A change to the files (count, size or time) reads anew.
     """
-    key = (id(spark), path, _version(spark, path))
+    key = (id(spark), path, file_version(spark, path))
     df = _READS.get(key)
     if df is None or df.sparkSession is not spark:
         df = spark.read.parquet(path)
