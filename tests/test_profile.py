@@ -110,3 +110,30 @@ def test_approx_distinct_counts(spark):
     got = {r.column_name: r.approx_distinct_count for r in pf.approx_distinct_counts(df).collect()}
     assert got["b"] == 7 and got["c"] == 3
     assert abs(got["a"] - 5000) <= 500
+
+
+def test_all_types(spark):
+    df = spark.sql("""
+        SELECT CAST(1 AS TINYINT) AS b, CAST(2 AS SMALLINT) AS s, 3 AS i, 4L AS l,
+               CAST(5.5 AS DECIMAL(9,2)) AS dec, CAST(1.5 AS FLOAT) AS f, 2.5D AS d,
+               'x' AS str, DATE'2024-01-02' AS dt, TIMESTAMP'2024-01-02 03:04:05' AS ts,
+               TIMESTAMP_NTZ'2024-01-02 03:04:05' AS ntz, true AS bool, X'0102' AS bin,
+               array(1, 2) AS arr, map('k', 1) AS m, named_struct('a', 1) AS st,
+               INTERVAL '1' DAY AS dti, INTERVAL '1' MONTH AS ymi
+        UNION ALL
+        SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+               NULL, NULL, NULL, NULL, NULL""")
+    prof = _by_name(pf.profile_table(df))
+    cats = {k: r.category for k, r in prof.items()}
+    assert [cats[c] for c in ("b", "s", "i", "l", "dec", "f", "d")] == ["numeric"] * 7
+    assert (cats["str"], cats["dt"], cats["ts"], cats["ntz"], cats["bool"], cats["bin"]) == \
+        ("text", "date", "datetime", "datetime", "boolean", "binary")
+    assert (cats["arr"], cats["m"], cats["st"], cats["dti"], cats["ymi"]) == \
+        ("other", "other", "other", "time", "time")
+    widths = {k: r.avg_width for k, r in prof.items()}
+    assert (widths["b"], widths["s"], widths["i"], widths["l"], widths["dec"]) == (1, 2, 4, 8, 5)
+    assert (widths["f"], widths["d"], widths["dt"], widths["ts"], widths["bool"]) == (4, 8, 3, 8, 0)
+    assert all(r.distinct_count == 1 and r.null_count == 1 for r in prof.values())
+    common = [ck.Check(n, c) for c in df.columns
+              for n in ("null_check", "distinct_check", "letter_check", "number_check")]
+    assert len(run_checks(df, common).collect()) == len(common)
