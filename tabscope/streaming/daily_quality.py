@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscope.functions.text_dates import parse_text_date
+from tabscope.session import local_frame
+from tabscope.sources.tables import path_exists
 
 DAILY_COLUMNS = ("booked_day", "row_count", "null_account_count", "non_positive_amount_count",
                  "bad_value_date_count", "late_count")
@@ -65,7 +67,13 @@ def start_daily_quality(spark: SparkSession, input_dir: str, output_dir: str,
 
 
 def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/daily_quality").select(*DAILY_COLUMNS)
+    """Current counts; no rows before the first file has arrived."""
+    path = f"{output_dir}/daily_quality"
+    if not path_exists(spark, path):
+        return local_frame(spark, [], "booked_day date, row_count bigint, "
+                                      "null_account_count bigint, non_positive_amount_count "
+                                      "bigint, bad_value_date_count bigint, late_count bigint")
+    return spark.read.parquet(path).select(*DAILY_COLUMNS)
 
 
 def run_daily_quality(spark: SparkSession, input_dir: str, output_dir: str,

@@ -149,8 +149,13 @@ def read_quality_monitor(spark: SparkSession, output_dir: str, schema: T.StructT
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     meta, row_local, distinct, skipped = plan_checks(spark, rules, schema)
-    _, structs = row_local_aggregates(schema, row_local, skipped)
-    row = spark.read.parquet(f"{output_dir}/row_rules")
+    aggs, structs = row_local_aggregates(schema, row_local, skipped)
+    row_path = f"{output_dir}/row_rules"
+    if path_exists(spark, row_path):
+        row = spark.read.parquet(row_path)
+    else:
+        # nothing has arrived yet: the figures of an empty table
+        row = local_frame(spark, [], schema).agg(*aggs)
     parts = [row.select(F.inline(F.array(*structs)))] if structs else []
     if distinct:
         totals_path = f"{output_dir}/distinct_totals"

@@ -92,3 +92,15 @@ def test_quality_monitor_equals_batch_run(spark, folders):
         sorted(want.collect(), key=lambda r: r.rule_id)
     distinct = got.filter(F.col("rule_id") == 1).collect()[0]
     assert (distinct.total_rows, distinct.distinct_count, distinct.violation_count) == (8, 6, 4)
+
+
+def test_nothing_arrived_yet(spark, folders):
+    os.makedirs(folders["input"])
+    daily = run_daily_quality(spark, folders["input"], folders["out"], folders["checkpoint"],
+                              SCHEMA)
+    assert daily.count() == 0
+    rules = run_quality_monitor(spark, folders["input"], folders["out"] + "2",
+                                folders["checkpoint"] + "2", SCHEMA, RULES).collect()
+    by_id = {r.rule_id: r for r in rules}
+    assert by_id[2].total_rows == 0 and by_id[2].status == "PASS"
+    assert by_id[1].status == "PASS" and by_id[6].status == "ERROR"
