@@ -209,6 +209,7 @@ def _select(frames: list[tuple[DataFrame, dict[str, list[int]]]],
     w = (Window.partitionBy("g").orderBy(F.col("x").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = pieces.filter(~F.col("seg")).withColumn("cum", F.sum("n").over(w))
+    # one row per wanted rank (a few per column): bounded, so broadcast
     lookup = F.broadcast(tdf.join(below, "g"))
     hits = (cum.join(lookup, "g")
             .filter((F.col("below") + F.col("cum") - F.col("n") <= F.col("rnk"))

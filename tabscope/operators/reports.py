@@ -73,8 +73,10 @@ def key_annotations(spark: SparkSession, schemas: Mapping[str, T.StructType],
           .agg(F.first("ref_table", ignorenulls=True).alias("ref_table"),
                F.first("ref_column", ignorenulls=True).alias("ref_column"))
           .withColumn("_fk", F.lit(True)))
-    out = (cat.join(F.broadcast(pk), ["table_name", "column_name"], "left")
-           .join(F.broadcast(fk), ["table_name", "column_name"], "left"))
+    # no broadcast hint: the keys table is read from the source, so adaptive
+    # execution decides from its measured size
+    out = (cat.join(pk, ["table_name", "column_name"], "left")
+           .join(fk, ["table_name", "column_name"], "left"))
     return out.select(
         "table_name", "column_name",
         F.coalesce(F.col("_pk"), F.lit(False)).alias("is_primary_key"),
