@@ -27,7 +27,7 @@ CHECKS = [ck.Check("null_check", "s"), ck.Check("letter_check", "s"),
           ck.Check("allowed_values", "k", allowed_values="1, 2"),
           ck.Check("distinct_check", "k")]
 
-SETTINGS = settings(max_examples=8, deadline=None,
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
