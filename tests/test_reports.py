@@ -181,3 +181,14 @@ def test_remembered_reads_see_new_files(spark):
     spark.range(3, 5).withColumn("part", F.col("id") % 2).write.mode("append") \
         .partitionBy("part").parquet(path)
     assert read_parquet(spark, path).count() == 5
+
+
+def test_transfer_log_read_in_id_ranges(spark, sf0001):
+    from tabscope.plans.analysis_jobs import read_transfers
+
+    df = read_transfers(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(transfer_id" in plan
+    stored = spark.read.parquet(os.path.join(sf0001, "transfers.parquet"))
+    assert df.count() == stored.count()
+    assert df.exceptAll(stored).count() == 0 and stored.exceptAll(df).count() == 0
