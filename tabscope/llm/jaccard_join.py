@@ -133,44 +133,59 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
     # tokens of two or more nodes; the pivot is the node that has the token nearest to its front
     token = nodes.select("node", "size", F.posexplode("tokens").alias("place", "token"))
-    common = (token.groupBy("token").agg(F.min(F.struct("place", "node", "size")).alias("pivot"),
+    common = (token.groupBy("token").agg(F.min(F.struct("place", "node")).alias("pivot"),
                                          F.count("*").alias("nodes")).filter("nodes > 1"))
     need = F.least(F.lit(_SHARED), F.ceil(F.col("size") * percent / 100)).cast("int")
-    matrix = staging.put(token.join(common, "token").select(
-        "token", "node", "size", need.alias("need"), F.col("pivot.node").alias("pivot"),
-        F.col("pivot.size").alias("pivot_size")), "matrix")
-    involved = matrix.groupBy("node").agg(F.count("*").alias("held"), F.first("need").alias("need")).filter(
-        "held >= need").select("node")
-    texts = staging.put(docs.join(nodes.join(involved, "node").select("node", "row_hash"), "row_hash")
+    found = staging.put(token.join(common, "token").select(
+        "token", "node", "place", F.col("pivot.node").alias("pivot")), "common")
+    # a node's tokens that no other node has cannot be shared: they bound what it has in common with any
+    least = F.ceil(F.col("size") * percent / 100)
+    involved = staging.put(
+        found.groupBy("node").agg(F.count("*").alias("held"))
+        .join(nodes.select("node", "size", "row_hash", F.size("tokens").alias("stored")), "node")
+        .select("node", "row_hash", "size", need.alias("need"), "held",
+                (F.col("size") - F.col("stored") + F.col("held")).alias("open"))
+        .filter((F.col("held") >= F.col("need")) & (F.col("open") >= least)), "involved")
+    matrix = staging.put(found.join(involved.select("node", "size", "need", "open"), "node"), "matrix")
+    staging.drop("common")
+    texts = staging.put(docs.join(involved.select("node", "row_hash"), "row_hash")
                         .dropDuplicates(["node"]).select("node", "text"), "texts")
 
-    fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    near = (matrix.filter((F.col("node") != F.col("pivot")) & fits(F.col("size"), F.col("pivot_size")))
+    def fits(a: str, b: str):
+        """Whether two nodes can be linked, by their sizes and the shingles that others may share."""
+        overlap = F.least(f"{a}.open", f"{b}.open")
+        return 100 * overlap >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - overlap)
+
+    pivots = involved.select(F.col("node").alias("pivot"), "size", "open")
+    near = (matrix.alias("m").filter("node != pivot").join(pivots.alias("p"), "pivot").filter(fits("m", "p"))
             .groupBy(F.col("node").alias("a"), F.col("pivot").alias("b"))
             .agg(F.count("*").alias("shared"), F.first("need").alias("need")).filter("shared >= need"))
     links = staging.put(_verified(near.select("a", "b"), texts, width, percent), "pivot-links")
     groups = connected_components(links, staging, "groups")
 
     member = staging.put(matrix.join(groups, "node", "left").select(
-        "token", "node", "size", "need", F.coalesce("label", "node").alias("group")), "members")
+        "token", "node", "place", "size", "need", "open", F.coalesce("label", "node").alias("group")), "members")
     split = member.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
     member = staging.put(member.join(split.select("token"), "token"), "open-members")
-    union = member.groupBy("token", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"),
+    union = member.groupBy("token", "group").agg(F.min("size").alias("size"), F.max("open").alias("open"),
                                                  F.min("need").alias("need"))
     q = member.alias("q")
     opened = (q.join(union.alias("g"), (F.col("q.token") == F.col("g.token")) & (F.col("q.group") > F.col("g.group"))
-                     & (100 * F.col("g.most") >= percent * F.col("q.size"))
-                     & (100 * F.col("q.size") >= percent * F.col("g.least")))
+                     & fits("q", "g"))
               .groupBy("q.node", F.col("g.group").alias("group"))
               .agg(F.count("*").alias("bound"), F.min(F.least("q.need", "g.need")).alias("need"))
               .filter("bound >= need"))
     opened = staging.put(opened.select(F.col("node").alias("asker"), "group"), "opened")
+    # behind the last token that both store, all their shingles may be common
+    rest = F.least(F.max(F.col("m.size")) - F.max("m.place"), F.max(F.col("q.size")) - F.max("q.place")) - 1
     pairs = (member.join(opened, "group").alias("m")
              .join(q, (F.col("m.token") == F.col("q.token")) & (F.col("m.asker") == F.col("q.node"))
-                   & fits(F.col("m.size"), F.col("q.size")))
+                   & fits("m", "q"))
              .groupBy(F.col("m.asker").alias("a"), F.col("m.node").alias("b"))
-             .agg(F.count("*").alias("shared"), F.first(F.least("m.need", "q.need")).alias("need"))
-             .filter("shared >= need"))
+             .agg(F.count("*").alias("shared"), F.first(F.least("m.need", "q.need")).alias("need"),
+                  (F.count("*") + rest).alias("most"), F.first(F.col("m.size") + F.col("q.size")).alias("sizes"))
+             .filter((F.col("shared") >= F.col("need"))
+                     & (100 * F.col("most") >= percent * (F.col("sizes") - F.col("most")))))
     more = staging.put(_verified(pairs.select("a", "b"), texts, width, percent), "group-links")
 
     label = connected_components(links.unionAll(more), staging, "components")
@@ -178,8 +193,8 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                            .withColumn("label", F.coalesce("label", "node")), "labelled")
     ids = staging.put(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")), "ids")
     found = staging.put(labelled.join(ids, "label").select("node", "component_id", "label"), "found")
-    staging.drop("nodes", "matrix", "texts", "members", "open-members", "opened", "pivot-links", "group-links",
-                 "labelled", "ids")
+    staging.drop("nodes", "involved", "matrix", "texts", "members", "open-members", "opened", "pivot-links",
+                 "group-links", "labelled", "ids")
     return sets.select("doc_id", "row_hash", "size", "node").join(found, "node", "left").select(
         "doc_id", "row_hash", F.col("label").alias("component"), F.col("size").cast("long").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
