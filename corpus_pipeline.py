@@ -32,8 +32,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks of lines that an earlier document holds; drop documents of which nothing is left."""
-    return _with_length(delete_shared_lines(docs, drop_emptied=True))
+    """Delete blocks of lines that an earlier document holds; drop documents of which little is left."""
+    return _with_length(delete_shared_lines(docs, min_left=20))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -209,5 +209,7 @@ def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     first = (found.groupBy(F.coalesce("component", "row_hash"), F.col("component").isNull())
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("first")))
     kept = Staging(docs.sparkSession, "first-of-each").put(
-        first.select(F.col("first.row_hash").alias("kept")), "kept")
-    return docs.join(kept, F.xxhash64(F.col(id_col), F.col(text_col)) == F.col("kept"), "left_semi")
+        first.select("first.row_hash"), "kept").alias("k")
+    docs = docs.alias("d")
+    return docs.join(kept, F.xxhash64(F.col(f"d.{id_col}"), F.col(f"d.{text_col}")) == F.col("k.row_hash"),
+                     "left_semi")

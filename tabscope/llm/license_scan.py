@@ -58,9 +58,9 @@ def _words(text: str) -> list[str]:
 
 @lru_cache(4)
 def _prepared(templates: tuple[tuple[str, str], ...]) -> list[tuple]:
-    return [(name, number, _words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+    return [(name, _words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
         text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-        for number, (name, text) in enumerate(templates)]
+        for name, text in templates]
 
 
 def candidate_blocks(text: str, gap: int = 3) -> list[tuple[int, int, str]]:
@@ -84,6 +84,10 @@ def candidate_blocks(text: str, gap: int = 3) -> list[tuple[int, int, str]]:
 def wording_differences(block: list[str], template: list[str]) -> tuple[int, int]:
     """Template words missing in the block, and words between the first and last match that are not its own."""
     matches = [m for m in SequenceMatcher(None, block, template, False).get_matching_blocks() if m.size]
+    while matches and matches[0].size == 1:  # a lone word at either end matches by chance
+        matches.pop(0)
+    while matches and matches[-1].size == 1:
+        matches.pop()
     if not matches:
         return len(template), 0
     same = sum(m.size for m in matches)
@@ -94,30 +98,31 @@ def scan_text(text: str | None, templates: tuple[tuple[str, str], ...], ranked:
               max_difference: float = 0.1) -> list[tuple[str, int, int, float, int, int]]:
     """License, first and last line, share saved, missing and added words of each match in a text.
 
-    A block is matched line by line and as a whole; each license is reported once
-    per place, with the template that differs least.
+    A block is matched as a whole, with the lines behind it, and line by line.
+    Where notices overlap, the one that differs least is reported.
     """
-    plain, out = zstandard.ZstdCompressor(level=3), []
-    prepared = _prepared(templates)
-    for first, last, block in candidate_blocks(text or ""):
-        parts = {(first, last): block}
-        if last > first:
-            parts |= {(i, i): x for i, x in enumerate(block.split("\n"), first) if _CUE.search(x)}
-        found: dict[str, tuple] = {}
-        for (a, b), part in parts.items():
+    plain, found = zstandard.ZstdCompressor(level=3), []
+    prepared, lines = _prepared(templates), (text or "").split("\n")
+    for first, last, _ in candidate_blocks(text or ""):
+        parts = {(first, last), (first, min(last + 3, len(lines) - 1))}
+        parts |= {(i, i) for i in range(first, last + 1) if _CUE.search(lines[i])}
+        for a, b in parts:
+            part = "\n".join(lines[a:b + 1])
             raw = part.lower().encode("utf-8", "replace")
             size = len(plain.compress(raw))
-            saved = sorted(((size - len(packer.compress(raw))) / min(size, 12 + len(" ".join(words))), number)
-                           for _, number, words, packer in prepared)[::-1]
+            saved = sorted(((size - len(packer.compress(raw))) / size, number)
+                           for number, (*_, packer) in enumerate(prepared))[::-1]
             own = _words(part)
             for gain, number in saved[:ranked]:
-                name, _, words, _ = prepared[number]
+                name, words, _ = prepared[number]
                 missing, added = wording_differences(own, words)
                 if gain > 0 and missing + added <= max_difference * len(words):
-                    best = (missing + added, -len(words), b - a, (name, a, b, gain, missing, added))
-                    found[name] = min(found.get(name, best), best)
-        out += [x[-1] for _, x in sorted(found.items())]
-    return out
+                    found.append((missing + added, -len(words), b - a, (name, a, b, gain, missing, added)))
+    out: list[tuple] = []
+    for *_, match in sorted(found):
+        if all(match[2] < x[1] or match[1] > x[2] for x in out):
+            out.append(match)
+    return sorted(out, key=lambda x: x[1:3])
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, *, id_col: str = "doc_id",

@@ -148,14 +148,14 @@ def cut_lines(text: str, places: list[int]) -> str:
 
 
 def delete_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = 20, drop_emptied: bool = False) -> DataFrame:
+                        min_words: int = 20, min_left: int = 0) -> DataFrame:
     """``docs`` with shared blocks deleted from the texts, same columns and rows.
 
     A block is a run of lines, ``min_words`` words or more in all, that an
     earlier document holds in the same order; earlier means a smaller id, or for
     equal ids a smaller hash of the text.  Lines are compared without regard to
-    A-Z against a-z, digits and spacing.  With ``drop_emptied``, documents of
-    which no word is left are dropped.  Null and empty texts stay as they are, and
+    A-Z against a-z, digits and spacing.  Documents that lose lines and keep
+    fewer than ``min_left`` words are dropped.  Null and empty texts stay as they are, and
     so do repeated rows, which count as one document.
     """
     cuts = shared_line_places(docs, id_col=id_col, text_col=text_col, min_words=min_words)
@@ -168,7 +168,8 @@ def delete_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
                                F.coalesce(F.col("c.places"), F.array().cast("array<int>")))
                   ).otherwise(F.col(f"d.{text_col}"))
     out = joined.select(*[text.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns],
-                        *[touched.alias("__touched")] * drop_emptied)
-    if drop_emptied:
-        out = out.filter(~F.col("__touched") | F.col(text_col).rlike(r"[^\x20\x09-\x0D]")).drop("__touched")
+                        *[touched.alias("__touched")] * bool(min_left))
+    if min_left:
+        words = F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+"))
+        out = out.filter(~F.col("__touched") | (words >= min_left)).drop("__touched")
     return out
