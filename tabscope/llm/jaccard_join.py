@@ -173,8 +173,12 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     opened = (q.join(union.alias("g"), (F.col("q.token") == F.col("g.token")) & (F.col("q.group") > F.col("g.group"))
                      & fits("q", "g"))
               .groupBy("q.node", F.col("g.group").alias("group"))
-              .agg(F.count("*").alias("bound"), F.min(F.least("q.need", "g.need")).alias("need"))
-              .filter("bound >= need"))
+              .agg(F.count("*").alias("held"), F.min(F.least("q.need", "g.need")).alias("need"),
+                   # tokens in the union, and all shingles behind the last of them
+                   (F.count("*") + F.max("q.size") - F.max("q.place") - 1).alias("most"),
+                   (F.max("q.size") + F.min("g.size")).alias("sizes"))
+              .filter((F.col("held") >= F.col("need"))
+                      & (100 * F.col("most") >= percent * (F.col("sizes") - F.col("most")))))
     opened = staging.put(opened.select(F.col("node").alias("asker"), "group"), "opened")
     # behind the last token that both store, all their shingles may be common
     rest = F.least(F.max(F.col("m.size")) - F.max("m.place"), F.max(F.col("q.size")) - F.max("q.place")) - 1

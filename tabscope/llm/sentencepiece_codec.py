@@ -226,7 +226,7 @@ class _Fits(dict):
         self.compatible = compatible
 
     def __missing__(self, pair: int) -> bool:
-        if len(self) >= 1 << 20:
+        if len(self) >= 1 << 19:
             self.clear()
         self[pair] = found = self.compatible(pair >> 20, pair & 0xFFFFF)
         return found
@@ -239,7 +239,7 @@ class Memory(dict):
     ``limit`` words are kept; then both tables start afresh.
     """
 
-    def __init__(self, codec: Codec, limit: int = 500_000):
+    def __init__(self, codec: Codec, limit: int = 250_000):
         self.codec, self.limit = codec, limit
         self.texts: dict[str, str] = {}
 
