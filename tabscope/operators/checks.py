@@ -51,30 +51,13 @@ CHECKS_BY_CATEGORY: dict[str, tuple[str, ...]] = {
 ALL_CHECKS: tuple[str, ...] = tuple(dict.fromkeys(
     COMMON_CHECKS + tuple(c for cs in CHECKS_BY_CATEGORY.values() for c in cs)))
 
-# Other accepted spellings of check names.
-ALIASES = {
-    "allowed_values_check": "allowed_values",
-    "eng_numeric_format_check": "eng_numeric_format",
-    "tr_numeric_format_check": "tr_numeric_format",
-    "positive_value_check": "positive_value",
-    "case_consistency_check": "case_consistency",
-    "no_special_chars_check": "no_special_chars",
-    "special_chars_check": "no_special_chars",
-    "email_format_check": "email_format",
-    "regex_pattern_check": "regex_pattern",
-    "future_date_check": "future_date",
-    "date_range_check": "date_range",
-}
-
 ERROR_PROBLEMS = ("unknown_table", "missing_column", "unknown_check",
                   "wrong_category", "bad_argument")
 SKIP_PROBLEMS = ("empty_list",)
 
 
 def canonical_name(name: str | None) -> str | None:
-    if name is None:
-        return None
-    name = ALIASES.get(name, name)
+    """The name if a check has it, else None."""
     return name if name in ALL_CHECKS else None
 
 

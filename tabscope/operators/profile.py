@@ -166,6 +166,11 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None,
     """
     columns = df.columns if columns is None else columns
     s = distinct_summary(freq if freq is not None else value_frequencies(df, columns))
+    # an empty table has no frequencies, but still a row for each column
+    names = local_frame(df.sparkSession, [(c,) for c in columns], "column_name string")
+    counts = [c for c in s.columns if c != "column_name"]
+    s = names.join(s, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts])
     return s.withColumn("distinct_pct", pct(F.col("distinct_count"), F.col("row_count")))
 
 

@@ -9,6 +9,7 @@ side instead of one after another.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,23 +88,21 @@ def key_annotations(spark: SparkSession, schemas: Mapping[str, T.StructType],
 def _file_stats(name: str, df: DataFrame) -> DataFrame:
     """Rows, bytes and newest modification time of one file-based table.
 
-    Grouping by ``_metadata.file_path`` reads no data column; each file's
-    size is taken once however many rows it holds.
+    Sizes come from the listing of the files, so files without rows count too;
+    the rows are counted without reading a data column.
     """
-    try:
-        files = df.select(F.col("_metadata.file_path").alias("p"),
-                          F.col("_metadata.file_size").alias("s"),
-                          F.col("_metadata.file_modification_time").alias("m"))
-    except Exception:
+    paths = [unquote(p) for p in df.inputFiles()]
+    if not paths:
         # not backed by files (a view, a JDBC read): rows only, sizes unknown
         return df.agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
             *[F.lit(None).cast("double").alias(c) for c in
               ("total_size_mb", "table_size_mb", "index_size_mb", "avg_row_bytes")],
             F.lit(None).cast("timestamp").alias("last_analyzed"))
-    per_file = (files
-                .groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s"),
-                                  F.max("m").alias("m")))
+    listed = df.sparkSession.read.format("binaryFile").load(paths).select(
+        F.lit(0).cast("bigint").alias("n"), F.col("length").alias("s"), F.col("modificationTime").alias("m"))
+    per_file = listed.unionAll(df.agg(F.count(F.lit(1)), F.lit(None).cast("bigint"),
+                                      F.lit(None).cast("timestamp")))
     total = F.coalesce(F.sum("s"), F.lit(0)).cast("double")
     rows = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
     return per_file.agg(
@@ -222,3 +221,42 @@ def detailed_statistics(tables: Mapping[str, DataFrame], keys: DataFrame) -> Dat
     profiles = profile_tables(dict(tables))
     allp = _union([p.withColumn("table_name", F.lit(n)) for n, p in profiles.items()])
     return _dictionary(allp, spark, tables, keys)
+
+
+ORPHAN_SCHEMA = ("table_name string, column_name string, ref_table string, ref_column string, "
+                 "total_rows bigint, null_count bigint, orphan_count bigint, orphan_pct double, "
+                 "is_kept boolean")
+
+
+def foreign_key_orphans(tables: Mapping[str, DataFrame], keys: DataFrame) -> DataFrame:
+    """Per declared foreign key, the child rows whose key no parent row has.
+
+    ``keys`` is the table of declarations (metadata, read to the driver).  Child
+    rows are counted per key value before the join, so a hot key is one row of
+    it.  A NULL key is no orphan.  A declaration that names a missing table or
+    column keeps its row with NULL figures.
+    """
+    parts, unknown = [], []
+    for k in keys.filter(~F.col("is_primary_key")).collect():
+        name = (k.table_name, k.column_name, k.ref_table, k.ref_column)
+        child, parent = tables.get(k.table_name), tables.get(k.ref_table)
+        if child is None or parent is None or k.column_name not in child.columns \
+                or k.ref_column not in parent.columns:
+            unknown.append((*name, None, None, None, None, None))
+            continue
+        own, ref = ty.col(k.column_name), ty.col(k.ref_column)
+        if child.schema[k.column_name].dataType != parent.schema[k.ref_column].dataType:
+            own, ref = own.cast("string"), ref.cast("string")
+        counts = child.groupBy(own.alias("own")).agg(F.count("*").alias("n"))
+        held = parent.select(ref.alias("ref")).distinct()
+        total = F.coalesce(F.sum("n"), F.lit(0))
+        orphans = F.coalesce(F.sum(F.when(F.col("own").isNotNull() & F.col("ref").isNull(), F.col("n"))),
+                             F.lit(0))
+        parts.append(counts.join(held, F.col("own") == F.col("ref"), "left").agg(
+            *[F.lit(v).alias(c) for v, c in zip(name, ("table_name", "column_name", "ref_table", "ref_column"))],
+            total.alias("total_rows"),
+            F.coalesce(F.sum(F.when(F.col("own").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            orphans.alias("orphan_count"),
+            F.when(total > 0, 100.0 * orphans / total).alias("orphan_pct"),
+            (orphans == 0).alias("is_kept")))
+    return _union([*parts, local_frame(keys.sparkSession, unknown, ORPHAN_SCHEMA)])

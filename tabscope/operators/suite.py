@@ -249,16 +249,19 @@ def duplicate_rows(df: DataFrame, column: str, salt: int | None = None) -> DataF
 
     The repeated keys are found by an aggregate (partial counts before the
     shuffle) and the rows by a left-semi join, so a hot value never has to
-    fit in one window partition.  Adaptive execution splits skewed join
-    partitions; ``salt`` spreads every key's rows over that many join
-    partitions explicitly (the repeated keys are copied once per salt value),
-    for sessions without skew handling.
+    fit in one window partition.  The keys are dealt out anew before the join:
+    were they still partitioned by key, the join would take that over, and
+    adaptive execution splits only partitions that the join itself asked for.
+    ``salt`` spreads every key's rows over that many join partitions explicitly
+    (the repeated keys are copied once per salt value), for sessions without
+    skew handling.
     """
     c = ty.col(column)
     repeated = (df.filter(c.isNotNull()).groupBy(c.alias("_key"))
                 .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_key"))
     if not salt or salt <= 1:
-        return df.join(repeated, c == F.col("_key"), "left_semi")
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.join(repeated.repartition(parts), c == F.col("_key"), "left_semi")
     row_salt = F.pmod(F.xxhash64(*[ty.col(n) for n in df.columns]), F.lit(salt))
     salted = df.withColumn("_salt", row_salt)
     keys = repeated.withColumn("_key_salt", F.explode(F.sequence(F.lit(0).cast("long"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscope.functions import types as ty
@@ -19,25 +20,28 @@ VALUE_COUNT_CATEGORIES = (ty.NUMERIC, ty.TEXT, ty.DATE, ty.DATETIME, ty.BOOLEAN)
 
 
 def _write_robust(fn: Callable[[list[str]], DataFrame], columns: list[str], path: str) -> None:
-    """Write ``fn`` over all columns; if that fails, column by column.
+    """Write ``fn`` over all columns; if Spark cannot plan that, column by column.
 
-    A column whose figures cannot be computed is left out instead of
-    stopping the others.
+    A column for which no plan can be made is left out instead of stopping the
+    others.  Failures while the job runs are raised, and so is the last error if
+    no column is left, so earlier output never passes for new.
     """
     if not columns:
         return
     try:
         fn(columns).write.mode("overwrite").parquet(path)
         return
-    except Exception:
-        pass
+    except AnalysisException as error:
+        last = error
     mode = "overwrite"
     for c in columns:
         try:
             fn([c]).write.mode(mode).parquet(path)
             mode = "append"
-        except Exception:
-            continue
+        except AnalysisException as error:
+            last = error
+    if mode == "overwrite":
+        raise last
 
 
 def analyze_table(df: DataFrame, output_dir: str, value_count_k: int = 100) -> DataFrame:
@@ -68,7 +72,7 @@ def analyze_table(df: DataFrame, output_dir: str, value_count_k: int = 100) -> D
         hist, box = ds.histogram_and_box(df, numeric)
         hist.write.mode("overwrite").parquet(f"{output_dir}/histograms")
         box.write.mode("overwrite").parquet(f"{output_dir}/box_summaries")
-    except Exception:
+    except AnalysisException:
         _write_robust(lambda cs: ds.equi_height_histogram(df, cs), numeric,
                       f"{output_dir}/histograms")
         _write_robust(lambda cs: ds.box_summary(df, cs), numeric, f"{output_dir}/box_summaries")

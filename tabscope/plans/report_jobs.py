@@ -7,9 +7,12 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscope.operators import reports as rp
@@ -17,7 +20,7 @@ from tabscope.operators.profile import profile_tables
 from tabscope.plans.bank import bank_source, read
 from tabscope.session import job_dir, local_frame
 from tabscope import __version__
-from tabscope.sources.tables import file_version, path_exists, sample_rows, write_report
+from tabscope.sources.tables import Source, file_version, path_exists, sample_rows, write_report
 
 
 def default_output(spark: SparkSession, job: str, source_dir: str, *extra: str) -> str:
@@ -169,19 +172,30 @@ def detailed_statistics_report(spark: SparkSession, source_dir: str,
     written twice.  The report is then assembled from the parts in one
     overwrite.
     """
+    out = output_dir or default_output(spark, "detailed_statistics_report", source_dir)
     # parts are only reused by a run over the same files with the same library
-    out = output_dir or default_output(spark, "detailed_statistics_report", source_dir,
-                                       source_fingerprint(spark, source_dir))
+    done = f"{out}/parts/{source_fingerprint(spark, source_dir)}"
     keys = read(spark, source_dir, "declared_keys")
     tables = _tables(spark, source_dir)
     pending = {name: df for name, df in tables.items()
-               if not path_exists(spark, f"{out}/parts/table_name={name}/_SUCCESS")}
+               if not path_exists(spark, f"{done}/table_name={name}/_SUCCESS")}
     profiles = profile_tables(pending) if pending else {}
     for name, df in pending.items():
         rp.detailed_statistics_of(name, df, keys, profile=profiles[name]).drop("table_name") \
-            .write.mode("overwrite").parquet(f"{out}/parts/table_name={name}")
-    parts = spark.read.option("basePath", f"{out}/parts").parquet(
-        *[f"{out}/parts/table_name={n}" for n in tables])
+            .write.mode("overwrite").parquet(f"{done}/table_name={name}")
+    parts = spark.read.option("basePath", done).parquet(
+        *[f"{done}/table_name={n}" for n in tables])
     report = write_report(parts.select(*rp.DETAILED_COLUMNS), f"{out}/report")
     return report.select(*REPORT_COLUMNS)
 
+
+def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which declared foreign keys does the data keep, and how many rows break the others."""
+    return rp.foreign_key_orphans(_tables(spark, source_dir), read(spark, source_dir, "declared_keys"))
+
+
+def profile_every_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full column profile of every table in the folder, found by listing it."""
+    profiles = profile_tables(Source(source_dir).read_all(spark))
+    parts = [p.select(F.lit(name).alias("table_name"), "*") for name, p in profiles.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -60,15 +60,16 @@ def quality_suite_run(spark: SparkSession, source_dir: str,
 
     Results go to ``<output>/results`` (replaced on every run) and up to ten
     offending rows per failed rule, by the table's key, to
-    ``<output>/previews``.  Only failing rules have offending rows, so the
-    previews need not wait for the results.  Returns the results as written.
+    ``<output>/previews``.  Only tables with a failed rule are read again for
+    the previews.  Returns the results as written.
     """
     out = output_dir or default_output(spark, "quality_suite_run", source_dir)
     rules = load_rules(spark, source_dir)
     results = write_report(_suite_results(spark, source_dir, rules), f"{out}/results")
+    failed = {r.rule_id for r in results.filter("status = 'FAIL'").select("rule_id").collect()}
     previews = []
     for table in bank_source(source_dir).discover(spark):
-        table_rules = [r for r in rules if r.table_name == table]
+        table_rules = [r for r in rules if r.table_name == table and r.rule_id in failed]
         if not table_rules:
             continue
         df = read(spark, source_dir, table)

@@ -232,4 +232,5 @@ def write_report(df: DataFrame, path: str, format: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return df.sparkSession.read.format(format).load(path)
+    # the frame's own schema: an export without rows may have no file to infer one from
+    return df.sparkSession.read.schema(df.schema).format(format).load(path)
