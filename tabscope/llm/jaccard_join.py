@@ -182,10 +182,10 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     opened = staging.put(opened.select(F.col("node").alias("asker"), "group"), "opened")
     # behind the last token that both store, all their shingles may be common
     rest = F.least(F.max(F.col("m.size")) - F.max("m.place"), F.max(F.col("q.size")) - F.max("q.place")) - 1
-    pairs = (member.join(opened, "group").alias("m")
-             .join(q, (F.col("m.token") == F.col("q.token")) & (F.col("m.asker") == F.col("q.node"))
-                   & fits("m", "q"))
-             .groupBy(F.col("m.asker").alias("a"), F.col("m.node").alias("b"))
+    asked = member.drop("group").join(opened, F.col("node") == F.col("asker")).alias("q")
+    pairs = (asked.join(member.alias("m"), (F.col("q.group") == F.col("m.group"))
+                        & (F.col("q.token") == F.col("m.token")) & fits("q", "m"))
+             .groupBy(F.col("q.asker").alias("a"), F.col("m.node").alias("b"))
              .agg(F.count("*").alias("shared"), F.first(F.least("m.need", "q.need")).alias("need"),
                   (F.count("*") + rest).alias("most"), F.first(F.col("m.size") + F.col("q.size")).alias("sizes"))
              .filter((F.col("shared") >= F.col("need"))
