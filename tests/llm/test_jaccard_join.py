@@ -1,9 +1,11 @@
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from tabscope.llm.jaccard_join import join_similar, keep_one_of_each
+from tabscope.llm.jaccard_join import join_similar, keep_one_of_each, parity_bits
+from tabscope.llm.words import shingles
 from tests.llm.texts import SCHEMA, documents, odd_documents, prose
 
 
@@ -57,3 +59,10 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert join_similar(empty).count() == 0 and keep_one_of_each(empty).count() == 0
+
+
+def test_parity_bits_never_differ_more_than_the_sets():
+    sets = [shingles(text, 3) for text in variants()]
+    for a, b in combinations(sets, 2):
+        apart = sum(int(x).bit_count() for x in (parity_bits(a) ^ parity_bits(b)).view(np.uint64))
+        assert apart <= len(np.setxor1d(a, b))
