@@ -11,6 +11,7 @@ from functools import reduce
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,13 +111,19 @@ _SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+def _cannot_be_read(error: Exception) -> bool:
+    """Whether a table is missing or its files are broken, and not the job or the cluster."""
+    return isinstance(error, AnalysisException) or any(
+        condition in str(error) for condition in ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER"))
+
+
 def summary_statistics_report(spark: SparkSession, source_dir: str,
                               output_dir: str | None = None) -> DataFrame:
     """Summary row per table plus schema totals, both exported.
 
     Every table of the source is listed; one that cannot be read gets a row
-    with NULL figures and the others are still reported.  A rerun replaces
-    the earlier export.
+    with NULL figures and the others are still reported.  Any other failure
+    ends the job.  A rerun replaces the earlier export.
     """
     out = output_dir or default_output(spark, "summary_statistics_report", source_dir)
     src = bank_source(source_dir)
@@ -125,19 +132,23 @@ def summary_statistics_report(spark: SparkSession, source_dir: str,
         try:
             readable[t] = src.read(spark, t)
             readable[t].schema  # footer read; raises for a missing or broken table
-        except Exception:
+        except Exception as error:
+            if not _cannot_be_read(error):
+                raise
             readable.pop(t, None)
     rows: list[DataFrame] = []
     if readable:
         try:
             rows = [_collect_summary(spark, readable)]
-        except Exception:
-            rows = []
+        except Exception as error:
+            if not _cannot_be_read(error):
+                raise
             for t, df in readable.items():
                 try:
                     rows.append(_collect_summary(spark, {t: df}))
-                except Exception:
-                    pass
+                except Exception as error:
+                    if not _cannot_be_read(error):
+                        raise
     got = rows[0] if rows else local_frame(spark, [], _SUMMARY_SCHEMA)
     for r in rows[1:]:
         got = got.unionByName(r)

@@ -143,6 +143,18 @@ def test_summary_report_keeps_unreadable_tables(spark, sf0001):
     assert totals.object_count == 6
 
 
+def test_summary_report_raises_other_failures(spark, sf0001, tmp_path, monkeypatch):
+    from pyspark.errors import PySparkException
+    from tabscope.plans import report_jobs
+
+    def lost(*_):
+        raise PySparkException("executor lost")  # made up for the test
+
+    monkeypatch.setattr(report_jobs, "_collect_summary", lost)
+    with pytest.raises(PySparkException, match="executor lost"):
+        report_jobs.summary_statistics_report(spark, sf0001, str(tmp_path))
+
+
 def test_catalog_source(spark, source):
     from tabscope.sources.tables import CatalogSource
 
