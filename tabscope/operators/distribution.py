@@ -75,23 +75,20 @@ def _edges(values: list[float]) -> list[float]:
     return out
 
 
-def histogram_edges_many(frames: list[tuple[DataFrame, list[str]]], buckets: int = 10, *,
-                         exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> list[dict[str, list[float]]]:
+def histogram_edges_many(frames: list[tuple[DataFrame, list[str]]], buckets: int = 10) -> list[dict[str, list[float]]]:
     """Exact equi-height edges per column of several frames (NaN dropped).
 
     Edge k is the interpolated value at position (n - 1) * k / buckets;
     repeated edges are dropped.  All frames share one selection pass.
     """
     probs = [Fraction(k, buckets) for k in range(buckets + 1)]
-    res = qn.interpolated_quantiles_many(frames, probs, nan_as_value=False,
-                                         exact_limit=exact_limit)
+    res = qn.interpolated_quantiles_many(frames, probs, nan_as_value=False)
     return [{c: ([] if r["n"] == 0 else _edges(r["quantiles"])) for c, r in per.items()}
             for per in res]
 
 
-def histogram_edges(df: DataFrame, columns: list[str], buckets: int = 10, *,
-                    exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> dict[str, list[float]]:
-    return histogram_edges_many([(df, columns)], buckets, exact_limit=exact_limit)[0]
+def histogram_edges(df: DataFrame, columns: list[str], buckets: int = 10) -> dict[str, list[float]]:
+    return histogram_edges_many([(df, columns)], buckets)[0]
 
 
 def _bucket_counts(df: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
@@ -131,10 +128,9 @@ def bucket_label(lower, upper):
     return F.format_string("%.2f - %.2f", F.round(lower, 2), F.round(upper, 2))
 
 
-def equi_height_histogram_many(frames: list[tuple[DataFrame, list[str]]], buckets: int = 10, *,
-                               exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
+def equi_height_histogram_many(frames: list[tuple[DataFrame, list[str]]], buckets: int = 10) -> DataFrame:
     """``equi_height_histogram`` of several frames, unioned."""
-    edges = histogram_edges_many(frames, buckets, exact_limit=exact_limit)
+    edges = histogram_edges_many(frames, buckets)
     parts = [_bucket_counts(df, e) for (df, _), e in zip(frames, edges)]
     out = parts[0]
     for p in parts[1:]:
@@ -142,14 +138,13 @@ def equi_height_histogram_many(frames: list[tuple[DataFrame, list[str]]], bucket
     return out.withColumn("label", bucket_label(F.col("lower"), F.col("upper")))
 
 
-def equi_height_histogram(df: DataFrame, columns: list[str], buckets: int = 10, *,
-                          exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
+def equi_height_histogram(df: DataFrame, columns: list[str], buckets: int = 10) -> DataFrame:
     """Quantile buckets per numeric column with bounds, counts and labels.
 
     Columns without values give no rows; a column of one repeated value gives
     one bucket whose bounds are that value.
     """
-    return equi_height_histogram_many([(df, columns)], buckets, exact_limit=exact_limit)
+    return equi_height_histogram_many([(df, columns)], buckets)
 
 
 def approx_histogram(df: DataFrame, columns: list[str], buckets: int = 10,
@@ -187,13 +182,11 @@ BOX_PROBS = [Fraction(0), Fraction(1, 4), Fraction(1, 2), Fraction(3, 4), Fracti
 
 
 def histogram_and_box(df: DataFrame, columns: list[str], buckets: int = 10,
-                      whisker: float = 1.5, *,
-                      exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> tuple[DataFrame, DataFrame]:
+                      whisker: float = 1.5) -> tuple[DataFrame, DataFrame]:
     """Histograms and box figures of the same columns from one quantile selection."""
     hist_probs = [Fraction(k, buckets) for k in range(buckets + 1)]
     probs = sorted(set(hist_probs) | set(BOX_PROBS))
-    res = qn.interpolated_quantiles(df, columns, probs, nan_as_value=False,
-                                    exact_limit=exact_limit)
+    res = qn.interpolated_quantiles(df, columns, probs, nan_as_value=False)
     at = {p: i for i, p in enumerate(probs)}
     edges = {c: ([] if r["n"] == 0 else _edges([r["quantiles"][at[p]] for p in hist_probs]))
              for c, r in res.items()}
@@ -204,11 +197,9 @@ def histogram_and_box(df: DataFrame, columns: list[str], buckets: int = 10,
     return hist, _box_from_quantiles([(df, columns)], [box_q], whisker)
 
 
-def box_summary_many(frames: list[tuple[DataFrame, list[str]]], whisker: float = 1.5, *,
-                     exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
+def box_summary_many(frames: list[tuple[DataFrame, list[str]]], whisker: float = 1.5) -> DataFrame:
     """``box_summary`` of several frames: one selection pass, one fence pass."""
-    qs = qn.interpolated_quantiles_many(frames, BOX_PROBS, nan_as_value=False,
-                                        exact_limit=exact_limit)
+    qs = qn.interpolated_quantiles_many(frames, BOX_PROBS, nan_as_value=False)
     return _box_from_quantiles(frames, qs, whisker)
 
 
@@ -244,8 +235,7 @@ def _box_from_quantiles(frames, qs, whisker: float) -> DataFrame:
     return out
 
 
-def box_summary(df: DataFrame, columns: list[str], whisker: float = 1.5, *,
-                exact_limit: int = qn.DEFAULT_EXACT_LIMIT, basis: str = "rows",
+def box_summary(df: DataFrame, columns: list[str], whisker: float = 1.5, *, basis: str = "rows",
                 k: int = 100) -> DataFrame:
     """Box-plot figures per numeric column over all non-NULL, non-NaN values.
 
@@ -259,12 +249,12 @@ def box_summary(df: DataFrame, columns: list[str], whisker: float = 1.5, *,
         parts = []
         for c in columns:
             top = value_counts(df, [c], k).select(F.col("value").cast("double").alias(c))
-            parts.append(box_summary_many([(top, [c])], whisker, exact_limit=exact_limit))
+            parts.append(box_summary_many([(top, [c])], whisker))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-    return box_summary_many([(df, columns)], whisker, exact_limit=exact_limit)
+    return box_summary_many([(df, columns)], whisker)
 
 
 def parse_text_dates(df: DataFrame, column: str, key: str) -> DataFrame:

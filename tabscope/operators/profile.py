@@ -262,23 +262,20 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if ty.category(f.dataType) == ty.NUMERIC]
 
 
-def medians_many(frames: list[tuple[DataFrame, list[str]]], *, nan_as_value: bool = True,
-                 exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> list[DataFrame]:
+def medians_many(frames: list[tuple[DataFrame, list[str]]], *, nan_as_value: bool = True) -> list[DataFrame]:
     """Exact interpolated medians of several frames, selected in one pass for all."""
-    res = qn.interpolated_quantiles_many(frames, [Fraction(1, 2)], nan_as_value=nan_as_value,
-                                         exact_limit=exact_limit)
+    res = qn.interpolated_quantiles_many(frames, [Fraction(1, 2)], nan_as_value=nan_as_value)
     return [local_frame(df.sparkSession, [(c, r[c]["quantiles"][0]) for c in columns],
                         "column_name string, median double")
             for (df, columns), r in zip(frames, res)]
 
 
-def medians(df: DataFrame, columns: list[str], *, nan_as_value: bool = True,
-            exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> DataFrame:
+def medians(df: DataFrame, columns: list[str], *, nan_as_value: bool = True) -> DataFrame:
     """Exact interpolated median per numeric column: ``(column_name, median)``."""
-    return medians_many([(df, columns)], nan_as_value=nan_as_value, exact_limit=exact_limit)[0]
+    return medians_many([(df, columns)], nan_as_value=nan_as_value)[0]
 
 
-def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
+def profile_table(df: DataFrame, *,
                   freq: Frequencies | None = None,
                   median: DataFrame | None = None) -> DataFrame:
     """Every column: position, type, category, counts and its category's metrics.
@@ -291,7 +288,7 @@ def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
     counts = distinct_counts(df, freq=freq).drop("row_count", "repeated_rows")
     nums = numeric_columns(df)
     if median is None and nums:
-        median = medians(df, nums, exact_limit=exact_limit)
+        median = medians(df, nums)
     if median is None:
         median = local_frame(df.sparkSession, [], "column_name string, median double")
     # the three parts hold one row per column each: merged by one small
@@ -310,10 +307,9 @@ def profile_table(df: DataFrame, *, exact_limit: int = qn.DEFAULT_EXACT_LIMIT,
     return merged.select(*PROFILE_COLUMNS).coalesce(1).sortWithinPartitions("ordinal_position")
 
 
-def profile_tables(tables: dict[str, DataFrame], *,
-                   exact_limit: int = qn.DEFAULT_EXACT_LIMIT) -> dict[str, DataFrame]:
+def profile_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """``profile_table`` of several tables; their medians are selected together."""
     frames = [(df, numeric_columns(df)) for df in tables.values()]
-    meds = medians_many(frames, exact_limit=exact_limit)
+    meds = medians_many(frames)
     return {name: profile_table(df, median=m)
             for (name, df), m in zip(tables.items(), meds)}

@@ -1,19 +1,19 @@
-"""Exact quantiles by distributed rank selection, and approximate ones.
+"""Exact quantiles by distributed rank selection.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so one high-cardinality column must fit in one task.
-Here the value at a given rank is found without that:
-
-1. Small columns (at most ``exact_limit`` values) are counted by value and
-   walked in order within one window partition per column.
-2. Larger columns first get an approximate bracket ``[lo, hi]`` around each
-   wanted rank from ``percentile_approx`` (whose rank error is bounded by
-   ``n / accuracy``).  One pass then counts the rows below ``lo`` and the
-   rows in the bracket by value; only the bracket (a small share of the
-   column) is sorted, in one window partition per wanted rank.
-3. Every answer is checked against the exact counts; a rank the bracket
-   missed is re-selected with the exact method, so results never depend on
-   the approximation.
+Here the value at a given rank is found by narrowing:
+
+1. All values of a column form one span.  While a span that holds a wanted rank
+   has more values than one task should sort, a sketch of it proposes *cuts*
+   next to the wanted ranks.  The sketches are merged in two levels.
+2. One pass counts the rows below and at every cut exactly.  A rank that falls on
+   a cut is found; any other goes on with the span between its nearest cuts.
+3. The spans that are left are counted by value and walked in order, each in
+   one task.
+
+Cuts are values of the span, so each round shortens it, and all counts are exact:
+a poor sketch costs rounds, never a wrong answer.
 
 Values are read as doubles; NULL is ignored and NaN is handled by the caller
 (either dropped or ranked above every number).
@@ -22,7 +22,10 @@ Values are read as doubles; NULL is ignored and NaN is handled by the caller
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, field
 from fractions import Fraction
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,17 +33,13 @@ from pyspark.sql import functions as F
 from tabscope.functions.types import col
 from tabscope.session import local_frame
 
-DEFAULT_EXACT_LIMIT = 2_000_000
-DEFAULT_ACCURACY = 10_000
-# largest sketch accuracy used for brackets: about 1 / accuracy of the rows per
-# rank lands in a bracket, and the sketch of one column in one task holds
-# O(accuracy) values
-MAX_ACCURACY = 200_000
-
-
-def bracket_accuracy(n: int, accuracy: int) -> int:
-    """Sketch accuracy for a column of n values: brackets stay near a million values."""
-    return int(min(MAX_ACCURACY, max(accuracy, n // 1_000_000)))
+#: Values that one task sorts at the end; longer spans are narrowed first.
+SORTED_VALUES = 1_000_000
+#: Items a sketch keeps, and the evenly spaced quantiles read from it.
+SKETCH_ITEMS = 2_000
+GRID = 500
+#: Sketches of a span are first merged in so many parts.
+MERGE_PARTS = 64
 
 
 def numeric_value(c: str) -> Column:
@@ -80,151 +79,153 @@ def value_counts_and_nans_many(frames: list[tuple[DataFrame, list[str]]]
     return {(r["k"], r["c"]): (int(r["n"]), int(r["z"])) for r in _union(parts).collect()}
 
 
-def value_counts_and_nans(df: DataFrame, columns: list[str]) -> dict[str, tuple[int, int]]:
-    """Per column: (non-NULL non-NaN values, NaN values), in one aggregate."""
-    got = value_counts_and_nans_many([(df, columns)])
-    return {c: got[(0, c)] for c in columns}
-
+class Span(NamedTuple):
+    """The values strictly between two cuts (None: no bound on that side)."""
+
+    low: float | None
+    high: float | None
+    before: int                # rows at or below ``low``
+    rows: int
+
+    def holds(self, x: Column) -> Column:
+        inside = x.isNotNull()
+        if self.low is not None:
+            inside &= x > F.lit(self.low)
+        if self.high is not None:
+            inside &= x < F.lit(self.high)
+        return inside
+
+
+@dataclass
+class Search:
+    """What is known of one column: the wanted ranks, and rows below and up to each cut."""
+
+    frame: int
+    column: str
+    rows: int
+    ranks: list[int]
+    cuts: dict[float, tuple[int, int]] = field(default_factory=dict)
+
+    def locate(self, rank: int) -> float | Span:
+        """The value at the rank if a cut has it, else the span that does."""
+        low, before = None, 0
+        for cut in sorted(self.cuts):
+            below, up_to = self.cuts[cut]
+            if rank < below:
+                return Span(low, cut, before, below - before)
+            if rank < up_to:
+                return cut
+            low, before = cut, up_to
+        return Span(low, None, before, self.rows - before)
+
+    def spans(self) -> dict[Span, list[int]]:
+        """The spans that hold ranks not found yet."""
+        out: dict[Span, list[int]] = {}
+        for rank in self.ranks:
+            place = self.locate(rank)
+            if isinstance(place, Span):
+                out.setdefault(place, []).append(rank)
+        return out
+
+
+def cuts_near(quantiles: list[float], span: Span, ranks: list[int]) -> set[float]:
+    """The quantiles on both sides of each wanted rank, beyond the error of a sketch."""
+    out = set()
+    for rank in ranks:
+        share, margin = (rank - span.before) / span.rows, 8 / SKETCH_ITEMS
+        out |= {quantiles[max(0, math.floor((share - margin) * GRID))],
+                quantiles[min(GRID, math.ceil((share + margin) * GRID))]}
+    return out
 
-def values_at_ranks_many(frames: list[tuple[DataFrame, dict[str, list[int]]]],
-                         counts: dict[Key, int], *, exact_limit: int = DEFAULT_EXACT_LIMIT,
-                         accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[int, str, int], float]:
-    """Value at each 0-based rank among a column's non-NULL, non-NaN values.
 
-    ``frames`` holds, per DataFrame, the wanted ranks per column; all frames
-    are answered by one sketch job (for large columns) and one selection job.
-    """
-    frames = [(df, {c: sorted(set(rs)) for c, rs in ranks.items() if rs}) for df, ranks in frames]
-    bounds: dict[tuple[int, str, int], tuple[float, float]] = {}
-    big = [(k, df, {c: rs for c, rs in ranks.items() if counts[(k, c)] > exact_limit})
-           for k, (df, ranks) in enumerate(frames)]
-    big = [b for b in big if b[2]]
-    if big:
-        bounds = _approx_brackets(big, counts, accuracy)
-    found, missed = _select(frames, bounds)
-    if missed:
-        retry: list[tuple[DataFrame, dict[str, list[int]]]] = [(df, {}) for df, _ in frames]
-        for k, c, r in missed:
-            retry[k][1].setdefault(c, []).append(r)
-        more, still = _select(retry, {})
-        found.update(more)
-        if still:
-            raise RuntimeError(f"rank selection failed for {sorted(still)}")
-    return found
-
-
-def values_at_ranks(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int], *,
-                    exact_limit: int = DEFAULT_EXACT_LIMIT,
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, int], float]:
-    """Single-frame form of ``values_at_ranks_many``."""
-    got = values_at_ranks_many([(df, ranks)], {(0, c): n for c, n in counts.items()},
-                               exact_limit=exact_limit, accuracy=accuracy)
-    return {(c, r): v for (_, c, r), v in got.items()}
-
-
-def _approx_brackets(big, counts, accuracy):
-    parts, plans = [], []
-    for k, df, ranks in big:
-        aggs, structs = [], []
-        for i, (c, rs) in enumerate(ranks.items()):
-            n = counts[(k, c)]
-            acc = bracket_accuracy(n, accuracy)
-            margin = 2 * math.ceil(n / acc) + 2
-            qs = []
-            for r in rs:
-                qs += [max(0.0, (r - margin) / n), min(1.0, (r + margin + 1) / n)]
-            qs = sorted(set(qs))
-            aggs.append(F.percentile_approx(numeric_value(c), F.array(*[F.lit(q) for q in qs]),
-                                            acc).alias(f"q{i}"))
-            structs.append(F.struct(F.lit(k).alias("k"), F.lit(c).alias("c"),
-                                    F.col(f"q{i}").alias("v")))
-            plans.append((k, c, rs, margin, qs))
-        parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
-    got = {(r["k"], r["c"]): r["v"] for r in _union(parts).collect()}
-    out = {}
-    for k, c, rs, margin, qs in plans:
-        vals = dict(zip(qs, got[(k, c)]))
-        n = counts[(k, c)]
-        for r in rs:
-            q_lo, q_hi = max(0.0, (r - margin) / n), min(1.0, (r + margin + 1) / n)
-            lo = -math.inf if q_lo <= 0.0 else vals[q_lo]
-            hi = math.inf if q_hi >= 1.0 else vals[q_hi]
-            out[(k, c, r)] = (lo, hi)
+def _values_in(frames: list[DataFrame], spans: list[tuple[Search, Span]]) -> DataFrame:
+    """(g, x): the values of each span, numbered in this order."""
+    parts = []
+    for k, df in enumerate(frames):
+        elements = []
+        for g, (search, span) in enumerate(spans):
+            if search.frame == k:
+                x = numeric_value(search.column)
+                elements.append(F.when(span.holds(x), F.struct(F.lit(g).alias("g"), x.alias("x"))))
+        if elements:
+            parts.append(df.select(F.inline(F.array_compact(F.array(*elements)))))
+    return _union(parts)
+
+
+def _propose_cuts(frames: list[DataFrame], wide: list[tuple[Search, Span]]) -> dict[int, set[float]]:
+    """For each search (by its id), new cuts next to the wanted ranks in its wide spans."""
+    size = F.lit(SKETCH_ITEMS)
+    sketches = (_values_in(frames, wide).withColumn("part", F.spark_partition_id() % MERGE_PARTS)
+                .groupBy("g", "part").agg(F.kll_sketch_agg_double("x", size).alias("sketch"))
+                .groupBy("g").agg(F.kll_merge_agg_double("sketch", size).alias("sketch")))
+    grid = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
+    out: dict[int, set[float]] = {}
+    for row in sketches.select("g", F.kll_sketch_get_quantile_double("sketch", grid).alias("q")).collect():
+        search, span = wide[row["g"]]
+        out.setdefault(id(search), set()).update(cuts_near(row["q"], span, search.spans()[span]))
     return out
 
 
-def _select(frames: list[tuple[DataFrame, dict[str, list[int]]]],
-            bounds: dict[tuple[int, str, int], tuple[float, float]]):
-    """One job: rows below each bracket counted, bracket rows sorted by value.
-
-    Each row emits, per column, one *segment* element (how many bracket
-    starts lie at or below its value; counting rows per segment gives every
-    "rows below the bracket" figure) plus one element per bracket that
-    contains it.  In exact mode the whole column is one bracket.
-    """
-    parts, targets, g = [], [], 0
-    if not any(ranks for _, ranks in frames):
-        return {}, []
-    spark = frames[0][0].sparkSession
-    for k, (df, ranks) in enumerate(frames):
+def _count_cuts(frames: list[DataFrame], searches: list[Search], proposed: dict[int, set[float]]) -> None:
+    """Add the proposed cuts to the searches, with exact counts from one pass."""
+    cuts = [sorted(proposed.get(id(s), ())) for s in searches]
+    parts = []
+    for k, df in enumerate(frames):
         elements = []
-        for c, rs in ranks.items():
-            x = numeric_value(c)
-            if all((k, c, r) not in bounds for r in rs):
-                elements.append(F.when(x.isNotNull(), F.struct(
-                    F.lit(g).alias("g"), F.lit(False).alias("seg"), x.alias("x"))))
-                targets += [(g, -1, 0, k, c, r) for r in rs]
-                g += 1
-                continue
-            starts = sorted({bounds[(k, c, r)][0] for r in rs} - {-math.inf})
-            seg_group = g
-            g += 1
-            position = sum((F.when(x >= F.lit(lo), 1).otherwise(0) for lo in starts), F.lit(0))
-            elements.append(F.when(x.isNotNull(), F.struct(
-                F.lit(seg_group).alias("g"), F.lit(True).alias("seg"),
-                position.cast("double").alias("x"))))
-            for r in rs:
-                lo, hi = bounds[(k, c, r)]
-                elements.append(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), F.struct(
-                    F.lit(g).alias("g"), F.lit(False).alias("seg"), x.alias("x"))))
-                below_segments = 0 if lo == -math.inf else starts.index(lo) + 1
-                targets.append((g, seg_group, below_segments, k, c, r))
-                g += 1
+        for g, search in enumerate(searches):
+            if search.frame == k and cuts[g]:
+                x = numeric_value(search.column)
+                # 2 i for values between cuts, 2 i + 1 for values at a cut
+                place = sum((F.when(x > F.lit(cut), 2).when(x == F.lit(cut), 1).otherwise(0)
+                             for cut in cuts[g]), F.lit(0))
+                elements.append(F.when(x.isNotNull(), F.struct(F.lit(g).alias("g"), place.alias("place"))))
         if elements:
-            parts.append(df.select(F.explode(F.filter(F.array(*elements),
-                                                      lambda e: e.isNotNull())).alias("e"))
-                         .select("e.*"))
-    if not parts:
-        return {}, []
-    pieces = _union(parts).groupBy("g", "seg", "x").agg(F.count(F.lit(1)).alias("n"))
-    tdf = local_frame(spark, targets, "g int, seg_group int, below_segments int, k int, "
-                                      "column_name string, rnk long")
-    # rows below each bracket: segments before the bracket's start (a few rows each)
-    segs = pieces.filter(F.col("seg")).select(F.col("g").alias("seg_group"),
-                                              F.col("x").alias("s"), F.col("n").alias("sn"))
-    below = (tdf.join(segs, "seg_group", "left")
-             .groupBy("g").agg(F.coalesce(F.sum(F.when(F.col("s") < F.col("below_segments"),
-                                                       F.col("sn"))), F.lit(0))
-                               .alias("below")))
-    w = (Window.partitionBy("g").orderBy(F.col("x").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = pieces.filter(~F.col("seg")).withColumn("cum", F.sum("n").over(w))
-    # one row per wanted rank (a few per column): bounded, so broadcast
-    lookup = F.broadcast(tdf.join(below, "g"))
-    hits = (cum.join(lookup, "g")
-            .filter((F.col("below") + F.col("cum") - F.col("n") <= F.col("rnk"))
-                    & (F.col("rnk") < F.col("below") + F.col("cum")))
-            .select("k", "column_name", "rnk", "x").collect())
-    found = {(h["k"], h["column_name"], int(h["rnk"])): h["x"] for h in hits}
-    missed = [(k, c, r) for _, _, _, k, c, r in targets if (k, c, r) not in found]
-    return found, missed
+            parts.append(df.select(F.inline(F.array_compact(F.array(*elements)))))
+    counted = {(r["g"], r["place"]): r["n"]
+               for r in _union(parts).groupBy("g", "place").agg(F.count("*").alias("n")).collect()}
+    for g, search in enumerate(searches):
+        up_to = list(accumulate(counted.get((g, place), 0) for place in range(2 * len(cuts[g]))))
+        search.cuts.update({cut: (up_to[2 * i], up_to[2 * i + 1]) for i, cut in enumerate(cuts[g])})
+
+
+def _sort_spans(frames: list[DataFrame], short: list[tuple[Search, Span]]) -> dict[tuple[int, str, int], float]:
+    """The values at the wanted ranks of short spans, each sorted in one task."""
+    targets = [(g, rank - span.before, rank) for g, (search, span) in enumerate(short)
+               for rank in search.spans()[span]]
+    order = Window.partitionBy("g").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = (_values_in(frames, short).groupBy("g", "x").agg(F.count("*").alias("n"))
+              .withColumn("up_to", F.sum("n").over(order)))
+    # one row per wanted rank, a few per column: small enough to broadcast at any size of the data
+    wanted = F.broadcast(local_frame(frames[0].sparkSession, targets, "g int, place long, rank long"))
+    hits = (values.join(wanted, "g")
+            .filter((F.col("place") < F.col("up_to")) & (F.col("place") >= F.col("up_to") - F.col("n")))
+            .select("g", "rank", "x").collect())
+    return {(short[h["g"]][0].frame, short[h["g"]][0].column, int(h["rank"])): h["x"] for h in hits}
+
+
+def values_at_ranks_many(frames: list[tuple[DataFrame, dict[str, list[int]]]], counts: dict[Key, int], *,
+                         sorted_values: int = SORTED_VALUES) -> dict[tuple[int, str, int], float]:
+    """Value at each 0-based rank among a column's non-NULL, non-NaN values.
+
+    ``frames`` holds, per DataFrame, the wanted ranks per column; ``counts`` the
+    number of values of each column.  All frames are narrowed and sorted
+    together.
+    """
+    searches = [Search(k, c, counts[(k, c)], sorted(set(ranks)))
+                for k, (_, wanted) in enumerate(frames) for c, ranks in wanted.items() if ranks]
+    tables = [df for df, _ in frames]
+    while wide := [(s, span) for s in searches for span in s.spans() if span.rows > sorted_values]:
+        _count_cuts(tables, searches, _propose_cuts(tables, wide))
+    found = {(s.frame, s.column, rank): place for s in searches for rank in s.ranks
+             if not isinstance(place := s.locate(rank), Span)}
+    short = [(s, span) for s in searches for span in s.spans()]
+    return found | _sort_spans(tables, short) if short else found
 
 
 def interpolated_quantiles_many(frames: list[tuple[DataFrame, list[str]]],
                                 probs: list[Fraction], *, nan_as_value: bool = False,
-                                exact_limit: int = DEFAULT_EXACT_LIMIT,
-                                accuracy: int = DEFAULT_ACCURACY) -> list[dict[str, dict]]:
-    """``interpolated_quantiles`` for several frames with two jobs in all."""
+                                sorted_values: int = SORTED_VALUES) -> list[dict[str, dict]]:
+    """``interpolated_quantiles`` for several frames, selected together."""
     counts = value_counts_and_nans_many(frames)
     wanted: list[tuple[DataFrame, dict[str, list[int]]]] = []
     plans = []
@@ -245,7 +246,7 @@ def interpolated_quantiles_many(frames: list[tuple[DataFrame, list[str]]],
             plans.append((k, c, n, n_valid, positions))
         wanted.append((df, ranks))
     values = values_at_ranks_many(wanted, {key: v[0] for key, v in counts.items()},
-                                  exact_limit=exact_limit, accuracy=accuracy)
+                                  sorted_values=sorted_values)
     out: list[dict[str, dict]] = [{} for _ in frames]
     for k, c, n, n_valid, positions in plans:
         qs = []
@@ -263,8 +264,7 @@ def interpolated_quantiles_many(frames: list[tuple[DataFrame, list[str]]],
 
 def interpolated_quantiles(df: DataFrame, columns: list[str], probs: list[Fraction], *,
                            nan_as_value: bool = False,
-                           exact_limit: int = DEFAULT_EXACT_LIMIT,
-                           accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict]:
+                           sorted_values: int = SORTED_VALUES) -> dict[str, dict]:
     """Exact quantiles at ``(n - 1) * p``, linear between neighbours.
 
     Returns, per column, ``{"n": values counted, "quantiles": [..]}`` with
@@ -272,26 +272,10 @@ def interpolated_quantiles(df: DataFrame, columns: list[str], probs: list[Fracti
     NaN counts as a value above every number; otherwise NaN is dropped.
     """
     return interpolated_quantiles_many([(df, columns)], probs, nan_as_value=nan_as_value,
-                                       exact_limit=exact_limit, accuracy=accuracy)[0]
+                                       sorted_values=sorted_values)[0]
 
 
 def interpolate(v_lo: float, v_hi: float, frac: Fraction) -> float:
     if frac == 0 or v_lo == v_hi:
         return v_lo
     return v_lo + float(frac) * (v_hi - v_lo)
-
-
-def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                     accuracy: int = DEFAULT_ACCURACY) -> dict[str, list[float | None]]:
-    """``percentile_approx`` per column (NaN dropped), in one aggregate.
-
-    The rank error is at most ``n / accuracy``; memory per task is bounded
-    by the sketch, not by the data.
-    """
-    if not columns:
-        return {}
-    row = df.agg(*[F.percentile_approx(numeric_value(c), F.array(*[F.lit(p) for p in probs]),
-                                       accuracy).alias(f"q{i}")
-                   for i, c in enumerate(columns)]).collect()[0]
-    return {c: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs))
-            for i, c in enumerate(columns)}
