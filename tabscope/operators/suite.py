@@ -173,6 +173,12 @@ def row_local_aggregates(schema: T.StructType, row_local: list[tuple[int, ck.Che
     return aggs, structs
 
 
+def merge_row_aggregates(parts: DataFrame) -> DataFrame:
+    """One row for the whole table from the aggregates of its parts, one row each."""
+    merge = {"lo": F.min, "hi": F.max}
+    return parts.agg(*[merge.get(c[:2], F.sum)(c).alias(c) for c in parts.columns])
+
+
 def _row_local_part(df: DataFrame, schema: T.StructType,
                     row_local: list[tuple[int, ck.Check]], skipped: list[int]) -> DataFrame:
     aggs, structs = row_local_aggregates(schema, row_local, skipped)

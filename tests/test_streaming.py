@@ -94,6 +94,25 @@ def test_quality_monitor_equals_batch_run(spark, folders):
     assert (distinct.total_rows, distinct.distinct_count, distinct.violation_count) == (8, 6, 4)
 
 
+def test_replayed_batch_and_hot_value(spark, folders):
+    """The last batch runs again, as after a stop before its commit was recorded."""
+    hot = [_row(7, 10, "1.00", None, 3)] * 500
+    for rows in (BATCHES[0] + hot, BATCHES[1] + hot):
+        _arrive(spark, folders["input"], rows)
+        got = run_quality_monitor(spark, folders["input"], folders["out"], folders["checkpoint"],
+                                  SCHEMA, RULES).collect()
+    commits = os.path.join(folders["checkpoint"], "commits")
+    for name in ("1", ".1.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    again = run_quality_monitor(spark, folders["input"], folders["out"], folders["checkpoint"],
+                                SCHEMA, RULES)
+    rows = spark.createDataFrame(BATCHES[0] + BATCHES[1] + hot + hot, SCHEMA)
+    want = run_checks(rows, RULES).select(*again.columns).collect()
+    assert again.collect() == got == want
+    assert os.path.exists(os.path.join(commits, "1"))
+
+
 def test_nothing_arrived_yet(spark, folders):
     os.makedirs(folders["input"])
     daily = run_daily_quality(spark, folders["input"], folders["out"], folders["checkpoint"],
