@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabscope.llm.row_marks import split_by_hash
 from tabscope.llm.staging import Staging
 from tabscope.llm.words import line_hash, normal_line, utf8
 
@@ -161,8 +162,10 @@ def delete_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     cuts = shared_line_places(docs, id_col=id_col, text_col=text_col, min_words=min_words)
     cut = F.pandas_udf(lambda texts, places: pd.Series(
         [cut_lines(t, p) for t, p in zip(texts, places)], dtype=object), "string")
-    joined = docs.alias("d").join(
-        cuts.alias("c"), F.xxhash64(F.col(f"d.{id_col}"), F.col(f"d.{text_col}")) == F.col("c.row_hash"), "left")
+    # only documents that lose lines are moved to their cuts
+    row_hash = F.xxhash64(F.col(f"d.{id_col}"), F.col(f"d.{text_col}"))
+    marked, others = split_by_hash(docs, row_hash, cuts.select("row_hash"))
+    joined = marked.alias("d").join(cuts.alias("c"), row_hash == F.col("c.row_hash"), "left")
     touched = F.col("c.places").isNotNull()
     text = F.when(touched, cut(F.when(touched, F.col(f"d.{text_col}")).otherwise(F.lit("")),
                                F.coalesce(F.col("c.places"), F.array().cast("array<int>")))
@@ -172,4 +175,4 @@ def delete_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     if min_left:
         words = F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+"))
         out = out.filter(~F.col("__touched") | (words >= min_left)).drop("__touched")
-    return out
+    return out.unionAll(others)
