@@ -1,97 +1,45 @@
 """Line dedup: delete from later documents the blocks they share with earlier ones.
 
-Documents that share a line are found through line hashes: each shared line
-leads to the first document that holds it, so a line in a million documents
-gives a million pairs, not a square of them.  Each pair is aligned with a
-patience diff (lines that occur once in both documents anchor the alignment),
-and aligned runs of lines with enough words are deleted from the later document.
+A block has a minimum of words, so it is covered by runs of lines that just reach
+this number.  Every such run is hashed and leads to the first document that holds
+it; a document loses the lines of all runs that an earlier one holds.  A run in a
+million documents gives a million rows, not a square of them, and neither the
+order of the blocks nor how often they occur matters.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscope.llm.row_marks import split_by_hash
 from tabscope.llm.staging import Staging
-from tabscope.llm.words import line_hash, normal_line, utf8
-
-
-def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
-    """Lines that occur once in a[a0:a1] and once in b[b0:b1], in the longest common order."""
-    once_a, once_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-    place = {x: j for j, x in enumerate(b[b0:b1], b0) if once_b[x] == 1}
-    pairs = [(i, place[x]) for i, x in enumerate(a[a0:a1], a0) if once_a[x] == 1 and x in place]
-    ends: list[int] = []
-    chain: list[int] = []
-    before = [-1] * len(pairs)
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(ends, j)
-        before[k] = chain[at - 1] if at else -1
-        ends[at:at + 1], chain[at:at + 1] = [j], [k]
-    out, k = [], chain[-1] if chain else -1
-    while k >= 0:
-        out.append(pairs[k])
-        k = before[k]
-    return out[::-1]
-
-
-def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Aligned positions of two line sequences, in order."""
-    out = []
-    work = [(0, len(a), 0, len(b))]
-    while work:
-        a0, a1, b0, b1 = work.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            out.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            out.append((a1, b1))
-        if a0 < a1 and b0 < b1 and (found := anchors(a, b, a0, a1, b0, b1)):
-            for i, j in [*found, (a1, b1)]:
-                work.append((a0, i, b0, j))
-                if i < a1:
-                    out.append((i, j))
-                a0, b0 = i + 1, j + 1
-    return sorted(out)
-
-
-def shared_blocks(later: list[tuple[int, int, int]], earlier: list[tuple[int, int, int]],
-                  min_words: int) -> list[int]:
-    """Places of the later document's lines in aligned runs of ``min_words`` or more.
-
-    Both documents are lists of (place, hash, words); a run has no other line
-    between its lines in either document.
+from tabscope.llm.words import line_hash, normal_line, signed, utf8
+
+
+def shortest_runs(words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """First line and end of the runs that reach ``min_words`` soonest, from each line on and back from each.
+
+    Together they cover every line of any longer run, and nothing outside it is needed to find them.
     """
-    out, run, words, last = [], [], 0, (-2, -2)
-    for i, j in [*patience_matches([x[1] for x in later], [x[1] for x in earlier]), (-1, -1)]:
-        here = (later[i][0], earlier[j][0]) if i >= 0 else (-2, -2)
-        if here != (last[0] + 1, last[1] + 1):
-            if words >= min_words:
-                out += run
-            run, words = [], 0
-        if i >= 0:
-            run.append(here[0])
-            words += later[i][2]
-        last = here
-    return out
-
-
-def _lines_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        hashes, words = [], []
-        for text in batch["text"]:
-            lines = [x for x in map(normal_line, utf8(text).split(b"\n")) if x]
-            hashes.append(list(map(line_hash, lines)))
-            words.append([x.count(b" ") + 1 for x in lines])
-        yield pd.DataFrame({"doc": batch["doc"], "row_hash": batch["row_hash"],
-                            "hashes": hashes, "words": words})
+    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    starts = np.searchsorted(before, before[1:] - min_words, side="right") - 1
+    return sorted({(i, j) for i, j in enumerate(ends.tolist()) if j <= len(words)}
+                  | {(i, j) for j, i in enumerate(starts.tolist(), 1) if i >= 0})
+
+
+def text_runs(text: str | None, min_words: int) -> list[tuple[int, int, int]]:
+    """Hash, first line and end of a text's shortest runs; lines without a word do not count."""
+    lines = [x for x in map(normal_line, utf8(text).split(b"\n")) if x]
+    hashes = np.array([line_hash(x) for x in lines], np.int64)
+    return [(signed(xxhash.xxh3_64_intdigest(hashes[i:j].tobytes())), i, j)
+            for i, j in shortest_runs([x.count(b" ") + 1 for x in lines], max(min_words, 1))]
 
 
 def shared_line_places(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -102,39 +50,31 @@ def shared_line_places(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     staging = Staging(docs.sparkSession, "line-dedup")
     kind = docs.schema[id_col].dataType.simpleString()
-    lines = staging.put(
+
+    def runs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [text_runs(t, min_words) for t in batch["text"]]
+            yield pd.DataFrame({"doc": batch["doc"], "row_hash": batch["row_hash"],
+                                **{name: [[x[k] for x in runs] for runs in found]
+                                   for k, name in enumerate(("hashes", "starts", "ends"))}})
+
+    runs = staging.put(
         docs.select(F.col(id_col).alias("doc"), F.xxhash64(id_col, text_col).alias("row_hash"),
                     F.col(text_col).alias("text"))
-        .mapInPandas(_lines_of, f"doc {kind}, row_hash long, hashes array<long>, words array<int>"),
-        "lines")
+        .mapInPandas(runs_of, f"doc {kind}, row_hash long, hashes array<long>, starts array<int>, ends array<int>"),
+        "runs")
     # a document is known by its id and text, in this order
     key = F.struct("doc", "row_hash").alias("key")
-    line = (lines.select(key, F.posexplode(F.arrays_zip("hashes", "words")).alias("place", "x"))
-            .select("key", "place", F.col("x.hashes").alias("hash"), F.col("x.words").alias("words")))
-    first = staging.put(line.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    first = staging.put(runs.select(key, F.explode("hashes").alias("hash"))
+                        .groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
                         .filter("first != last").select("hash", "first"), "first")
-    shared = staging.put(line.join(first, "hash"), "shared")
-    order = F.array_sort(F.collect_set(F.struct("place", "hash", "words")))
-    sequences = staging.put(shared.groupBy(F.col("key.row_hash").alias("row"))
-                            .agg(order.alias("lines")), "sequences")
-    pairs = (shared.filter("first < key")
-             .select(F.col("key.row_hash").alias("row"), F.col("first.row_hash").alias("other")).distinct())
-    pairs = (staging.put(pairs, "pairs").join(sequences, "row")
-             .filter(F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]) >= min_words)
-             .join(sequences.select(F.col("row").alias("other"), F.col("lines").alias("earlier")), "other"))
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def as_tuples(lines) -> list[tuple[int, int, int]]:
-            return [(x["place"], x["hash"], x["words"]) for x in lines]
-
-        for batch in batches:
-            yield pd.DataFrame({"row_hash": batch["row"], "places": [
-                shared_blocks(as_tuples(a), as_tuples(b), min_words)
-                for a, b in zip(batch["lines"], batch["earlier"])]})
-
-    cuts = (pairs.select("row", "lines", "earlier")
-            .mapInPandas(align, "row_hash long, places array<int>").filter(F.size("places") > 0)
-            .groupBy("row_hash").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
+    run = (runs.select(key, F.explode(F.arrays_zip("hashes", "starts", "ends")).alias("x"))
+           .select("key", F.col("x.hashes").alias("hash"), F.col("x.starts").alias("start"), F.col("x.ends").alias("end")))
+    cuts = (run.join(first, "hash").filter("first < key")
+            .groupBy(F.col("key.row_hash").alias("row_hash"))
+            .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+            .select("row_hash", F.array_distinct(F.flatten(F.transform(
+                "runs", lambda x: F.sequence(x["start"], x["end"] - 1)))).alias("places")))
     return staging.put(cuts, "cuts")
 
 

@@ -1,0 +1,33 @@
+"""Blocks of lines that earlier documents hold; all texts are made up."""
+
+from tabscope.llm.line_dedup import delete_shared_lines
+
+
+def _line(name: str, words: int = 8) -> str:
+    return " ".join(f"{name}{chr(97 + i)}" for i in range(words))
+
+
+def _left(spark, *texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate("\n".join(x) for x in texts)), "doc_id long, text string")
+    rows = delete_shared_lines(docs).orderBy("doc_id").collect()
+    return [[x for x in r["text"].split("\n") if x] for r in rows]
+
+
+def test_block_whose_lines_occur_first_in_other_documents(spark):
+    p, q, r = map(_line, ("p", "q", "r"))
+    alone = [[p, _line("x")], [q, _line("y")], [r, _line("z")]]
+    assert _left(spark, *alone, [p, q, r], [_line("own"), p, q, r]) == [*alone, [p, q, r], [_line("own")]]
+
+
+def test_passage_that_the_earlier_document_holds_twice(spark):
+    passage = [_line("p", 12), _line("q", 12)]
+    a, b, c, d = map(_line, "abcd")
+    texts = [a, *passage, *passage, b], [c, *passage, d], [a, b, c, d][::2], [a, b, c, d][1::2]
+    assert _left(spark, *texts) == [texts[0], [c, d], *texts[2:]]
+
+
+def test_all_lines_of_a_block_go_and_shorter_ones_stay(spark):
+    block = [_line("p", 15), _line("q", 1), _line("r", 15), _line("s", 2)]
+    short = [_line("t", 19)]
+    texts = [*block, _line("x"), *short], [*short, _line("y"), *block]
+    assert _left(spark, *texts) == [texts[0], [*short, _line("y")]]
