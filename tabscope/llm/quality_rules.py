@@ -1,10 +1,11 @@
 """Quality rules: text statistics and lines that a host repeats everywhere.
 
 Menus, banners and footers appear in a large share of a host's documents.
-Lines are normalised and hashed, the distinct documents holding each line are
+Lines are normalised and hashed, the families of documents holding each line are
 counted for every host, lines above the limit are boilerplate, and a document
-that consists mostly of them is rejected.  Exact copies of a text count as one
-document, so a text is not taken for boilerplate because it was copied.
+that consists mostly of them is rejected.  A family is a text with its copies and
+near copies, so a text is not taken for boilerplate because it was copied or
+edited.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabscope.llm.jaccard_join import join_similar
 from tabscope.llm.staging import Staging
 from tabscope.llm.words import line_hash, normal_line, utf8, windows
 
@@ -72,12 +74,16 @@ def _stats_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                          pd.DataFrame(rows, columns=names)], axis=1)
 
 
-def frequent_lines(stats: DataFrame, max_share: float, min_documents: int) -> DataFrame:
-    """(host, line) held by more distinct texts of the host than the limits allow."""
-    texts = stats.groupBy("host", "text_hash").agg(F.first("line_hashes").alias("lines"))
-    totals = texts.groupBy("host").agg(F.count("*").alias("host_documents"))
-    lines = texts.select("host", F.explode("lines").alias("line"))
-    return (lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
+def frequent_lines(stats: DataFrame, families: DataFrame, max_share: float, min_documents: int) -> DataFrame:
+    """(host, line) held by more families of the host's texts than the limits allow.
+
+    ``families`` has the ``family`` of each ``text_hash`` that has words.
+    """
+    texts = (stats.groupBy("host", "text_hash").agg(F.first("line_hashes").alias("lines"))
+             .join(families, "text_hash", "left").withColumn("family", F.coalesce("family", "text_hash")))
+    totals = texts.groupBy("host").agg(F.countDistinct("family").alias("host_documents"))
+    lines = texts.select("host", "family", F.explode("lines").alias("line"))
+    return (lines.groupBy("host", "line").agg(F.countDistinct("family").alias("documents"))
             .filter(F.col("documents") >= min_documents)
             .join(totals, "host")
             .filter(F.col("documents") > max_share * F.col("host_documents"))
@@ -92,8 +98,9 @@ def apply_quality_rules(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     A document fails the base rules with fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` of them in repeated eight-word windows.  A
-    line is frequent if at least ``min_line_documents`` distinct texts of the
-    host, and more than ``max_line_share`` of them, hold it; a document is
+    line is frequent if at least ``min_line_documents`` families of texts of the
+    host, and more than ``max_line_share`` of them, hold it; texts that share four
+    fifths of their five-word shingles are of one family.  A document is
     rejected if frequent lines hold more than ``max_removed_percent`` of its
     words.  ``frequent`` lists the hashes of those lines for
     :func:`remove_lines`.
@@ -108,7 +115,11 @@ def apply_quality_rules(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                     _host(F.col(host_col)).alias("host"), F.xxhash64(text_col).alias("text_hash"))
         .mapInPandas(_stats_of, f"doc_id {kind}, host string, text_hash long, {_STATS}"), "stats")
-    frequent = staging.put(frequent_lines(stats, max_line_share, min_line_documents), "frequent")
+    families = (join_similar(docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")),
+                             id_col="text_hash", text_col="text", width=5, percent=80)
+                .filter("component is not null")
+                .select(F.col("doc_id").alias("text_hash"), F.col("component").alias("family")).distinct())
+    frequent = staging.put(frequent_lines(stats, families, max_line_share, min_line_documents), "frequent")
     found = (stats.groupBy("host", "text_hash")
              .agg(F.first(F.arrays_zip("line_hashes", "line_words")).alias("lines"))
              .select("host", "text_hash", F.explode("lines").alias("x"))

@@ -1,0 +1,30 @@
+"""Frequent lines and near copies; all texts are made up."""
+
+from tabscope.llm.quality_rules import apply_quality_rules
+
+
+def _line(name: str, words: int = 10) -> str:
+    return " ".join(f"{name}{chr(97 + i)}" for i in range(words))
+
+
+def _name(i: int) -> str:
+    return chr(97 + i // 26) + chr(97 + i % 26)
+
+
+def _kept(spark, texts: list[list[str]]) -> list[bool]:
+    docs = spark.createDataFrame([(i, "\n".join(x), "host") for i, x in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    return [r["kept"] for r in apply_quality_rules(docs).orderBy("doc_id").collect()]
+
+
+def test_near_copies_count_as_one_document(spark):
+    body = [_line(f"body{_name(i)}") for i in range(20)]
+    copies = [[*body, f"edited {_name(i)}"] for i in range(12)]
+    others = [[_line(f"other{_name(i)}{x}") for x in "xyz"] for i in range(12)]
+    assert all(_kept(spark, copies + others))
+
+
+def test_lines_of_different_documents_are_frequent(spark):
+    menu = [_line(f"menu{x}") for x in "xyz"]
+    pages = [[*menu, _line(f"page{_name(i)}", 20)] for i in range(12)]
+    assert not any(_kept(spark, pages))
