@@ -38,10 +38,10 @@ def line_figures(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         if not words:
             continue
         n, chars = len(words), len(line)
-        capitals = sum(map(bytes.istitle, words[:50]))
+        capitals = sum(map(bytes.istitle, words))
         rows.append([*((chars - len(line.translate(None, x))) / chars for x in _COUNTED),
                      np.log1p(n) / 5, min(chars / n / 10, 3.0), len(set(words)) / n,
-                     capitals / min(n, 50), float(line.rstrip()[-1:] in b".!?"), float(line in seen)])
+                     capitals / n, float(line.rstrip()[-1:] in b".!?"), float(line in seen)])
         sizes.append(n)
         seen.add(line)
     return np.array(rows, np.float64).reshape(-1, _OWN), np.array(sizes, np.float64)

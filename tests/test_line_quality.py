@@ -1,0 +1,9 @@
+import numpy as np
+
+from tabscope.llm.line_quality import line_figures
+
+
+def test_capitals_are_counted_over_the_whole_line():
+    late = line_figures(" ".join(["word"] * 50 + ["Word"] * 50))[0]
+    early = line_figures(" ".join(["Word"] * 50 + ["word"] * 50))[0]
+    assert np.allclose(late, early) and 0.5 in late
