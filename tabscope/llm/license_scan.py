@@ -1,14 +1,16 @@
-"""License scans by conditional compression.
+"""License scans by word sequences and conditional compression.
 
-Text that repeats a license notice compresses well when the notice is the
-compressor's dictionary.  Blocks of lines that mention licensing are compressed
-plainly and with each template as a raw zstandard dictionary; the templates that
-save most are compared word by word, and a block matches if few words differ.
+Notices are found by the three-word sequences they share with a template and
+compared word by word; a notice matches if few words differ, and none that names
+a license or its version.  Found notices are taken out and the rest is scanned
+again.  Text that repeats a template compresses well with it as a raw zstandard
+dictionary: this saving is reported, and decides between equal matches.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -48,8 +50,11 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
 ]
-_CUE = re.compile(r"licen[sc]e|permission is hereby|redistribut|waived all copyright|creative commons", re.I)
+_CUE = re.compile(r"licen[sc]e|permission|redistribut|waived all copyright|creative commons|unencumbered", re.I)
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+_VERSION = re.compile(r"v?[0-9]+(\.[0-9]+)*")
+_NAMES = set("affero lesser gpl lgpl agpl mit apache mozilla bsd isc boost later only noncommercial sharealike "
+             "noderivatives nc sa nd".split())
 
 
 def _words(text: str) -> list[str]:
@@ -57,72 +62,95 @@ def _words(text: str) -> list[str]:
 
 
 @lru_cache(4)
-def _prepared(templates: tuple[tuple[str, str], ...]) -> list[tuple]:
-    return [(name, _words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+def _prepared(templates: tuple[tuple[str, str], ...]) -> tuple[list[tuple], dict]:
+    """Name, words and compressor of each template, and the places of all three-word sequences."""
+    prepared = [(name, _words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
         text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
         for name, text in templates]
+    places = defaultdict(list)
+    for number, (_, words, _) in enumerate(prepared):
+        for i in range(len(words) - 2):
+            places[tuple(words[i:i + 3])].append((number, i))
+    return prepared, dict(places)
 
 
-def candidate_blocks(text: str, gap: int = 3) -> list[tuple[int, int, str]]:
-    """First line, last line and text of the places that mention licensing.
+def names_license(words: list[str], i: int) -> bool:
+    """Whether a word tells licenses apart: part of a name, or a version number but not that of a list item."""
+    if _VERSION.fullmatch(words[i]):
+        return "." in words[i] or words[i][0] == "v" or words[max(i - 1, 0)] in {"version", "v", "gpl", "lgpl", "agpl"}
+    return words[i] in _NAMES or words[i:i + 2] == ["library", "general"]
 
-    Lines with such a mention belong together if at most ``gap`` lines part them.
-    """
-    if not _CUE.search(text):
-        return []
-    lines = text.split("\n")
-    blocks: list[list[int]] = []
-    for i, line in enumerate(lines):
-        if _CUE.search(line):
-            if blocks and i - blocks[-1][1] <= gap + 1:
-                blocks[-1][1] = i
-            else:
-                blocks.append([i, i])
-    return [(a, b, "\n".join(lines[a:b + 1])) for a, b in blocks]
 
+def compare_wording(own: list[str], template: list[str]) -> tuple[int, int, int, int] | None:
+    """First word and end of a notice, template words it lacks, and words that are not the template's.
 
-def wording_differences(block: list[str], template: list[str]) -> tuple[int, int]:
-    """Template words missing in the block, and words between the first and last match that are not its own."""
-    matches = [m for m in SequenceMatcher(None, block, template, False).get_matching_blocks() if m.size]
+    None if nothing matches or a word that names a license differs.
+    """
+    matches = [m for m in SequenceMatcher(None, own, template, False).get_matching_blocks() if m.size]
     while matches and matches[0].size == 1:  # a lone word at either end matches by chance
         matches.pop(0)
     while matches and matches[-1].size == 1:
         matches.pop()
     if not matches:
-        return len(template), 0
-    same = sum(m.size for m in matches)
-    return len(template) - same, matches[-1].a + matches[-1].size - matches[0].a - same
-
-
-def scan_text(text: str | None, templates: tuple[tuple[str, str], ...], ranked: int = 4,
+        return None
+    first, end = matches[0].a, matches[-1].a + matches[-1].size
+    missing = set(range(len(template))) - {m.b + k for m in matches for k in range(m.size)}
+    added = set(range(first, end)) - {m.a + k for m in matches for k in range(m.size)}
+    if any(names_license(template, i) for i in missing) or any(names_license(own, i) for i in added):
+        return None
+    return first, end, len(missing), len(added)
+
+
+def _matches(own: list[str], prepared: list[tuple], places: dict, max_difference: float) -> set[tuple]:
+    """Template, first word, end, missing and added words of all notices, which may overlap."""
+    shared: dict[int, Counter] = defaultdict(Counter)
+    for i in range(len(own) - 2):
+        for number, j in places.get(tuple(own[i:i + 3]), ()):
+            shared[number][i - j] += 1
+    found = set()
+    for number, starts in shared.items():
+        words = prepared[number][1]
+        slack = int(max_difference * len(words))
+        for start in starts:
+            # each differing word breaks three sequences at most
+            if sum(starts[start + k] for k in range(-slack, slack + 1) if start + k in starts) < len(words) - 2 - 3 * slack:
+                continue
+            a = max(start - slack, 0)
+            match = compare_wording(own[a:start + len(words) + slack], words)
+            if match and match[2] + match[3] <= slack and all(own[a + match[0]:a + match[1]]):
+                found.add((number, a + match[0], a + match[1], *match[2:]))
+    return found
+
+
+def scan_text(text: str | None, templates: tuple[tuple[str, str], ...],
               max_difference: float = 0.1) -> list[tuple[str, int, int, float, int, int]]:
     """License, first and last line, share saved, missing and added words of each match in a text.
 
-    A block is matched as a whole, with the lines behind it, and line by line.
-    Where notices overlap, the one that differs least is reported.
+    Where matches overlap, the one with most words of its template is reported.
     """
-    plain, found = zstandard.ZstdCompressor(level=3), []
-    prepared, lines = _prepared(templates), (text or "").split("\n")
-    for first, last, _ in candidate_blocks(text or ""):
-        parts = {(first, last), (first, min(last + 3, len(lines) - 1))}
-        parts |= {(i, i) for i in range(first, last + 1) if _CUE.search(lines[i])}
-        for a, b in parts:
-            part = "\n".join(lines[a:b + 1])
-            raw = part.lower().encode("utf-8", "replace")
-            size = len(plain.compress(raw))
-            saved = sorted(((size - len(packer.compress(raw))) / size, number)
-                           for number, (*_, packer) in enumerate(prepared))[::-1]
-            own = _words(part)
-            for gain, number in saved[:ranked]:
-                name, words, _ = prepared[number]
-                missing, added = wording_differences(own, words)
-                if gain > 0 and missing + added <= max_difference * len(words):
-                    found.append((missing + added, -len(words), b - a, (name, a, b, gain, missing, added)))
+    if not text or not _CUE.search(text):
+        return []
+    plain, (prepared, places) = zstandard.ZstdCompressor(level=3), _prepared(templates)
+    lines = text.split("\n")
+    own, at = [], []
+    for i, line in enumerate(lines):
+        words = _words(line)
+        own += words
+        at += [i] * len(words)
     out: list[tuple] = []
-    for *_, match in sorted(found):
-        if all(match[2] < x[1] or match[1] > x[2] for x in out):
-            out.append(match)
-    return sorted(out, key=lambda x: x[1:3])
+    while found := _matches(own, prepared, places, max_difference):
+        ranked = []
+        for number, a, b, missing, added in found:
+            name, words, packer = prepared[number]
+            raw = "\n".join(lines[at[a]:at[b - 1] + 1]).lower().encode("utf-8", "replace")
+            size = len(plain.compress(raw))
+            saved = (size - len(packer.compress(raw))) / size
+            ranked.append((len(words) - missing - added, saved, a, b, (name, at[a], at[b - 1], saved, missing, added)))
+        for *_, a, b, match in sorted(ranked, reverse=True):
+            if all(own[a:b]):
+                out.append((a, match))
+                own[a:b] = [""] * (b - a)  # taken out; what is left is scanned again
+    return [match for _, match in sorted(out)]
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, *, id_col: str = "doc_id",

@@ -1,0 +1,23 @@
+"""License notices in made-up files."""
+
+import textwrap
+
+from tabscope.llm.license_scan import TEMPLATES, scan_text
+
+_TEMPLATES = tuple(TEMPLATES)
+
+
+def _notice(name: str) -> str:
+    return textwrap.fill(max((t for n, t in TEMPLATES if n == name), key=len), 70)
+
+
+def _found(text: str) -> list[str]:
+    return [x[0] for x in scan_text(text, _TEMPLATES)]
+
+
+def test_all_notices_of_a_block_are_found():
+    names = ["Apache-2.0", "MIT", "MPL-2.0", "GPL-3.0-or-later", "CC0-1.0", "MIT"]
+    text = "\n\n".join(map(_notice, names))
+    assert _found(text) == names
+    ranges = [x[1:3] for x in scan_text(text, _TEMPLATES)]
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
