@@ -20,6 +20,41 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. ")
+_BSD_END = "This software is provided by the copyright holders and contributors \"as is\""
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for code, name, versions in (("GPL", "", "1.0 2.0 3.0"), ("LGPL", "Lesser ", "2.1 3.0"), ("LGPL", "Library ", "2.0"),
+                                 ("AGPL", "Affero ", "3.0")):
+        for full in versions.split():
+            title, version = f"GNU {name}General Public License", full.removesuffix(".0")
+            free = "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            yield f"{code}-{full}-only", f"This work is licensed under the {title}, version {version}."
+            yield f"{code}-{full}-or-later", f"This work is licensed under the {title}, version {version} or later."
+            yield f"{code}-{full}-only", (f"{free}{title} version {version} as published by the Free Software "
+                                          "Foundation.")
+            yield f"{code}-{full}-only", (f"{free}{title} as published by the Free Software Foundation, version "
+                                          f"{version} of the License.")
+            yield f"{code}-{full}-or-later", (f"{free}{title} as published by the Free Software Foundation, either "
+                                              f"version {version} of the License, or (at your option) any later "
+                                              "version.")
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    names = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            title = "-".join(names[x] for x in code.split("-"))
+            yield f"CC-{code}-{version}", f"Licensed under CC {code} {version}."
+            yield f"CC-{code}-{version}", (f"This work is licensed under a Creative Commons {title} {version} {scope} "
+                                           "License.")
+
+
 #: License notices by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -32,21 +67,17 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms "
-                         "of the GNU General Public License as published by the Free Software Foundation, either "
-                         "version 3 of the License, or (at your option) any later version."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met:"),
+    ("BSD-2-Clause", _BSD + _BSD_END),
+    ("BSD-3-Clause", _BSD + "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written "
+                     "permission. " + _BSD_END),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *_gnu_notices(),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
-                     "License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_creative_commons_notices(),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
 ]

@@ -2,6 +2,8 @@
 
 import textwrap
 
+import pytest
+
 from tabscope.llm.license_scan import TEMPLATES, scan_text
 
 _TEMPLATES = tuple(TEMPLATES)
@@ -15,9 +17,18 @@ def _found(text: str) -> list[str]:
     return [x[0] for x in scan_text(text, _TEMPLATES)]
 
 
+@pytest.mark.parametrize("name", sorted({n for n, _ in TEMPLATES}))
+def test_every_notice_has_its_own_name(name):
+    assert _found(f"some code\n{_notice(name)}\nmore code") == [name]
+
+
 def test_all_notices_of_a_block_are_found():
     names = ["Apache-2.0", "MIT", "MPL-2.0", "GPL-3.0-or-later", "CC0-1.0", "MIT"]
     text = "\n\n".join(map(_notice, names))
     assert _found(text) == names
     ranges = [x[1:3] for x in scan_text(text, _TEMPLATES)]
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_a_version_without_template_gets_no_other_name():
+    assert _found(_notice("GPL-3.0-or-later").replace("3", "9")) == []
