@@ -11,9 +11,10 @@ each document's component, so links inside a component need not be found.
    change the order and the speed, never the result.
 3. Similar documents are partitioned into groups: every token leads to one pivot,
    and nodes that are linked to a pivot form a group with it.
-4. The token-group matrix holds the union of each group's tokens.  The number of
-   a node's tokens in the union bounds its overlap with any member; only groups of
-   other components that reach the needed number are opened.
+4. The token-group matrix holds the union of each group's tokens.  No member holds
+   a shingle before the node's first token in the union, which bounds its overlap
+   with any of them; only groups of other components that can reach the needed
+   overlap are opened.
 5. Every set also has a row of parity bits: whether an odd number of its shingles
    fall on each of them.  Each shingle that only one of two sets has flips one bit,
    so the sets differ by at least as many shingles as their rows by bits.  Pairs
@@ -208,8 +209,8 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                                  F.col("q.size") + F.col("g.largest")))
         .groupBy("q.node", F.col("g.group").alias("group"))
         .agg(F.count("*").alias("held"), F.min(F.least("q.need", "g.need")).alias("need"),
-             # tokens in the union, and all shingles behind the last of them
-             (F.count("*") + F.max("q.size") - F.max("q.place") - 1).alias("most"),
+             # a member can hold the first token in the union and all shingles behind it, stored or not
+             (F.max("q.size") - F.min("q.place")).alias("most"),
              (F.max("q.size") + F.min("g.size")).alias("sizes"))
         .filter((F.col("held") >= F.col("need"))
                 & (100 * F.col("most") >= percent * (F.col("sizes") - F.col("most")))))

@@ -1,0 +1,20 @@
+"""Links between groups of similar documents; all texts are made up."""
+
+from tabscope.llm.jaccard_join import join_similar
+from tabscope.llm.words import shingles
+
+
+def _family(k: int) -> list[list[str]]:
+    """Four texts in one component, whose halves are linked by the first and third alone, and texts that even counts out."""
+    q = sorted((f"q{k}x{i}" for i in range(1000)), key=lambda x: int(shingles(x, 1)[0]))
+    rare, usual = [f"r{k}x{i}" for i in range(110)], [f"e{k}x{i}" for i in range(20)]
+    return [q, q[1:-9], q + rare, q[:4] + q[7:] + rare[10:] + usual, [q[0], *q[4:7], *q[-9:]],
+            *(usual + [f"o{k}x{i}x{j}" for j in range(20)] for i in range(6))]
+
+
+def test_only_link_between_groups_is_found(spark):
+    families = [_family(k) for k in range(8)]
+    rows = [(100 * k + i, " ".join(x)) for k, texts in enumerate(families) for i, x in enumerate(texts)]
+    found = join_similar(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=90)
+    component = {r["doc_id"]: r["component_id"] for r in found.collect()}
+    assert component == {i: i - i % 100 if i % 100 < 4 else i for i, _ in rows}
