@@ -7,8 +7,8 @@ from tabscope.llm.words import shingles
 def _family(k: int) -> list[list[str]]:
     """Four texts in one component, whose halves are linked by the first and third alone, and texts that even counts out."""
     q = sorted((f"q{k}x{i}" for i in range(1000)), key=lambda x: int(shingles(x, 1)[0]))
-    rare, usual = [f"r{k}x{i}" for i in range(110)], [f"e{k}x{i}" for i in range(20)]
-    return [q, q[1:-9], q + rare, q[:4] + q[7:] + rare[10:] + usual, [q[0], *q[4:7], *q[-9:]],
+    rare, usual = [f"r{k}x{i}" for i in range(110)], [f"e{k}x{i}" for i in range(30)]
+    return [q, q[1:-9], q + rare, q[:14] + q[17:] + rare[20:] + usual, [q[0], *q[14:17], *q[-9:]],
             *(usual + [f"o{k}x{i}x{j}" for j in range(20)] for i in range(6))]
 
 
