@@ -1,8 +1,9 @@
 """Ready-made corpus jobs over a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id,
-quality), ``embeddings`` (vec_id and a vector), ``pages`` (page_id, url, html) and
-``conversations`` (conv_id, turn, role, text), as the job needs them.
+quality), ``embeddings`` (vec_id and a vector), ``pages`` (page_id, url, html),
+``conversations`` (conv_id, turn, role, text) and ``benchmark`` (item_id, text), as the
+job needs them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.llm import (chat, jaccard_join, license_scan, line_dedup, line_quality, mixing, nearest,
+from tabscope.llm import (chat, decontaminate, jaccard_join, license_scan, line_dedup, line_quality, mixing, nearest,
                           quality_rules, sentencepiece_codec, warc)
 from tabscope.session import scratch_dir
 
@@ -87,3 +88,11 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """A mix of the documents that is nearly even over sources, none seen over four times."""
     return mixing.mix_sources(_table(spark, source_dir, "documents"), target_entropy=0.95, max_repeats=4.0).drop(
         "row_hash")
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document stands word for word in the benchmark, and in which items."""
+    found = decontaminate.find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "spans")
