@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscope.llm import (chat, decontaminate, jaccard_join, license_scan, line_dedup, line_quality, mixing, nearest,
-                          quality_rules, sentencepiece_codec, warc)
+from tabscope.llm import (chat, collocations, decontaminate, jaccard_join, license_scan, line_dedup, line_quality,
+                          mixing, nearest, quality_rules, sentencepiece_codec, warc)
 from tabscope.session import scratch_dir
 
 #: Of three parts of the labelled documents, the one that fitting leaves out.
@@ -90,6 +90,11 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
         "row_hash")
 
 
+def phrases_by_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language of the documents."""
+    return collocations.find_collocations(_table(spark, source_dir, "documents"))
+
+
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document stands word for word in the benchmark, and in which items."""
     found = decontaminate.find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
