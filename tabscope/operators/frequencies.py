@@ -40,8 +40,16 @@ def _slot_type(dt: T.DataType) -> T.DataType:
     return dt if _groupable(dt) else T.StringType()
 
 
-def _slot_value(c: Column, dt: T.DataType) -> Column:
-    return c if _groupable(dt) else F.to_json(c)
+#: Texts of so many bytes or more are compared by their digest, which is a text of this length.
+DIGEST_BYTES = 64
+
+
+def _slot_value(c: Column, dt: T.DataType, compare_only: bool) -> Column:
+    if not _groupable(dt):
+        c, dt = F.to_json(c), T.StringType()
+    if compare_only and isinstance(dt, (T.StringType, T.BinaryType)):
+        return F.when(F.octet_length(c) < DIGEST_BYTES, c).otherwise(F.sha2(c.cast("binary"), 256).cast(dt))
+    return c
 
 
 @dataclass(frozen=True)
@@ -65,7 +73,13 @@ class Frequencies:
         return [F.col(s).asc_nulls_last() for s in self.slots]
 
 
-def value_frequencies(df: DataFrame, columns: list[str] | None = None) -> Frequencies:
+def value_frequencies(df: DataFrame, columns: list[str] | None = None, *,
+                      by: dict[str, Column] | None = None, compare_only: bool = False) -> Frequencies:
+    """Count the values of the columns, within each group of ``by`` if given.
+
+    ``compare_only`` replaces long texts by digests of fixed size, for callers that
+    need to tell values apart but not to return them; then only digests are shuffled.
+    """
     fields = {f.name: f.dataType for f in df.schema.fields}
     columns = list(fields) if columns is None else list(columns)
     slot_types: dict[str, T.DataType] = {}
@@ -83,13 +97,14 @@ def value_frequencies(df: DataFrame, columns: list[str] | None = None) -> Freque
     for c in columns:
         own = slot_of[c]
         values = [
-            (_slot_value(col(c), fields[c]) if s == own else F.lit(None).cast(t)).alias(s)
+            (_slot_value(col(c), fields[c], compare_only) if s == own else F.lit(None).cast(t)).alias(s)
             for s, t in slot_types.items()
         ]
         structs.append(F.struct(F.lit(c).alias("column_name"),
                                 col(c).isNull().alias(IS_NULL), *values))
-    pairs = df.select(F.inline(F.array(*structs)))
-    freq = pairs.groupBy("column_name", IS_NULL, *slot_types).agg(
+    by = by or {}
+    pairs = df.select(*[c.alias(name) for name, c in by.items()], F.inline(F.array(*structs)))
+    freq = pairs.groupBy(*by, "column_name", IS_NULL, *slot_types).agg(
         F.count(F.lit(1)).alias(COUNT))
     return Frequencies(freq, slot_of, slot_types)
 

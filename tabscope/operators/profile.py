@@ -165,7 +165,7 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None,
     columns, so several outputs share one shuffle.
     """
     columns = df.columns if columns is None else columns
-    s = distinct_summary(freq if freq is not None else value_frequencies(df, columns))
+    s = distinct_summary(freq if freq is not None else value_frequencies(df, columns, compare_only=True))
     # an empty table has no frequencies, but still a row for each column
     names = local_frame(df.sparkSession, [(c,) for c in columns], "column_name string")
     counts = [c for c in s.columns if c != "column_name"]

@@ -113,13 +113,24 @@ def _file_stats(name: str, df: DataFrame) -> DataFrame:
         F.max("m").cast("timestamp").alias("last_analyzed"))
 
 
-def table_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _view_stats(name: str, df: DataFrame) -> DataFrame:
+    """Rows of a view.  It stores nothing, whatever the files behind it."""
+    rows = F.count(F.lit(1)).cast("bigint")
+    return df.agg(F.lit(name).alias("table_name"), rows.alias("row_count"),
+                  *[F.lit(0.0).alias(c) for c in ("total_size_mb", "table_size_mb", "index_size_mb")],
+                  F.when(rows > 0, F.lit(0.0)).alias("avg_row_bytes"),
+                  F.lit(None).cast("timestamp").alias("last_analyzed"))
+
+
+def table_stats(tables: Mapping[str, DataFrame], object_types: Mapping[str, str] | None = None) -> DataFrame:
     """Rows, stored size (MB of 2^20 bytes) and bytes per row of each table.
 
     Sizes are those of the data files; there are no indexes, so their size
-    is 0.  ``last_analyzed`` is the newest file modification time.
+    is 0.  ``last_analyzed`` is the newest file modification time.  Names that
+    ``object_types`` calls VIEW have rows but no size.
     """
-    return _union([_file_stats(name, df) for name, df in tables.items()])
+    types = object_types or {}
+    return _union([(_view_stats if types.get(name) == "VIEW" else _file_stats)(name, df) for name, df in tables.items()])
 
 
 def row_width_expr(field: T.StructField) -> Column:
@@ -161,11 +172,13 @@ def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
                     "numeric_column_count", "avg_row_width"))
 
 
-def schema_summary(tables: Mapping[str, DataFrame], object_type: str = "TABLE") -> DataFrame:
-    """``table_stats`` with the object type, one row per table."""
-    return table_stats(tables).select(
-        "table_name", F.lit(object_type).alias("object_type"), "row_count", "total_size_mb",
-        "table_size_mb", "index_size_mb", "avg_row_bytes", "last_analyzed")
+def schema_summary(tables: Mapping[str, DataFrame], object_types: Mapping[str, str] | None = None) -> DataFrame:
+    """``table_stats`` with the type of each object: TABLE unless ``object_types`` says VIEW."""
+    types = object_types or {}
+    views = [name for name in tables if types.get(name) == "VIEW"]
+    return table_stats(tables, types).select(
+        "table_name", F.when(F.col("table_name").isin(views), "VIEW").otherwise("TABLE").alias("object_type"),
+        "row_count", "total_size_mb", "table_size_mb", "index_size_mb", "avg_row_bytes", "last_analyzed")
 
 
 def schema_totals(summary: DataFrame) -> DataFrame:

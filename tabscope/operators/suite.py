@@ -188,7 +188,7 @@ def _row_local_part(df: DataFrame, schema: T.StructType,
 def _distinct_part(df: DataFrame, distinct: list[tuple[int, ck.Check]]) -> DataFrame:
     spark = df.sparkSession
     columns = list(dict.fromkeys(c.column for _, c in distinct))
-    summary = distinct_summary(value_frequencies(df, columns))
+    summary = distinct_summary(value_frequencies(df, columns, compare_only=True))
     mapping = local_frame(spark, [(i, c.column) for i, c in distinct],
                                     "idx int, column_name string")
     return mapping.join(summary, "column_name").select(

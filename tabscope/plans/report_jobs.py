@@ -21,7 +21,7 @@ from tabscope.operators.profile import profile_tables
 from tabscope.plans.bank import bank_source, read
 from tabscope.session import job_dir, local_frame
 from tabscope import __version__
-from tabscope.sources.tables import Source, file_version, path_exists, sample_rows, write_report
+from tabscope.sources.tables import CatalogSource, Source, file_version, path_exists, sample_rows, write_report
 
 
 def default_output(spark: SparkSession, job: str, source_dir: str, *extra: str) -> str:
@@ -128,7 +128,7 @@ def summary_statistics_report(spark: SparkSession, source_dir: str,
     out = output_dir or default_output(spark, "summary_statistics_report", source_dir)
     src = bank_source(source_dir)
     readable: dict[str, DataFrame] = {}
-    for t in src.expected(spark):
+    for t in src.discover(spark):  # those that exist
         try:
             readable[t] = src.read(spark, t)
             readable[t].schema  # footer read; raises for a missing or broken table
@@ -162,6 +162,23 @@ def summary_statistics_report(spark: SparkSession, source_dir: str,
     return summary
 
 
+def catalog_summary_report(spark: SparkSession, namespace: str, output_dir: str | None = None) -> DataFrame:
+    """One row for each table and view of a catalog namespace, and their totals, both exported.
+
+    Views are counted as they are now and have size 0, as they store nothing.
+    """
+    out = output_dir or default_output(spark, "catalog_summary_report", namespace)
+    source = CatalogSource(namespace)
+    tables, types = source.read_all(spark), source.object_types(spark)
+    if not tables:
+        raise ValueError(f"no tables or views in {namespace}")
+    columns = local_frame(spark, [(t, len(df.columns)) for t, df in tables.items()], "table_name string, column_count int")
+    summary = write_report(rp.schema_summary(tables, types).join(columns, "table_name"), f"{out}/summary")
+    write_report(rp.schema_totals(summary), f"{out}/totals")
+    return summary.select(F.col("table_name").alias("object_name"), "object_type", "column_count", "row_count",
+                          "total_size_mb", "avg_row_bytes")
+
+
 def _collect_summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Summary rows computed now (one small row per table)."""
     rows = rp.schema_summary(tables).collect()

@@ -8,6 +8,11 @@ row-local rules and once more when it has distinct rules.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +24,7 @@ from tabscope.operators.suite import violating_rows as violating_rows_of
 from tabscope.plans.bank import PREVIEW_KEYS, bank_source, load_rules, read
 from tabscope.plans.report_jobs import default_output
 from tabscope.session import local_frame
-from tabscope.sources.tables import write_report
+from tabscope.sources.tables import CatalogSource, Source, write_report
 
 SUITE_COLUMNS = ("rule_id", "table_name", "column_name", "check_name", "total_rows",
                  "violation_count", "violation_pct", "status", "distinct_count", "distinct_pct",
@@ -38,51 +43,66 @@ def validate_check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return local_frame(spark, rows, "rule_id int, status string, problem string")
 
 
-def _suite_results(spark: SparkSession, source_dir: str, rules: list[ck.Check]) -> DataFrame:
-    src = bank_source(source_dir)
-    present = set(src.discover(spark))
+def run_suite(spark: SparkSession, source: Source | CatalogSource, rules: Sequence[ck.Check],
+              output_dir: str) -> DataFrame:
+    """Run rules on the tables of any source; write the results and previews of failures.
+
+    Each rule names its table.  Results go to ``<output>/results`` (replaced on every
+    run) and up to ten offending rows per failed rule, by the table's key, to
+    ``<output>/previews``.  Only tables with a failed rule are read again for the
+    previews.  Returns the results as written.
+    """
+    present = set(source.discover(spark))
     by_table: dict[str, list[ck.Check]] = {}
     for r in rules:
         by_table.setdefault(r.table_name, []).append(r)
-    parts = []
-    for t, cs in by_table.items():
-        df = src.read(spark, t) if t in present else None
-        parts.append(run_checks(df, cs, spark=spark))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*SUITE_COLUMNS)
+    tables = {t: source.read(spark, t) for t in by_table if t in present}
+    parts = [run_checks(tables.get(t), own, spark=spark).select(*SUITE_COLUMNS) for t, own in by_table.items()]
+    results = write_report(reduce(DataFrame.unionByName, parts), f"{output_dir}/results")
+    failed = {r.rule_id for r in results.filter("status = 'FAIL'").select("rule_id").collect()}
+    previews = []
+    for table, df in tables.items():
+        table_rules = [r for r in by_table[table] if r.rule_id in failed]
+        if table_rules:
+            key = PREVIEW_KEYS.get(table, df.columns[0])
+            previews.append(violation_preview(df, table_rules, key).select(
+                "rule_id", F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key"),
+                "check_name", "column_name", "value"))
+    if previews:
+        write_report(reduce(DataFrame.unionByName, previews), f"{output_dir}/previews")
+    return results
 
 
 def quality_suite_run(spark: SparkSession, source_dir: str,
                       output_dir: str | None = None) -> DataFrame:
-    """Run every enabled rule; write the results table and previews of failures.
-
-    Results go to ``<output>/results`` (replaced on every run) and up to ten
-    offending rows per failed rule, by the table's key, to
-    ``<output>/previews``.  Only tables with a failed rule are read again for
-    the previews.  Returns the results as written.
-    """
+    """Run every enabled rule of ``check_rules`` against its bank table."""
     out = output_dir or default_output(spark, "quality_suite_run", source_dir)
-    rules = load_rules(spark, source_dir)
-    results = write_report(_suite_results(spark, source_dir, rules), f"{out}/results")
-    failed = {r.rule_id for r in results.filter("status = 'FAIL'").select("rule_id").collect()}
-    previews = []
-    for table in bank_source(source_dir).discover(spark):
-        table_rules = [r for r in rules if r.table_name == table and r.rule_id in failed]
-        if not table_rules:
-            continue
-        df = read(spark, source_dir, table)
-        key = PREVIEW_KEYS.get(table, df.columns[0])
-        previews.append(violation_preview(df, table_rules, key).select(
-            "rule_id", F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key"),
-            "check_name", "column_name", "value"))
-    if previews:
-        allp = previews[0]
-        for p in previews[1:]:
-            allp = allp.unionByName(p)
-        write_report(allp, f"{out}/previews")
-    return results
+    return run_suite(spark, bank_source(source_dir), load_rules(spark, source_dir), out)
+
+
+#: Rules for the order, event and text tables that may lie beside the bank's.
+SHOP_RULES = [replace(rule, rule_id=number, table_name=table) for number, (table, rule) in enumerate([
+    ("orders", ck.Check("distinct_check", "o_orderkey")),
+    ("orders", ck.Check("null_check", "o_custkey")),
+    ("orders", ck.Check("date_range", "o_orderdate", start_date=dt.date(1995, 1, 1), end_date=dt.date(2000, 12, 31))),
+    ("customer", ck.Check("positive_value", "c_acctbal", strict=False)),
+    ("customer", ck.Check("case_consistency", "c_mktsegment", case_mode="upper")),
+    ("lineitem", ck.Check("future_date", "l_shipdate", as_of=dt.date(2001, 1, 1))),
+    ("events", ck.Check("allowed_values", "event_type", allowed_values="click,view,purchase,signup")),
+    ("documents", ck.Check("distinct_check", "text")),
+    ("documents", ck.Check("length_check", "lang", min_value=2.0, max_value=2.0)),
+    ("pages", ck.Check("regex_pattern", "url", pattern="^https://")),
+    ("embeddings", ck.Check("null_check", "embedding")),
+    ("embeddings", ck.Check("range_check", "embedding", min_value=0.0, max_value=1.0)),
+    ("invoices", ck.Check("null_check", "total")),
+], 1)]
+
+
+def source_suite_run(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                     rules: Sequence[ck.Check] = tuple(SHOP_RULES)) -> DataFrame:
+    """Run one suite across any tables of the folder; rules that cannot run report why."""
+    out = output_dir or default_output(spark, "source_suite_run", source_dir)
+    return run_suite(spark, Source(source_dir), rules, out)
 
 
 def run_persons_checks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -103,14 +103,14 @@ def test_write_report_replaces(spark):
 
 def test_detailed_report_resumes_after_a_stop(spark, sf0001):
     from tabscope.plans.bank import read
-    from tabscope.plans.report_jobs import detailed_statistics_report
+    from tabscope.plans.report_jobs import detailed_statistics_report, source_fingerprint
 
     out = tempfile.mkdtemp(prefix="tabscope-dict-")
     keys = read(spark, sf0001, "declared_keys")
     # a run that stopped after finishing the persons part
-    rp.detailed_statistics_of("persons", read(spark, sf0001, "persons"), keys) \
-        .drop("table_name").write.parquet(os.path.join(out, "parts", "table_name=persons"))
-    marker = os.path.join(out, "parts", "table_name=persons", "_SUCCESS")
+    part = os.path.join(out, "parts", source_fingerprint(spark, sf0001), "table_name=persons")
+    rp.detailed_statistics_of("persons", read(spark, sf0001, "persons"), keys).drop("table_name").write.parquet(part)
+    marker = os.path.join(part, "_SUCCESS")
     before = os.path.getmtime(marker)
     resumed = detailed_statistics_report(spark, sf0001, out).collect()
     assert os.path.getmtime(marker) == before
@@ -168,19 +168,31 @@ def test_catalog_source(spark, source):
     df = read_table(spark, "audit_src.people", "id bigint, name string, score double",
                     format="table")
     assert df.count() == 3
-    summary = {r.table_name: r for r in rp.schema_summary({"people": df}).collect()}
-    assert summary["people"].row_count == 3
+    summary = {r.table_name: r for r in rp.schema_summary(src.read_all(spark), src.object_types(spark)).collect()}
+    table, view = summary["people"], summary["people_view"]
+    assert (table.object_type, table.row_count) == ("TABLE", 3) and table.total_size_mb > 0
+    assert (view.object_type, view.row_count, view.total_size_mb, view.avg_row_bytes) == ("VIEW", 3, 0.0, 0.0)
 
 
-def test_stats_of_a_view_have_rows_only(spark, source):
-    df = spark.read.parquet(os.path.join(source, "people.parquet"))
-    df.createOrReplaceTempView("people_tmp_view")
-    view = spark.sql("SELECT id, name FROM people_tmp_view")
-    view_stats = rp.table_stats({"v": spark.table("people_tmp_view")}).collect()[0]
-    assert view_stats.row_count == 3
+def test_catalog_report_follows_the_tables_behind_views(spark):
+    from tabscope.plans.report_jobs import catalog_summary_report
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_src")
+    spark.range(4).write.mode("overwrite").saveAsTable("shop_src.sales")
+    spark.sql("CREATE OR REPLACE VIEW shop_src.late AS SELECT id, id * 2 AS twice FROM shop_src.sales WHERE id > 1")
+    out = tempfile.mkdtemp(prefix="tabscope-catalog-")
+    rows = {r.object_name: r for r in catalog_summary_report(spark, "shop_src", out).collect()}
+    assert (rows["late"].object_type, rows["late"].column_count, rows["late"].row_count) == ("VIEW", 2, 2)
+    spark.range(9, 12).write.mode("append").saveAsTable("shop_src.sales")
+    rows = {r.object_name: r for r in catalog_summary_report(spark, "shop_src", out).collect()}
+    assert (rows["sales"].row_count, rows["late"].row_count) == (7, 5)
+    totals = spark.read.parquet(f"{out}/totals").collect()
+    assert [(r.object_count, r.total_rows) for r in totals] == [(2, 12)]
+
+
+def test_stats_without_files_have_rows_only(spark):
     local = rp.table_stats({"local": spark.range(4)}).collect()[0]
     assert local.row_count == 4 and local.total_size_mb is None
-    assert view.count() == 3
 
 
 def test_remembered_reads_see_new_files(spark):
