@@ -2,7 +2,8 @@
 
 Words that are frequent enough get numbers, and texts are stored as runs of them.  Then
 phrases are counted length by length.  A frequent phrase and the word behind it propose
-a longer one; a phrase with a rare part is never a candidate, as it cannot be frequent.
+a longer one if the words behind the first are frequent together as well; a phrase with
+a rare part is never a candidate, as it cannot be frequent.
 The candidates go to all tasks as double-array tries of bounded size, which are followed
 from every place of the text at the same time; each task counts the states reached, and the sums
 over all tasks are the frequencies.
@@ -11,7 +12,7 @@ over all tasks are the frequencies.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
 
@@ -29,9 +30,11 @@ LONGEST = 4
 #: Words and phrases sent to all tasks at once (about), and words that are counted at a time.
 BLOCK_WORDS, TRIE_PHRASES, CHUNK = 500_000, 500_000, 2_000_000
 
+#: Bits of the map that marks frequent phrases, as a power of two: 8 MB.
+MARK_BITS = 26
+
 #: A to Z in lower-case; the characters that end a piece become full stops.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else 46 if c in b".,;:!?\n\v\f\r" else c for c in range(256))
-_PHRASE = "size int, head long, tail long, n long"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -117,67 +120,122 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate([*waiting, np.zeros(LONGEST, np.int32)])
 
 
-def _packed(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Phrases with their counts; two words are packed in each of ``head`` and ``tail``."""
-    four = np.pad(phrases.astype(np.int64), ((0, 0), (0, LONGEST - phrases.shape[1])))
+def _pack(*words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``head`` and ``tail`` of phrases, each with two of their words (0 where there is none)."""
+    four = [w.astype(np.int64) for w in words] + [np.zeros(len(words[0]), np.int64)] * (LONGEST - len(words))
+    return four[0] << 32 | four[1], four[2] << 32 | four[3]
+
+
+def _dealt(keys: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Counted keys, one row with all keys of each part; a key always falls into the same part."""
+    part = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    part, first = np.unique(part[order], return_index=True)
+    ends = pa.array(np.append(first, len(keys)), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(n), phrases.shape[1], np.int32)), pa.array(four[:, 0] << 32 | four[:, 1]),
-         pa.array(four[:, 2] << 32 | four[:, 3]), pa.array(n.astype(np.int64))], ["size", "head", "tail", "n"])
+        [pa.array(part.astype(np.int64)), *(pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (keys, n))],
+        ["part", "keys", "counts"])
+
+
+def _summed(dealt: DataFrame, min_count: int, words_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add up the counts of all tasks and return the phrases that occur often enough: ``size, head, tail, n``.
+
+    ``words_of`` spells the keys; the phrase ends at the first 0.
+    """
+    def add(rows: pa.Table) -> pa.Table:
+        keys, n = (np.concatenate([c.flatten().to_numpy() for c in rows[x].chunks]) for x in ("keys", "counts"))
+        order = np.argsort(keys)
+        keys, first = np.unique(keys[order], return_index=True)
+        n = np.add.reduceat(n[order], first) if len(keys) else n
+        often = n >= min_count
+        words = words_of(keys[often])
+        columns = ((words > 0).sum(axis=1).astype(np.int32), *_pack(*words.T), n[often])
+        return pa.table(dict(zip(("size", "head", "tail", "n"), map(pa.array, columns))))
+
+    return dealt.groupBy("part").applyInArrow(add, "size int, head long, tail long, n long")
+
+
+_DEALT = "part long, keys array<long>, counts array<long>"
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every two words in a row, counted for each chunk."""
-    for text in _chunks(batches):
-        left, right = text[:-1], text[1:]
-        both = (left > 0) & (right > 0)
-        keys, n = np.unique(left[both].astype(np.int64) << 32 | right[both], return_counts=True)
-        yield _packed(np.stack([keys >> 32, keys & 0xFFFFFFFF], axis=1), n)
+def _pairs(texts: DataFrame, min_count: int, parts: int) -> DataFrame:
+    """All frequent pairs of words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text in _chunks(batches):
+            both = np.flatnonzero((text[:-1] > 0) & (text[1:] > 0))
+            yield _dealt(*np.unique(_pack(text[both], text[both + 1])[0], return_counts=True), parts)
+
+    return _summed(texts.mapInArrow(count, _DEALT), min_count,
+                   lambda keys: np.column_stack([keys >> 32, keys & 0xFFFFFFFF]))
+
+
+def _mark_of(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The bit that marks a phrase; several phrases may share one."""
+    mixed = (head.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (tail.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+    return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - MARK_BITS)
 
 
-def _follow(texts: DataFrame, phrases: np.ndarray) -> DataFrame:
-    """Count the phrases, and also each of them with the word behind it unless they have full length."""
-    sent = texts.sparkSession.sparkContext.broadcast(PhraseTrie(phrases))
+def _follow(texts: DataFrame, phrases: np.ndarray, marks: np.ndarray, min_count: int, parts: int) -> DataFrame:
+    """The phrases with their counts, and frequent longer ones that start with them.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = sent.value
+    A longer phrase is counted only where its later words are marked as a frequent phrase.
+    Keys are the number of the phrase and the word behind it, or 0 for the phrase itself.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast((PhraseTrie(phrases), marks))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, marks = sent.value
         total = np.zeros(len(trie.base), np.int64)
         for text in _chunks(batches):
             at, state = trie.follow(text)
             total += np.bincount(state, minlength=len(total))
             if trie.size < LONGEST:
-                word = text[at + trie.size]
-                longer = word > 0
-                keys, n = np.unique(trie.phrase_at[state[longer]].astype(np.int64) << 32 | word[longer], return_counts=True)
-                yield _packed(np.column_stack([trie.phrases[keys >> 32], keys & 0xFFFFFFFF]), n)
+                going = text[at + trie.size] > 0
+                at, state = at[going], state[going]
+                mark = _mark_of(*_pack(*(text[at + i] for i in range(1, trie.size + 1))))
+                going = (marks[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                keys = trie.phrase_at[state[going]].astype(np.int64) << 32 | text[at[going] + trie.size]
+                yield _dealt(*np.unique(keys, return_counts=True), parts)
         reached = np.flatnonzero(total)
-        yield _packed(trie.phrases[trie.phrase_at[reached]], total[reached])
+        yield _dealt(trie.phrase_at[reached].astype(np.int64) << 32, total[reached], parts)
 
-    return texts.mapInArrow(run, _PHRASE)
+    return _summed(texts.mapInArrow(count, _DEALT), min_count,
+                   lambda keys: np.column_stack([sent.value[0].phrases[keys >> 32], keys & 0xFFFFFFFF]))
 
 
-def count_phrases(texts: DataFrame, min_count: int, staging: Staging) -> DataFrame:
-    """All phrases of two or more words that occur at least ``min_count`` times: ``size, head, tail, n``."""
-    def frequent(parts: DataFrame, size: int) -> DataFrame:
-        return (parts.filter(F.col("size") == size).groupBy("size", "head", "tail").agg(F.sum("n").alias("n"))
-                .filter(F.col("n") >= min_count))
+def count_phrases(texts: DataFrame, min_count: int, words: int, staging: Staging) -> DataFrame:
+    """All phrases of two or more words that occur at least ``min_count`` times: ``size, head, tail, n``.
 
-    candidates = staging.put(frequent(texts.mapInArrow(_pairs, _PHRASE), 2), "candidates2")
+    ``words`` is the length of all texts together.  Counts are summed in so many parts that
+    each has at most about ``CHUNK`` keys.
+    """
+    parts = -(-max(words, 1) // CHUNK)
+    candidates = staging.put(_pairs(texts, min_count, parts), "pairs")
     counted = []
     for size in range(2, LONGEST + 1):
         blocks = -(-candidates.count() // TRIE_PHRASES)
-        parts = []
-        for block in range(blocks):  # of about TRIE_PHRASES each
-            rows = candidates.filter(F.pmod(F.xxhash64("head", "tail"), F.lit(blocks)) == block).select("head", "tail").toArrow()
-            head, tail = rows["head"].to_numpy(), rows["tail"].to_numpy()
-            four = np.column_stack([head >> 32, head & 0xFFFFFFFF, tail >> 32, tail & 0xFFFFFFFF])
-            parts.append(staging.put(_follow(texts, four[:, :size].astype(np.int32)), f"counts{size}-{block}"))
-        if not parts:
+
+        def block_of(block: int) -> tuple[np.ndarray, np.ndarray]:  # about TRIE_PHRASES each
+            own = F.pmod(F.xxhash64("head", "tail"), F.lit(blocks)) == block
+            rows = candidates.filter(own).select("head", "tail").toArrow()
+            return rows["head"].to_numpy(), rows["tail"].to_numpy()
+
+        marks = np.zeros(1 << MARK_BITS, bool)
+        for block in range(blocks):
+            marks[_mark_of(*block_of(block))] = True
+        marks = np.packbits(marks, bitorder="little")
+        found = []
+        for block in range(blocks):
+            head, tail = block_of(block)
+            phrases = np.column_stack([head >> 32, head & 0xFFFFFFFF, tail >> 32, tail & 0xFFFFFFFF])[:, :size]
+            # a longer phrase is proposed by the one block that holds its beginning, so the sums are whole
+            found.append(staging.put(_follow(texts, phrases.astype(np.int32), marks, min_count, parts), f"phrases{size}-{block}"))
+        if not found:
             break
-        parts = reduce(DataFrame.unionAll, parts)
-        counted.append(frequent(parts, size))
-        if size < LONGEST:
-            candidates = staging.put(frequent(parts, size + 1), f"candidates{size + 1}")
-    return staging.put(reduce(DataFrame.unionAll, counted) if counted else candidates, "phrases")
+        found = reduce(DataFrame.unionAll, found)
+        counted.append(found.filter(F.col("size") == size))
+        candidates = found.filter(F.col("size") == size + 1)
+    return reduce(DataFrame.unionAll, counted) if counted else candidates
 
 
 def _words(head: Column, tail: Column) -> list[Column]:
@@ -230,7 +288,9 @@ def find_collocations(docs: DataFrame, *, min_count: int = 30, top: int = 2000,
     block = F.pmod(F.xxhash64("lang", "word"), F.lit(blocks)).cast("int")
     place = F.row_number().over(Window.partitionBy("block").orderBy("lang", "word"))
     words = staging.put(frequent.withColumn("block", block).withColumn("id", place * blocks + F.col("block")), "words")
-    phrases = count_phrases(number_texts(docs, words, blocks, staging), min_count, staging)
+    texts = number_texts(docs, words, blocks, staging)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    phrases = count_phrases(texts, min_count, total, staging)
 
     known = phrases.select("head", "tail", "n").unionAll(
         words.select(F.shiftleft(F.col("id").cast("long"), 32), F.lit(0).cast("long"), "n"))

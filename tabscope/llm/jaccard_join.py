@@ -104,6 +104,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
             sets: dict[int, np.ndarray] = {}
             keep = []
             for a, b, x, y in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"]):
+                if len(sets) > 500:
+                    sets.clear()
                 for node, text in ((a, x), (b, y)):
                     if node not in sets:
                         sets[node] = shingles(text, width)

@@ -25,15 +25,15 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _CUTS = 16
 
 
-def _mixes(shares: DataFrame, exponents: list[float]) -> list[tuple[float, float]]:
-    """Per exponent: the entropy of the mix in nats, and its largest weight over its share."""
+def _mixes(shares: DataFrame, exponents: list[float]) -> list[tuple[float, float, float]]:
+    """Per exponent: the entropy of the mix in nats, and the largest and smallest weight over its share."""
     columns = []
     for x in exponents:
         p = F.pow("share", F.lit(x))
-        columns += [F.sum(p), F.sum(p * F.log(p)), F.max(p / F.col("share"))]
+        columns += [F.sum(p), F.sum(p * F.log(p)), F.max(p / F.col("share")), F.min(p / F.col("share"))]
     found = shares.agg(*columns).first()
-    return [(math.log(total) - plogp / total, most / total)
-            for total, plogp, most in zip(found[::3], found[1::3], found[2::3])]
+    return [(math.log(total) - plogp / total, most / total, least / total)
+            for total, plogp, most, least in zip(*(found[i::4] for i in range(4)))]
 
 
 def _bisect(shares: DataFrame, low: float, high: float, fits) -> float:
@@ -49,7 +49,7 @@ def _bisect(shares: DataFrame, low: float, high: float, fits) -> float:
 
 
 def mixing_exponent(shares: DataFrame, *, target_entropy: float | None = None,
-                    max_repeats: float | None = None, budget_share: float = 1.0) -> float:
+                    max_repeats: float | None = None, budget_share: float | None = 1.0) -> float:
     """The exponent in [0, 1] for a table of ``share`` values that add up to 1.
 
     ``target_entropy``, as a part of the entropy of equal weights, asks for the
@@ -60,9 +60,9 @@ def mixing_exponent(shares: DataFrame, *, target_entropy: float | None = None,
     exponent = 0.0
     if target_entropy is not None:
         least = target_entropy * math.log(max(shares.count(), 1)) - 1e-9
-        exponent = _bisect(shares, 0.0, 1.0, lambda entropy, _: entropy >= least)
+        exponent = _bisect(shares, 0.0, 1.0, lambda entropy, *_: entropy >= least)
     if max_repeats is not None:
-        over = lambda _, most: most * budget_share > max_repeats + 1e-9
+        over = lambda _, most, least: most * (budget_share or 1 / least) > max_repeats + 1e-9
         if over(*_mixes(shares, [exponent])[0]):
             border = _bisect(shares, exponent, 1.0, over)
             exponent = min(1.0, border + (1.0 - exponent) / _CUTS ** 5)
@@ -71,14 +71,15 @@ def mixing_exponent(shares: DataFrame, *, target_entropy: float | None = None,
 
 def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", target_entropy: float | None = None,
-                max_repeats: float | None = 4.0, budget_share: float = 1.0,
+                max_repeats: float | None = 4.0, budget_share: float | None = 1.0,
                 block_tokens: int = 1_000_000, seed: int = 0) -> DataFrame:
     """The mix: one row per document and pass over its source.
 
     Returns ``doc_id``, ``row_hash`` (of id and text), ``source``, ``n_tokens``
     (words), ``pass`` (from 0) and ``place`` (0 to 1; sorted by it, the sources
     are interleaved in their weights).  ``budget_share`` is the size of the mix
-    relative to the input.  Documents are taken while the budget of their source
+    relative to the input; None takes every document at least once, and no more than
+    the weights ask for beyond that.  Documents are taken while the budget of their source
     lasts, so a source exceeds it by less than one document.
 
     Texts that are null or have no word are never taken.  Documents without a
@@ -98,6 +99,7 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     shares = sources.withColumn("share", F.col("tokens") / F.lit(total))
     exponent = mixing_exponent(shares, target_entropy=target_entropy, max_repeats=max_repeats,
                                budget_share=budget_share)
+    budget_share = budget_share or 1 / _mixes(shares, [exponent])[0][2]
     weight = F.pow("share", F.lit(exponent))
     norm = shares.agg(F.sum(weight)).first()[0]
     plan = (shares.withColumn("budget", weight / F.lit(norm) * F.lit(budget_share * total))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscope.llm.jaccard_join import join_similar
+from tabscope.llm.row_marks import split_by_hash
 from tabscope.llm.staging import Staging
 from tabscope.llm.words import line_hash, normal_line, utf8, windows
 
@@ -74,20 +75,32 @@ def _stats_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                          pd.DataFrame(rows, columns=names)], axis=1)
 
 
-def frequent_lines(stats: DataFrame, families: DataFrame, max_share: float, min_documents: int) -> DataFrame:
-    """(host, line) held by more families of the host's texts than the limits allow.
+def frequent_lines(docs: DataFrame, stats: DataFrame, max_share: float, min_documents: int,
+                   staging: Staging) -> DataFrame:
+    """(host, text_hash, line, words) for each text and each line of it that is above the limits.
 
-    ``families`` has the ``family`` of each ``text_hash`` that has words.
+    ``docs`` has ``text`` and ``text_hash``.  Lines are first counted by texts; as a family
+    has one text at least, only lines that many texts hold can be in many families.  Only
+    texts with such a line are then compared with each other, to find their families.
     """
-    texts = (stats.groupBy("host", "text_hash").agg(F.first("line_hashes").alias("lines"))
-             .join(families, "text_hash", "left").withColumn("family", F.coalesce("family", "text_hash")))
-    totals = texts.groupBy("host").agg(F.countDistinct("family").alias("host_documents"))
-    lines = texts.select("host", "family", F.explode("lines").alias("line"))
-    return (lines.groupBy("host", "line").agg(F.countDistinct("family").alias("documents"))
-            .filter(F.col("documents") >= min_documents)
-            .join(totals, "host")
-            .filter(F.col("documents") > max_share * F.col("host_documents"))
-            .select("host", "line", "documents"))
+    texts = stats.groupBy("host", "text_hash").agg(F.first(F.arrays_zip("line_hashes", "line_words")).alias("lines"))
+    totals = stats.groupBy("host").agg(F.countDistinct("text_hash").alias("host_texts"))
+    lines = texts.select("host", "text_hash", F.explode("lines").alias("x")).select(
+        "host", "text_hash", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
+    above = (F.col("holders") >= min_documents) & (F.col("holders") > max_share * F.col("host_texts"))
+    common = staging.put(lines.groupBy("host", "line").agg(F.count("*").alias("holders"))
+                         .filter(F.col("holders") >= min_documents).join(totals, "host").filter(above), "common")
+    held = staging.put(lines.join(common.drop("holders"), ["host", "line"]), "held")
+    holders = held.select("text_hash").distinct()
+    marked, _ = split_by_hash(docs, F.col("text_hash"), holders)
+    families = (join_similar(marked.join(holders, "text_hash", "left_semi"), id_col="text_hash", text_col="text",
+                             width=5, percent=80)
+                .filter("component is not null")
+                .select(F.col("doc_id").alias("text_hash"), F.col("component").alias("family")).distinct())
+    family = F.coalesce("family", "text_hash")
+    frequent = (held.join(families, "text_hash", "left").groupBy("host", "line", "host_texts")
+                .agg(F.countDistinct(family).alias("holders")).filter(above))
+    return held.join(frequent.select("host", "line"), ["host", "line"]).drop("host_texts")
 
 
 def apply_quality_rules(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -99,8 +112,9 @@ def apply_quality_rules(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     A document fails the base rules with fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` of them in repeated eight-word windows.  A
     line is frequent if at least ``min_line_documents`` families of texts of the
-    host, and more than ``max_line_share`` of them, hold it; texts that share four
-    fifths of their five-word shingles are of one family.  A document is
+    host hold it, and more families than ``max_line_share`` of the host's texts; of the
+    texts with common lines, those that share four fifths of their five-word
+    shingles are of one family.  A document is
     rejected if frequent lines hold more than ``max_removed_percent`` of its
     words.  ``frequent`` lists the hashes of those lines for
     :func:`remove_lines`.
@@ -115,18 +129,8 @@ def apply_quality_rules(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                     _host(F.col(host_col)).alias("host"), F.xxhash64(text_col).alias("text_hash"))
         .mapInPandas(_stats_of, f"doc_id {kind}, host string, text_hash long, {_STATS}"), "stats")
-    families = (join_similar(docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")),
-                             id_col="text_hash", text_col="text", width=5, percent=80)
-                .filter("component is not null")
-                .select(F.col("doc_id").alias("text_hash"), F.col("component").alias("family")).distinct())
-    frequent = staging.put(frequent_lines(stats, families, max_line_share, min_line_documents), "frequent")
-    found = (stats.groupBy("host", "text_hash")
-             .agg(F.first(F.arrays_zip("line_hashes", "line_words")).alias("lines"))
-             .select("host", "text_hash", F.explode("lines").alias("x"))
-             .select("host", "text_hash", F.col("x.line_hashes").alias("line"),
-                     F.col("x.line_words").alias("words"))
-             .join(frequent.select("host", "line"), ["host", "line"])
-             .groupBy("host", "text_hash")
+    texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    found = (frequent_lines(texts, stats, max_line_share, min_line_documents, staging).groupBy("host", "text_hash")
              .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("frequent")))
     found = staging.put(found, "found")
     failed = ((F.col("n_words") < min_words)

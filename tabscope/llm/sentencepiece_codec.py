@@ -267,10 +267,10 @@ class Memory(dict):
         return ",".join(words), decoded[1:]
 
 
-@lru_cache(2)
-def _memory(model: bytes) -> Memory:
-    """One codec for each worker process and model."""
-    return Memory(Codec(model))
+@lru_cache(1)
+def _codec(model: bytes) -> Codec:
+    """One codec for each worker process; encoded words are kept for one task only."""
+    return Codec(model)
 
 
 def encode_documents(docs: DataFrame, model_file: str, *, id_col: str = "doc_id",
@@ -287,7 +287,7 @@ def encode_documents(docs: DataFrame, model_file: str, *, id_col: str = "doc_id"
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory = _memory(model.value)
+        memory = Memory(_codec(model.value))
         for batch in batches:
             for start in range(0, len(batch), 500):  # ids take more room than their text
                 part, rows = batch.iloc[start:start + 500], []

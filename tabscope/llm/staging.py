@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tabscope.session import scratch_dir
 
 
+#: Most bytes that go to a Python worker at once; it keeps the memory of its largest batch.
+_BATCH_BYTES, _BATCH_SETTING = "16m", "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 class Staging:
     """Writes and drops the intermediate tables of one operator run."""
 
@@ -23,7 +27,12 @@ class Staging:
     def put(self, df: DataFrame, table: str) -> DataFrame:
         """Write ``df`` and return a DataFrame that reads it back."""
         path = f"{self.root}/{table}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_BATCH_SETTING)
+        self.spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_BATCH_SETTING, before)
         self.made.add(table)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from tabscope.llm.line_quality import LineModel, fit_line_model, fit_on_labels, score_documents
+from tabscope.llm.line_quality import LineModel, fit_line_model, fit_on_labels, line_figures, score_documents
 from tests.llm.texts import SCHEMA, documents, odd_documents, prose
 
 
@@ -35,3 +35,9 @@ def test_odd_rows(spark):
     assert len(rows) == 10 and all(0 <= r.score <= 1 for r in rows)
     assert all(r.predicted == 0 for r in rows if r.doc_id in (1, 2, 3))
     assert score_documents(spark.createDataFrame([], SCHEMA), model).count() == 0
+
+
+def test_capitals_are_counted_over_the_whole_line():
+    late = line_figures(" ".join(["word"] * 50 + ["Word"] * 50))[0]
+    early = line_figures(" ".join(["Word"] * 50 + ["word"] * 50))[0]
+    assert np.allclose(late, early) and 0.5 in late

@@ -40,6 +40,15 @@ def test_budgets_and_passes(spark, block_tokens):
     assert front["big"] * 10 == pytest.approx(front["small"] * 7, rel=0.25)
 
 
+def test_every_document_is_taken_and_small_sources_repeat(spark):
+    texts, sources = ["w " * 10] * 440, ["big"] * 300 + ["mid"] * 100 + ["small"] * 40
+    rows = mix_sources(documents(spark, texts, sources), max_repeats=2.0, budget_share=None).collect()
+    times = Counter(r.doc_id for r in rows)
+    assert set(times) == set(range(440)) and {times[i] for i in range(300)} == {1}
+    assert {times[i] for i in range(400, 440)} == {2}
+    assert 100 < sum(times[i] for i in range(300, 400)) < 200
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     kept = take_mix(docs, max_repeats=1.0)
