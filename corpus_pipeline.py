@@ -42,8 +42,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take nine tenths of the tokens, as evenly over the sources as goes without repeating any."""
-    return take_mix(docs, max_repeats=1.0, budget_share=0.9)
+    """Take every document once, and a quarter of those of small sources twice, to even the sources out."""
+    return take_mix(docs, max_repeats=1.25, budget_share=None)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
