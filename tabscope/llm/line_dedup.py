@@ -102,6 +102,8 @@ def delete_shared_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     cuts = shared_line_places(docs, id_col=id_col, text_col=text_col, min_words=min_words)
     cut = F.pandas_udf(lambda texts, places: pd.Series(
         [cut_lines(t, p) for t, p in zip(texts, places)], dtype=object), "string")
+    # else the filter on the words that are left would cut every text a second time, in a process of its own
+    cut = cut.asNondeterministic()
     # only documents that lose lines are moved to their cuts
     row_hash = F.xxhash64(F.col(f"d.{id_col}"), F.col(f"d.{text_col}"))
     marked, others = split_by_hash(docs, row_hash, cuts.select("row_hash"))
