@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscope.functions import types as ty
-from tabscope.operators import drift, keys, suggest, trend
+from tabscope.operators import drift, keys, shapes, suggest, trend
 from tabscope.plans.bank import bank_source, load_rules, read
 from tabscope.sources.tables import Source
 
@@ -32,3 +32,8 @@ def transfer_rule_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of each transfer rule per booking day, and since when it has been failing."""
     rules = load_rules(spark, source_dir, table="transfers")
     return trend.rule_trend(read(spark, source_dir, "transfers"), rules, F.col("booked_at").cast("date"), "booked_day")
+
+
+def text_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shapes of every text column of persons, accounts, transfers and branches."""
+    return shapes.text_shapes({t: read(spark, source_dir, t) for t in ("persons", "accounts", "transfers", "branches")})

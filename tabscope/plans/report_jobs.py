@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscope.operators import reports as rp
+from tabscope.operators.increments import shape_after_changes
 from tabscope.operators.profile import profile_tables
 from tabscope.plans.bank import bank_source, read
 from tabscope.session import job_dir, local_frame
@@ -76,6 +77,11 @@ def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.table_shape(_tables(spark, source_dir))
 
 
+def growing_table_shapes(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """``table_shape`` for every table of the folder; a rerun reads only the files added since the last run."""
+    return shape_after_changes(spark, Source(source_dir), state_dir or default_output(spark, "table_shapes", source_dir))
+
+
 def schema_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One summary row per bank table."""
     return rp.schema_summary(_tables(spark, source_dir))
