@@ -23,12 +23,14 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPACE, _CUT = "▁", "\x1f"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n+")
+#: Marks that often end a word.
+_MARKS = ".,;:!?)*#\"'"
 #: Kinds of pieces in a model file.
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
@@ -71,6 +73,7 @@ class Codec:
                 self.shorter[i] = next((self.ids[piece[:n]] for n in range(len(piece) - 1, 0, -1)
                                         if self.ids.get(piece[:n]) in self.shorter), -1)
         self.finder.make_automaton()
+        self.neighbours = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.fits = _Fits(self._compatible)
 
     def merge(self, text: str) -> list[int]:
@@ -147,14 +150,22 @@ class Codec:
         """Pieces of one word, with the spaces before it."""
         if _SPACE * 2 in word:  # the pieces of space runs share one score, so order matters
             return self.merge(word)
-        size = len(word)
+        size, fits = len(word), self.fits
+        out: list[int] = []
+        at, last = 0, -1
+        for end, (length, piece) in self.finder.iter_long(word):  # the longest pieces, as far as they fit
+            if at + length <= end or last >= 0 and not fits[last << 20 | piece]:
+                break
+            out.append(piece)
+            at, last = end + 1, piece
+        if at == size:
+            return out
         longest = [-1] * (size + 1)
         for end, (length, piece) in self.finder.iter(word):
             longest[end - length + 1] = piece
-        shorter, length_of, fits = self.shorter, self.length, self.fits
+        shorter, length_of = self.shorter, self.length
         failed = bytearray(size + 1)
-        out: list[int] = []
-        at, piece, last = 0, longest[0], -1
+        piece = longest[at]
         while at < size:
             if longest[at] < 0:  # a character outside the vocabulary never merges
                 last = -1 - at
@@ -233,38 +244,39 @@ class _Fits(dict):
 
 
 class Memory(dict):
-    """Encoded words as decimal ids joined by commas, and what those decode to.
+    """Encoded words: decimal ids joined by commas, and the text these decode to.
 
-    A word's bytes are whole characters, so words decode one by one.  At most
-    ``limit`` words are kept; then both tables start afresh.
+    A word's bytes are whole characters, so words decode one by one.  Words used
+    lately are kept, ``limit`` at most: when half as many are new, the older half goes.
     """
 
-    def __init__(self, codec: Codec, limit: int = 250_000):
-        self.codec, self.limit = codec, limit
-        self.texts: dict[str, str] = {}
+    def __init__(self, codec: Codec, limit: int = 200_000):
+        self.codec, self.half = codec, limit // 2
+        self.older: dict[str, tuple[str, str]] = {}
 
-    def __missing__(self, word: str) -> str:
-        ids = self.codec.encode_word(word)
-        csv = ",".join(map(str, ids))
-        if len(self) >= self.limit:
+    def __missing__(self, word: str) -> tuple[str, str]:
+        found = self.older.get(word) or self._encode(word)
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
-            self.texts.clear()
         if len(word) <= 64:
-            self[word] = csv
-        return csv
+            self[word] = found
+        return found
+
+    def _encode(self, word: str) -> tuple[str, str]:
+        stem = word.rstrip(_MARKS)
+        at = len(stem)
+        if 0 < at < len(word) and word[at - 1:at + 1] not in self.codec.neighbours:
+            # no piece holds both characters, so nothing merges across them
+            (ids, text), (more_ids, more_text) = self[stem], self[word[at:]]
+            return f"{ids},{more_ids}", text + more_text
+        ids = self.codec.encode_word(word)
+        return ",".join(map(str, ids)), self.codec.decode_part(ids)
 
     def digest(self, text: str | None) -> tuple[str, str]:
         """The ids of a text joined by commas, and the text they decode to."""
         words = list(map(self.__getitem__, self.codec.split(text)))
-        texts = self.texts
-        try:
-            decoded = "".join(map(texts.__getitem__, words))
-        except KeyError:
-            for csv in words:
-                if csv not in texts:
-                    texts[csv] = self.codec.decode_part(list(map(int, csv.split(","))))
-            decoded = "".join(map(texts.__getitem__, words))
-        return ",".join(words), decoded[1:]
+        return ",".join([ids for ids, _ in words]), "".join([part for _, part in words])[1:]
 
 
 @lru_cache(1)
@@ -286,24 +298,28 @@ def encode_documents(docs: DataFrame, model_file: str, *, id_col: str = "doc_id"
         model = docs.sparkSession.sparkContext.broadcast(f.read())
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = Memory(_codec(model.value))
         for batch in batches:
-            for start in range(0, len(batch), 500):  # ids take more room than their text
-                part, rows = batch.iloc[start:start + 500], []
+            for start in range(0, batch.num_rows, 250):  # few texts and their ids at a time, as both take room
+                part = batch.slice(start, 250)
+                ids, counts, digests = [], [], []
                 for text in part["text"]:
-                    csv, decoded = memory.digest(text)
-                    ids = np.fromstring(csv, np.int32, sep=",") if csv and keep_ids else no_ids
-                    rows.append((csv.count(",") + 1 if csv else 0, *[ids] * keep_ids,
-                                 hashlib.sha256(csv.encode()).hexdigest(),
-                                 hashlib.sha256(decoded.encode()).hexdigest()))
-                out = pd.DataFrame(rows, columns=names)
-                out.insert(0, "doc_id", part["doc_id"].to_numpy())
-                yield out
+                    csv, decoded = memory.digest(text.as_py())
+                    counts.append(csv.count(",") + 1 if csv else 0)
+                    if csv and keep_ids:
+                        ids.append(np.fromstring(csv, np.int32, sep=","))
+                    digests.append((hashlib.sha256(csv.encode()).hexdigest(),
+                                    hashlib.sha256(decoded.encode()).hexdigest()))
+                columns = [part["doc_id"], pa.array(counts, pa.int64())]
+                if keep_ids:
+                    places = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(places, np.concatenate([*ids, no_ids])))
+                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, zip(*digests))], names)
 
     no_ids = np.empty(0, np.int32)
-    names = ["n_tokens", *["ids"] * keep_ids, "ids_sha256", "decoded_sha256"]
+    names = ["doc_id", "n_tokens", *["ids"] * keep_ids, "ids_sha256", "decoded_sha256"]
     ids = "ids array<int>, " if keep_ids else ""
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(encode, f"doc_id {kind}, n_tokens long, {ids}ids_sha256 string, "
+            .mapInArrow(encode, f"doc_id {kind}, n_tokens long, {ids}ids_sha256 string, "
                                  "decoded_sha256 string"))
