@@ -1,10 +1,11 @@
-"""License scans by word sequences and conditional compression.
-
-Notices are found by the three-word sequences they share with a template and
-compared word by word; a notice matches if few words differ, and none that names
-a license or its version.  Found notices are taken out and the rest is scanned
-again.  Text that repeats a template compresses well with it as a raw zstandard
-dictionary: this saving is reported, and decides between equal matches.
+"""License scans by conditional compression.
+
+Text that repeats a template compresses well with that template as a raw
+zstandard dictionary.  Blocks of words that share enough three-word sequences with
+any template are candidates: each is compressed with every template, and the
+templates are ranked by the bytes they save.  The first whose wording agrees names
+the notice: few words may differ, and none that names a license or its version.
+Found notices are taken out and the rest is scanned again.
 """
 
 from __future__ import annotations
@@ -81,7 +82,6 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
 ]
-_CUE = re.compile(r"licen[sc]e|permission|redistribut|waived all copyright|creative commons|unencumbered", re.I)
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 _VERSION = re.compile(r"v?[0-9]+(\.[0-9]+)*")
 _NAMES = set("affero lesser gpl lgpl agpl mit apache mozilla bsd isc boost later only noncommercial sharealike "
@@ -96,8 +96,10 @@ def _words(text: str) -> list[str]:
 def _prepared(templates: tuple[tuple[str, str], ...]) -> tuple[list[tuple], dict]:
     """Name, words and compressor of each template, and the places of all three-word sequences."""
     prepared = [(name, _words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-        text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+        " ".join(_words(text)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
         for name, text in templates]
+    if any(len(words) < 3 for _, words, _ in prepared):
+        raise ValueError("a template needs three words or more")
     places = defaultdict(list)
     for number, (_, words, _) in enumerate(prepared):
         for i in range(len(words) - 2):
@@ -132,55 +134,67 @@ def compare_wording(own: list[str], template: list[str]) -> tuple[int, int, int,
     return first, end, len(missing), len(added)
 
 
-def _matches(own: list[str], prepared: list[tuple], places: dict, max_difference: float) -> set[tuple]:
-    """Template, first word, end, missing and added words of all notices, which may overlap."""
+def _candidates(own: list[str], prepared: list[tuple], places: dict, slack: list[int]) -> list[list[tuple]]:
+    """Blocks where notices may stand: for each, the first word, end and number of all templates that fit there."""
     shared: dict[int, Counter] = defaultdict(Counter)
-    for i in range(len(own) - 2):
-        for number, j in places.get(tuple(own[i:i + 3]), ()):
+    for i, three in enumerate(zip(own, own[1:], own[2:])):
+        for number, j in places.get(three, ()):
             shared[number][i - j] += 1
-    found = set()
+    spots = []
     for number, starts in shared.items():
-        words = prepared[number][1]
-        slack = int(max_difference * len(words))
-        for start in starts:
-            # each differing word breaks three sequences at most
-            if sum(starts[start + k] for k in range(-slack, slack + 1) if start + k in starts) < len(words) - 2 - 3 * slack:
-                continue
-            a = max(start - slack, 0)
-            match = compare_wording(own[a:start + len(words) + slack], words)
-            if match and match[2] + match[3] <= slack and all(own[a + match[0]:a + match[1]]):
-                found.add((number, a + match[0], a + match[1], *match[2:]))
-    return found
+        size, most = len(prepared[number][1]), slack[number]
+        # each differing word breaks three sequences at most
+        spots += [(start, start + size, number) for start in starts
+                  if sum(starts.get(start + k, 0) for k in range(-most, most + 1)) >= size - 2 - 3 * most]
+    blocks: list[list[tuple]] = []
+    reach = 0
+    for spot in sorted(spots):
+        if not blocks or spot[0] >= reach:
+            blocks.append([])
+        blocks[-1].append(spot)
+        reach = max(reach, spot[1])
+    return blocks
+
+
+def _best_template(own: list[str], block: list[tuple], prepared: list[tuple], slack: list[int]) -> tuple | None:
+    """Template, share saved, first word, end, missing and added words of the notice that compresses a block best."""
+    raw = " ".join(own[max(block[0][0], 0):max(end for _, end, _ in block)]).encode("utf-8", "replace")
+    size = len(zstandard.ZstdCompressor(level=3).compress(raw))
+    ranked = sorted(((size - len(packer.compress(raw)), len(words), number)
+                     for number, (_, words, packer) in enumerate(prepared)), reverse=True)
+    for saved, _, number in ranked:
+        found = []
+        for start, end, of in block:
+            a = max(start - slack[number], 0)
+            match = compare_wording(own[a:end + slack[number]], prepared[number][1]) if of == number else None
+            if match and match[2] + match[3] <= slack[number] and all(own[a + match[0]:a + match[1]]):
+                found.append((match[2] + match[3], a + match[0], a + match[1], *match[2:]))
+        if found:
+            return number, saved / size, *min(found)[1:]
+    return None
 
 
 def scan_text(text: str | None, templates: tuple[tuple[str, str], ...],
               max_difference: float = 0.1) -> list[tuple[str, int, int, float, int, int]]:
-    """License, first and last line, share saved, missing and added words of each match in a text.
-
-    Where matches overlap, the one with most words of its template is reported.
-    """
-    if not text or not _CUE.search(text):
+    """License, first and last line, share saved, missing and added words of each notice in a text."""
+    if not text:
         return []
-    plain, (prepared, places) = zstandard.ZstdCompressor(level=3), _prepared(templates)
-    lines = text.split("\n")
+    prepared, places = _prepared(templates)
+    slack = [int(max_difference * len(words)) for _, words, _ in prepared]
     own, at = [], []
-    for i, line in enumerate(lines):
+    for i, line in enumerate(text.split("\n")):
         words = _words(line)
         own += words
         at += [i] * len(words)
     out: list[tuple] = []
-    while found := _matches(own, prepared, places, max_difference):
-        ranked = []
-        for number, a, b, missing, added in found:
-            name, words, packer = prepared[number]
-            raw = "\n".join(lines[at[a]:at[b - 1] + 1]).lower().encode("utf-8", "replace")
-            size = len(plain.compress(raw))
-            saved = (size - len(packer.compress(raw))) / size
-            ranked.append((len(words) - missing - added, saved, a, b, (name, at[a], at[b - 1], saved, missing, added)))
-        for *_, a, b, match in sorted(ranked, reverse=True):
+    blocks = _candidates(own, prepared, places, slack)
+    while blocks:
+        found = [x for x in (_best_template(own, block, prepared, slack) for block in blocks) if x]
+        for number, saved, a, b, missing, added in found:
             if all(own[a:b]):
-                out.append((a, match))
+                out.append((a, (prepared[number][0], at[a], at[b - 1], saved, missing, added)))
                 own[a:b] = [""] * (b - a)  # taken out; what is left is scanned again
+        blocks = _candidates(own, prepared, places, slack) if found else []
     return [match for _, match in sorted(out)]
 
 
@@ -189,9 +203,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """One row per license notice found in the texts.
 
     Returns ``doc_id``, ``license``, ``first_line`` and ``last_line`` (from 0),
-    ``saved`` (the share of the compressed size that the template saves),
+    ``saved`` (the share of the block's compressed size that the template saves),
     ``missing_words`` and ``added_words``.  Null and empty texts have no notices;
-    repeated rows are scanned and reported each.
+    repeated rows are scanned and reported each.  Templates have three words or more.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     templates = tuple(templates)

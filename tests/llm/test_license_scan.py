@@ -2,7 +2,7 @@ import textwrap
 
 import pytest
 
-from tabscope.llm.license_scan import TEMPLATES, scan_licenses, scan_text
+from tabscope.llm.license_scan import TEMPLATES, _words, compare_wording, scan_licenses, scan_text
 from tests.llm.texts import SCHEMA, documents, odd_documents, prose
 
 _TEMPLATES = tuple(TEMPLATES)
@@ -52,3 +52,28 @@ def test_all_notices_of_a_block_are_found():
 
 def test_a_version_without_template_gets_no_other_name():
     assert _found(_notice("GPL-3.0-or-later").replace("3", "9")) == []
+
+
+def test_own_template_needs_no_usual_word():
+    own = ("Zlib", "This software is provided as it is, without any express or implied warranty, and its authors are "
+                   "never held liable for any damages arising from its use.")
+    assert scan_text(f"{prose(1, 30)}\n{own[1]}\n{prose(2, 30)}", (own,))[0][:3] == ("Zlib", 3, 3)
+
+
+def test_many_notices_in_one_text():
+    text = "\n".join(f"{_notice(name)}\n{prose(i, 9)}" for i, name in enumerate(["MIT", "ISC", "GPL-2.0-only"] * 40))
+    assert _found(text) == ["MIT", "ISC", "GPL-2.0-only"] * 40
+
+
+@pytest.mark.parametrize("name, notice", TEMPLATES[::3])
+def test_changed_words_as_by_comparison_with_every_place(name, notice):
+    """One word that names nothing is changed; comparing the template with each place finds the same lines."""
+    words = notice.split()
+    long = [i for i, x in enumerate(words) if x in {"This", "work", "free", "following", "terms", "copyright"}]
+    changed = " ".join("other" if i == long[0] else x for i, x in enumerate(words)) if long else notice
+    text = f"{prose(3, 40)}\n{changed}\n{prose(4, 40)}"
+    lines = text.split("\n")
+    close = {(n, i) for n, t in TEMPLATES for i, line in enumerate(lines)
+             if (m := compare_wording(_words(line), _words(t))) and m[2] + m[3] <= int(0.1 * len(_words(t)))}
+    assert {(x[0], x[1]) for x in scan_text(text, _TEMPLATES)} <= close
+    assert bool(close) == bool(scan_text(text, _TEMPLATES))
