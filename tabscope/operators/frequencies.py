@@ -93,17 +93,18 @@ def value_frequencies(df: DataFrame, columns: list[str] | None = None, *,
             slot_types[type_slot[key]] = st
         slot_of[c] = type_slot[key]
 
-    structs = []
+    rows = []
     for c in columns:
         own = slot_of[c]
         values = [
             (_slot_value(col(c), fields[c], compare_only) if s == own else F.lit(None).cast(t)).alias(s)
             for s, t in slot_types.items()
         ]
-        structs.append(F.struct(F.lit(c).alias("column_name"),
-                                col(c).isNull().alias(IS_NULL), *values))
+        rows.append([F.lit(c).alias("column_name"), col(c).isNull().alias(IS_NULL), *values])
     by = by or {}
-    pairs = df.select(*[c.alias(name) for name, c in by.items()], F.inline(F.array(*structs)))
+    # a single column needs no pairs: its name is a constant and takes no room in the counts
+    row = rows[0] if len(rows) == 1 else [F.inline(F.array(*[F.struct(*r) for r in rows]))]
+    pairs = df.select(*[c.alias(name) for name, c in by.items()], *row)
     freq = pairs.groupBy(*by, "column_name", IS_NULL, *slot_types).agg(
         F.count(F.lit(1)).alias(COUNT))
     return Frequencies(freq, slot_of, slot_types)

@@ -4,9 +4,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabscope.operators import checks as ck
 from tabscope.operators import profile as pf
+from tabscope.operators.drift import column_drift
 from tabscope.operators.suite import run_checks, violation_preview
 from tests.people import people
 
@@ -61,3 +63,8 @@ def test_scan_reads_only_checked_columns(people_files):
 def test_preview_limits_before_the_exchange(people_files):
     plan = _plan(violation_preview(people_files, ROW_LOCAL, "id", 2))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_drift_counts_each_column_by_itself(people_files):
+    plan = _plan(column_drift(people_files, F.trunc("start_ts", "month"), ["name", "amount"]))
+    assert "Generate" not in plan and "Window" in plan
