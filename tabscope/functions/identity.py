@@ -31,4 +31,4 @@ def tckn_is_valid(c: Column) -> Column:
     first_ten = d[1] + d[2] + d[3] + d[4] + d[5] + d[6] + d[7] + d[8] + d[9] + d[10]
     eleventh_ok = F.pmod(first_ten, F.lit(10)) == d[11]
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.when(c.rlike(TCKN_SHAPE), tenth_ok & eleventh_ok).otherwise(F.lit(False)))
+        F.when((F.octet_length(c) == 11) & c.rlike(TCKN_SHAPE), tenth_ok & eleventh_ok).otherwise(F.lit(False)))

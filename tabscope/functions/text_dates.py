@@ -38,9 +38,12 @@ def date_format_label(c: Column) -> Column:
 
 
 def parse_text_date(c: Column) -> Column:
-    """Date read by the first shape that matches and names a real day, else NULL."""
+    """Date read by the first shape that matches and names a real day, else NULL.
+
+    Every shape is as long as its pattern, so texts of another length are not searched.
+    """
     return F.coalesce(*[
-        F.when(c.rlike(regex), F.try_to_date(c, pattern))
+        F.when((F.octet_length(c) == len(pattern)) & c.rlike(regex), F.try_to_date(c, pattern))
         for _, regex, pattern in DATE_SHAPES
     ])
 

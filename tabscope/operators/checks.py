@@ -260,7 +260,7 @@ def _predicate(check: Check, name: str, c: Column, dt: T.DataType, fields) -> Co
             return ~c.rlike(r"\A[" + chars + r" ]+\z")
         return ~c.rlike(check.pattern if check.pattern is not None else ALPHANUMERIC_PATTERN)
     if name == "email_format":
-        return ~c.rlike(EMAIL_PATTERN)
+        return ~(c.contains("@") & c.rlike(EMAIL_PATTERN))
     if name == "regex_pattern":
         found = c.rlike(check.pattern if check.pattern is not None else "")
         return found if check.negate else ~found

@@ -110,12 +110,13 @@ def value_frequencies(df: DataFrame, columns: list[str] | None = None, *,
     return Frequencies(freq, slot_of, slot_types)
 
 
-def distinct_summary(freq: Frequencies) -> DataFrame:
+def distinct_summary(freq: Frequencies, *more: Column) -> DataFrame:
     """Per column: rows, distinct and unique values, rows in repeated values.
 
     ``distinct_count`` counts non-NULL values; ``unique_count`` counts values
     seen in exactly one row, the NULL group included; ``repeated_rows`` counts
     rows whose non-NULL value occurs at least twice, every copy included.
+    ``more`` are further aggregates of a column's counts.
     """
     n = F.col(COUNT)
     non_null = ~F.col(IS_NULL)
@@ -125,6 +126,7 @@ def distinct_summary(freq: Frequencies) -> DataFrame:
         F.count_if(n == 1).cast("bigint").alias("unique_count"),
         F.coalesce(F.sum(F.when(non_null & (n > 1), n)), F.lit(0)).cast("bigint")
         .alias("repeated_rows"),
+        *more,
     )
 
 

@@ -20,6 +20,10 @@ TRIED = {
     ty.TEXT: ("email_format", "tckn_check", "date_check", "datetime_check"),
 }
 
+#: Checks counted by one aggregate. Spark compiles an aggregate to one method, and Java only interprets very long
+#: methods, so that many checks at once take several times as long as a few at a time.
+CHECKS_AT_ONCE = 5
+
 
 def _candidates(df: DataFrame) -> list[Check]:
     return [Check(name, f.name, strict=False if name == "positive_value" else None) for f in df.schema.fields
@@ -29,18 +33,20 @@ def _candidates(df: DataFrame) -> list[Check]:
 def _figures(table: str, df: DataFrame, rows: int, min_share: int) -> DataFrame:
     """Violations of every candidate, repeated rows of every column and frequent texts, in one frame."""
     checks = list(enumerate(_candidates(df)))
-    aggs, structs = row_local_aggregates(df.schema, checks, [])
     empty = F.lit(None).cast("string")
-    violations = df.agg(*aggs).select(F.inline(F.array(*structs))).select("idx", empty, empty, F.col("violations"))
     freq = value_frequencies(df, compare_only=True)
-    repeated = distinct_summary(freq).select(F.lit(-1), "column_name", empty, F.col("repeated_rows"))
-    parts = [violations, repeated]
-    text = next((s for s, t in freq.slot_types.items() if ty.category(t) == ty.TEXT), None)
-    if text:  # at most 100 / min_share values of each text column
-        columns = [f.name for f in df.schema.fields if ty.category(f.dataType) == ty.TEXT]
-        often = ~F.col(IS_NULL) & (F.col(COUNT) >= 2) & (F.col(COUNT) * 100 >= min_share * rows)
-        parts.append(freq.df.filter(F.col("column_name").isin(columns) & often)
-                     .select(F.lit(-2), "column_name", text, COUNT))
+    text = next((F.col(s) for s, t in freq.slot_types.items() if ty.category(t) == ty.TEXT), empty)
+    columns = [f.name for f in df.schema.fields if ty.category(f.dataType) == ty.TEXT]
+    row = lambda idx, value, n: F.struct(F.lit(idx).alias("idx"), value.alias("value"), F.col(n).alias("n"))
+    often = (F.col("column_name").isin(columns) & ~F.col(IS_NULL)
+             & (F.col(COUNT) >= 2) & (F.col(COUNT) * 100 >= min_share * rows))
+    # at most 100 / min_share values of each text column
+    summary = distinct_summary(freq, F.collect_list(F.when(often, row(-2, text, COUNT))).alias("often"))
+    parts = [summary.select("column_name", F.inline(F.concat("often", F.array(row(-1, empty, "repeated_rows")))))
+             .select("idx", "column_name", "value", "n")]
+    for i in range(0, len(checks), CHECKS_AT_ONCE):
+        aggs, structs = row_local_aggregates(df.schema, checks[i:i + CHECKS_AT_ONCE], [])
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))).select("idx", empty, empty, "violations"))
     return reduce(DataFrame.unionAll, parts).toDF("idx", "column_name", "value", "n").withColumn("table_name", F.lit(table))
 
 
@@ -70,7 +76,7 @@ def suggest_rules(tables: Mapping[str, DataFrame], max_violations: int = 5, min_
     order; blank texts and those that a comma list cannot hold are left out.  Running
     a proposed rule gives the violations reported here.
 
-    Each table takes one aggregate for all row-local checks and one frequency pass; all
+    Each table takes an aggregate for every few row-local checks and one frequency pass; all
     tables run in one job.  Only figures and frequent texts reach Spark's driver: a few
     rows for each column.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabscope.operators import checks as ck
 from tabscope.operators import profile as pf
 from tabscope.operators.drift import column_drift
+from tabscope.operators import suggest
 from tabscope.operators.suite import run_checks, violation_preview
 from tests.people import people
 
@@ -68,3 +69,8 @@ def test_preview_limits_before_the_exchange(people_files):
 def test_drift_counts_each_column_by_itself(people_files):
     plan = _plan(column_drift(people_files, F.trunc("start_ts", "month"), ["name", "amount"]))
     assert "Generate" not in plan and "Window" in plan
+
+
+def test_suggestions_count_a_few_checks_at_a_time_and_values_once(people_files):
+    checks = len(suggest._candidates(people_files))
+    assert _scans(suggest._figures("people", people_files, 10, 1)) == 1 + -(-checks // suggest.CHECKS_AT_ONCE)
