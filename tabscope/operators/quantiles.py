@@ -24,7 +24,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 from fractions import Fraction
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +37,8 @@ SORTED_VALUES = 1_000_000
 #: Items a sketch keeps, and the evenly spaced quantiles read from it.
 SKETCH_ITEMS = 2_000
 GRID = 500
+#: Cuts counted by one aggregate, which Spark compiles to one method.
+CUTS_AT_ONCE = 16
 #: Sketches of a span are first merged in so many parts.
 MERGE_PARTS = 64
 
@@ -148,16 +149,23 @@ def _values_in(frames: list[DataFrame], spans: list[tuple[Search, Span]]) -> Dat
                 x = numeric_value(search.column)
                 elements.append(F.when(span.holds(x), F.struct(F.lit(g).alias("g"), x.alias("x"))))
         if elements:
-            parts.append(df.select(F.inline(F.array_compact(F.array(*elements)))))
+            # NULLs are dropped as rows: to drop them from the array, Spark would interpret a lambda for every value
+            parts.append(df.select(F.inline(F.array(*elements))).filter(F.col("g").isNotNull()))
     return _union(parts)
 
 
 def _propose_cuts(frames: list[DataFrame], wide: list[tuple[Search, Span]]) -> dict[int, set[float]]:
     """For each search (by its id), new cuts next to the wanted ranks in its wide spans."""
     size = F.lit(SKETCH_ITEMS)
-    sketches = (_values_in(frames, wide).withColumn("part", F.spark_partition_id() % MERGE_PARTS)
-                .groupBy("g", "part").agg(F.kll_sketch_agg_double("x", size).alias("sketch"))
-                .groupBy("g").agg(F.kll_merge_agg_double("sketch", size).alias("sketch")))
+    parts = []
+    for k, df in enumerate(frames):
+        own = [(g, span.holds(x), x) for g, (s, span) in enumerate(wide) if s.frame == k for x in [numeric_value(s.column)]]
+        if own:
+            parts.append(df.withColumn("_part", F.spark_partition_id() % MERGE_PARTS).groupBy("_part")
+                         .agg(*[F.kll_sketch_agg_double(F.when(held, x), size).alias(f"s{g}") for g, held, x in own])
+                         .select(F.inline(F.array(*[F.struct(F.lit(g).alias("g"), F.col(f"s{g}").alias("sketch"))
+                                                    for g, _, _ in own]))))
+    sketches = _union(parts).groupBy("g").agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
     grid = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
     out: dict[int, set[float]] = {}
     for row in sketches.select("g", F.kll_sketch_get_quantile_double("sketch", grid).alias("q")).collect():
@@ -167,25 +175,20 @@ def _propose_cuts(frames: list[DataFrame], wide: list[tuple[Search, Span]]) -> d
 
 
 def _count_cuts(frames: list[DataFrame], searches: list[Search], proposed: dict[int, set[float]]) -> None:
-    """Add the proposed cuts to the searches, with exact counts from one pass."""
-    cuts = [sorted(proposed.get(id(s), ())) for s in searches]
+    """Add the proposed cuts to the searches, with exact counts of the rows below and up to each."""
     parts = []
     for k, df in enumerate(frames):
-        elements = []
-        for g, search in enumerate(searches):
-            if search.frame == k and cuts[g]:
-                x = numeric_value(search.column)
-                # 2 i for values between cuts, 2 i + 1 for values at a cut
-                place = sum((F.when(x > F.lit(cut), 2).when(x == F.lit(cut), 1).otherwise(0)
-                             for cut in cuts[g]), F.lit(0))
-                elements.append(F.when(x.isNotNull(), F.struct(F.lit(g).alias("g"), place.alias("place"))))
-        if elements:
-            parts.append(df.select(F.inline(F.array_compact(F.array(*elements)))))
-    counted = {(r["g"], r["place"]): r["n"]
-               for r in _union(parts).groupBy("g", "place").agg(F.count("*").alias("n")).collect()}
-    for g, search in enumerate(searches):
-        up_to = list(accumulate(counted.get((g, place), 0) for place in range(2 * len(cuts[g]))))
-        search.cuts.update({cut: (up_to[2 * i], up_to[2 * i + 1]) for i, cut in enumerate(cuts[g])})
+        cuts = [(g, cut) for g, s in enumerate(searches) if s.frame == k for cut in sorted(proposed.get(id(s), ()))]
+        for start in range(0, len(cuts), CUTS_AT_ONCE):
+            aggs, structs = [], []
+            for i, (g, cut) in enumerate(cuts[start:start + CUTS_AT_ONCE]):
+                x = numeric_value(searches[g].column)
+                aggs += [F.count_if(x < F.lit(cut)).alias(f"below{i}"), F.count_if(x <= F.lit(cut)).alias(f"up_to{i}")]
+                structs.append(F.struct(F.lit(g).alias("g"), F.lit(cut).alias("cut"),
+                                        F.col(f"below{i}").alias("below"), F.col(f"up_to{i}").alias("up_to")))
+            parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
+    for r in _union(parts).collect():
+        searches[r["g"]].cuts[r["cut"]] = (r["below"], r["up_to"])
 
 
 def _sort_spans(frames: list[DataFrame], short: list[tuple[Search, Span]]) -> dict[tuple[int, str, int], float]:

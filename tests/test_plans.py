@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabscope.operators import checks as ck
 from tabscope.operators import profile as pf
+from tabscope.operators import quantiles as qn
 from tabscope.operators.drift import column_drift
 from tabscope.operators import suggest
 from tabscope.operators.suite import run_checks, violation_preview
@@ -74,3 +75,9 @@ def test_drift_counts_each_column_by_itself(people_files):
 def test_suggestions_count_a_few_checks_at_a_time_and_values_once(people_files):
     checks = len(suggest._candidates(people_files))
     assert _scans(suggest._figures("people", people_files, 10, 1)) == 1 + -(-checks // suggest.CHECKS_AT_ONCE)
+
+
+def test_rank_selection_interprets_no_lambda_for_each_value(people_files):
+    search = qn.Search(0, "amount", 10, [5])
+    values = qn._values_in([people_files], [(search, span) for span in search.spans()])
+    assert "lambda" not in _plan(values)
