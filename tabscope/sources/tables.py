@@ -118,17 +118,18 @@ class CatalogSource:
     """Tables and views of a catalog namespace (database), read by name.
 
     ``object_types`` maps each name to TABLE or VIEW, for reports that list
-    views too.
+    views too.  The session's temporary views, which Spark lists with every
+    namespace, belong to none and are left out.
     """
 
     namespace: str
 
     def discover(self, spark: SparkSession) -> list[str]:
-        return sorted(t.name for t in spark.catalog.listTables(self.namespace))
+        return sorted(self.object_types(spark))
 
     def object_types(self, spark: SparkSession) -> dict[str, str]:
         return {t.name: ("VIEW" if t.tableType in ("VIEW", "TEMPORARY") else "TABLE")
-                for t in spark.catalog.listTables(self.namespace)}
+                for t in spark.catalog.listTables(self.namespace) if t.namespace}
 
     def expected(self, spark: SparkSession) -> list[str]:
         return self.discover(spark)

@@ -216,3 +216,14 @@ def test_transfer_log_read_in_id_ranges(spark, sf0001):
     stored = spark.read.parquet(os.path.join(sf0001, "transfers.parquet"))
     assert df.count() == stored.count()
     assert df.exceptAll(stored).count() == 0 and stored.exceptAll(df).count() == 0
+
+
+def test_catalog_source_leaves_out_temporary_views(spark):
+    from tabscope.sources.tables import CatalogSource
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS without_views")
+    spark.range(3).createOrReplaceTempView("passing_view")
+    try:
+        assert CatalogSource("without_views").read_all(spark) == {}
+    finally:
+        spark.catalog.dropTempView("passing_view")
