suggest_check_rules: count the values of large tables column by column

Symptom: On large tables the job spills to disk while it counts the different values of all columns.
Evidence: On 1.3 GB of tables (6.7 million transfers, 21.6 million order lines) it spilled 435 MB, all of it in the value counts of transfers, where one task held the values of 17 columns at once.
Fix: If a Parquet or ORC table is larger than the part one task reads, each column is counted by a pass that reads only this column. Such a table is opened once for each column; smaller tables still take one pass for all columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2354 -> 1642 s, shuffle 2.43 -> 2.39 GB, spill 1.32 -> 0.00 GB, read 8.64 -> 8.67 GB, longest task 58 -> 7 s, peak JVM execution memory of a task 772 -> 403 MB; at 6 GB of input CPU 12399 -> 5863 s, shuffle 13.97 -> 14.09 GB, spill 9.93 -> 0.00 GB, read 54.48 -> 55.33 GB, longest task 135 -> 10 s, peak JVM execution memory of a task 1790 -> 705 MB; with hot keys, at 1 GB of input CPU 2310 -> 1547 s, shuffle 2.33 -> 2.30 GB, spill 1.30 -> 0.00 GB, read 5.60 -> 5.67 GB, longest task 62 -> 7 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -73,6 +73,25 @@ class Frequencies:
         return [F.col(s).asc_nulls_last() for s in self.slots]
 
 
+#: File formats from which one column is read without the others.
+COLUMNAR = ("parquet", "orc")
+
+
+def columns_at_once(df: DataFrame, columns: list[str]) -> list[list[str]]:
+    """The columns in groups, each to be counted by a frequency pass of its own.
+
+    A task holds every different value it meets until the counts are sent on.  If a
+    columnar table is larger than the part that one task reads, its columns are therefore
+    counted one by one: a pass reads only its own column, and a task holds values of that
+    column only, however many there are.  Everything else takes one pass for all columns:
+    small tables need little memory, and a query would be computed anew for every column.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    part = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    columnar = plan.nodeName() == "LogicalRelation" and plan.relation().toString() in COLUMNAR
+    return [[c] for c in columns] if columnar and plan.stats().sizeInBytes() > part else [columns]
+
+
 def value_frequencies(df: DataFrame, columns: list[str] | None = None, *,
                       by: dict[str, Column] | None = None, compare_only: bool = False) -> Frequencies:
     """Count the values of the columns, within each group of ``by`` if given.

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tabscope.functions import types as ty
 from tabscope.operators.checks import Check
-from tabscope.operators.frequencies import COUNT, DIGEST_BYTES, IS_NULL, distinct_summary, value_frequencies
+from tabscope.operators.frequencies import (
+    COUNT,
+    DIGEST_BYTES,
+    IS_NULL,
+    columns_at_once,
+    distinct_summary,
+    value_frequencies,
+)
 from tabscope.operators.suite import row_local_aggregates
 
 #: Row-local checks that are tried on the columns of a category, besides null_check and distinct_check.
@@ -34,16 +41,18 @@ def _figures(table: str, df: DataFrame, rows: int, min_share: int) -> DataFrame:
     """Violations of every candidate, repeated rows of every column and frequent texts, in one frame."""
     checks = list(enumerate(_candidates(df)))
     empty = F.lit(None).cast("string")
-    freq = value_frequencies(df, compare_only=True)
-    text = next((F.col(s) for s, t in freq.slot_types.items() if ty.category(t) == ty.TEXT), empty)
     columns = [f.name for f in df.schema.fields if ty.category(f.dataType) == ty.TEXT]
     row = lambda idx, value, n: F.struct(F.lit(idx).alias("idx"), value.alias("value"), F.col(n).alias("n"))
     often = (F.col("column_name").isin(columns) & ~F.col(IS_NULL)
              & (F.col(COUNT) >= 2) & (F.col(COUNT) * 100 >= min_share * rows))
-    # at most 100 / min_share values of each text column
-    summary = distinct_summary(freq, F.collect_list(F.when(often, row(-2, text, COUNT))).alias("often"))
-    parts = [summary.select("column_name", F.inline(F.concat("often", F.array(row(-1, empty, "repeated_rows")))))
-             .select("idx", "column_name", "value", "n")]
+    parts = []
+    for some in columns_at_once(df, df.columns):
+        freq = value_frequencies(df, some, compare_only=True)
+        text = next((F.col(s) for s, t in freq.slot_types.items() if ty.category(t) == ty.TEXT), empty)
+        # at most 100 / min_share values of each text column
+        summary = distinct_summary(freq, F.collect_list(F.when(often, row(-2, text, COUNT))).alias("often"))
+        parts.append(summary.select("column_name", F.inline(F.concat("often", F.array(row(-1, empty, "repeated_rows")))))
+                     .select("idx", "column_name", "value", "n"))
     for i in range(0, len(checks), CHECKS_AT_ONCE):
         aggs, structs = row_local_aggregates(df.schema, checks[i:i + CHECKS_AT_ONCE], [])
         parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))).select("idx", empty, empty, "violations"))

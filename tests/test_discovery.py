@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabscope.operators.checks import Check
 from tabscope.operators.drift import column_drift
+from tabscope.operators.frequencies import columns_at_once
 from tabscope.operators.keys import discover_foreign_keys
 from tabscope.operators.suggest import suggest_rules
 from tabscope.operators.suite import run_checks
@@ -67,6 +68,22 @@ def test_suggested_rules_report_what_running_them_gives(spark):
     assert [(r.allowed_values, r.violation_count) for r in rule] == [(long, 2)]
 
 
+def test_suggested_rules_do_not_depend_on_the_size_of_a_table(spark, tmp_path):
+    rows = [(i // 2, "yes" if i % 2 else "no", None, float("nan") if i % 2 else -0.0, "x" * 70 if i else None)
+            for i in range(100)]
+    spark.createDataFrame(rows, "id int, answer string, nothing string, x double, long string").write.parquet(f"{tmp_path}/t")
+    df = spark.read.parquet(f"{tmp_path}/t")
+    small = suggest_rules({"t": df}).collect()
+    part = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        assert columns_at_once(df, df.columns) == [[c] for c in df.columns]
+        assert sorted(suggest_rules({"t": df}).collect(), key=str) == sorted(small, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+    assert {r.allowed_values for r in small if r.check_name == "allowed_values"} == {"no,yes", "x" * 70}
+
+
 def test_drift_between_months(spark):
     nan = float("nan")
     rows = [("2024-01-05", "a", 0.0), ("2024-01-06", "b", nan), ("2024-03-01", "a", -0.0), ("2024-03-02", None, nan),

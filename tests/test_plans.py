@@ -1,6 +1,7 @@
 """Plan shapes: how many scans a suite or profile costs, and no Python in them."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -11,6 +12,7 @@ from tabscope.operators import profile as pf
 from tabscope.operators import quantiles as qn
 from tabscope.operators.drift import column_drift
 from tabscope.operators import suggest
+from tabscope.operators.frequencies import columns_at_once
 from tabscope.operators.suite import run_checks, violation_preview
 from tests.people import people
 
@@ -24,6 +26,16 @@ def people_files(spark):
     return spark.read.parquet(path)
 
 
+@pytest.fixture
+def small_parts(spark):
+    """Tasks read so little that the table of ``people_files`` is a large one."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4k")
+    yield
+    spark.conf.set(name, before)
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -77,6 +89,29 @@ def test_suggestions_count_a_few_checks_at_a_time_and_values_once(people_files):
     assert _scans(suggest._figures("people", people_files, 10, 1)) == 1 + -(-checks // suggest.CHECKS_AT_ONCE)
 
 
+def _columns_read(df):
+    return sorted(re.findall(r"ReadSchema: struct<([^>]*)>", _plan(df)))
+
+
+def test_columns_of_a_large_table_are_counted_one_by_one(people_files, small_parts):
+    one_by_one = [[c] for c in people_files.columns]
+    assert columns_at_once(people_files, people_files.columns) == one_by_one
+    # a query would be computed for each column
+    query = people_files.filter("id > 0")
+    assert columns_at_once(query, query.columns) == [query.columns]
+    rows = people_files.sparkSession.createDataFrame(people_files.collect(), people_files.schema)
+    assert columns_at_once(rows, rows.columns) == [rows.columns]
+
+
+def test_suggestions_count_values_of_a_large_table_one_column_at_a_time(people_files, small_parts):
+    checks = suggest._candidates(people_files)
+    read = _columns_read(suggest._figures("people", people_files, 10, 1))
+    for i in range(0, len(checks), suggest.CHECKS_AT_ONCE):
+        some = {c.column for c in checks[i:i + suggest.CHECKS_AT_ONCE]}
+        read.remove(",".join(f.simpleString() for f in people_files.schema.fields if f.name in some))
+    assert read == sorted(f.simpleString() for f in people_files.schema.fields)
+
+
 def test_rank_selection_interprets_no_lambda_for_each_value(people_files):
     search = qn.Search(0, "amount", 10, [5])
     values = qn._values_in([people_files], [(search, span) for span in search.spans()])
