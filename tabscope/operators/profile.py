profile_every_table: count distinct values of large tables column by column

Symptom: On large tables the profile spills to disk while it counts the distinct values of all columns.
Evidence: On 1.3 GB of tables (6.7 million transfers, 21.6 million order lines) it spilled 435 MB, all of it in the value counts of transfers, where one task held the values of 17 columns at once.
Fix: Distinct counts read each column of a Parquet or ORC table by itself if the table is larger than the part one task reads. Such a table is opened once for each column; smaller tables still take one pass for all columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2580 -> 1619 s, shuffle 2.52 -> 2.48 GB, spill 1.32 -> 0.00 GB, read 11.21 -> 11.24 GB, longest task 64 -> 9 s, peak JVM execution memory of a task 1345 -> 1345 MB; at 6 GB of input CPU 14755 -> 6793 s, shuffle 14.05 -> 14.18 GB, spill 9.95 -> 0.00 GB, read 82.69 -> 83.53 GB, longest task 165 -> 15 s, peak JVM execution memory of a task 1644 -> 1345 MB; with hot keys, at 1 GB of input CPU 2407 -> 1747 s, shuffle 2.46 -> 2.38 GB, spill 1.25 -> 0.00 GB, read 8.90 -> 8.97 GB, longest task 62 -> 29 s, peak JVM execution memory of a task 1345 -> 1345 MB.

@@ -8,7 +8,7 @@ Two passes cover every column of a table, whatever its width:
   column with ``inline``;
 * the *frequency pass* (``frequencies.value_frequencies``): distinct and
   unique counts for all columns from one shuffle of ``(column, value)``
-  pairs.
+  pairs, or column by column if the table is large.
 
 Exact medians add the rank selection of ``quantiles``.
 """
@@ -16,6 +16,7 @@ Exact medians add the rank selection of ``quantiles``.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,12 @@ from pyspark.sql import types as T
 
 from tabscope.functions import types as ty
 from tabscope.operators import quantiles as qn
-from tabscope.operators.frequencies import Frequencies, distinct_summary, value_frequencies
+from tabscope.operators.frequencies import (
+    Frequencies,
+    columns_at_once,
+    distinct_summary,
+    value_frequencies,
+)
 from tabscope.operators.suite import pct
 from tabscope.session import local_frame, session_time_zone
 
@@ -165,7 +171,9 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None,
     columns, so several outputs share one shuffle.
     """
     columns = df.columns if columns is None else columns
-    s = distinct_summary(freq if freq is not None else value_frequencies(df, columns, compare_only=True))
+    passes = [freq] if freq is not None else [
+        value_frequencies(df, some, compare_only=True) for some in columns_at_once(df, columns)]
+    s = reduce(DataFrame.unionAll, map(distinct_summary, passes))
     # an empty table has no frequencies, but still a row for each column
     names = local_frame(df.sparkSession, [(c,) for c in columns], "column_name string")
     counts = [c for c in s.columns if c != "column_name"]

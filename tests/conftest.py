@@ -40,3 +40,24 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture
+def small_parts(spark):
+    """Tasks read so little that even small Parquet tables are large ones."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1k")
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.fixture
+def in_memory_and_stored(spark, tmp_path):
+    """The same odd rows twice: NULLs, repeated rows, both zeros, NaN, lists and structs."""
+    nan = float("nan")
+    rows = [(1, "a", 0.0, [0.0], (None,)), (1, "a", -0.0, [-0.0], None), (2, None, nan, [nan], (1,)),
+            (2, "x" * 70, nan, [], (1,)), (None, "x" * 70, None, None, (None,)), (3, "", 1.5, [None], (2,))] * 2
+    df = spark.createDataFrame(rows, "id int, name string, x double, list array<double>, own struct<a: int>").coalesce(1)
+    df.write.parquet(f"{tmp_path}/rows")
+    return df, spark.read.parquet(f"{tmp_path}/rows")

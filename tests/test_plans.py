@@ -26,16 +26,6 @@ def people_files(spark):
     return spark.read.parquet(path)
 
 
-@pytest.fixture
-def small_parts(spark):
-    """Tasks read so little that the table of ``people_files`` is a large one."""
-    name = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "4k")
-    yield
-    spark.conf.set(name, before)
-
-
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -103,6 +93,10 @@ def test_columns_of_a_large_table_are_counted_one_by_one(people_files, small_par
     assert columns_at_once(rows, rows.columns) == [rows.columns]
 
 
+def test_distinct_counts_read_each_column_of_a_large_table_once(people_files, small_parts):
+    assert _columns_read(pf.distinct_counts(people_files)) == sorted(f.simpleString() for f in people_files.schema.fields)
+
+
 def test_suggestions_count_values_of_a_large_table_one_column_at_a_time(people_files, small_parts):
     checks = suggest._candidates(people_files)
     read = _columns_read(suggest._figures("people", people_files, 10, 1))

@@ -6,6 +6,7 @@ import pytest
 
 from tabscope.operators import checks as ck
 from tabscope.operators import profile as pf
+from tabscope.operators.frequencies import columns_at_once
 from tabscope.operators.suite import run_checks
 from tests.people import PEOPLE_SCHEMA, people
 
@@ -137,3 +138,13 @@ def test_all_types(spark):
     common = [ck.Check(n, c) for c in df.columns
               for n in ("null_check", "distinct_check", "letter_check", "number_check")]
     assert len(run_checks(df, common).collect()) == len(common)
+
+
+def test_columns_of_a_large_table_get_the_same_profile(in_memory_and_stored, small_parts):
+    together, apart = in_memory_and_stored
+    assert columns_at_once(together, together.columns) == [together.columns]
+    assert columns_at_once(apart, apart.columns) == [[c] for c in apart.columns]
+    rows = pf.profile_table(apart).collect()
+    assert str(rows) == str(pf.profile_table(together).collect())
+    assert [(r.column_name, r.distinct_count, r.unique_count) for r in rows] == [
+        ("id", 3, 0), ("name", 3, 0), ("x", 3, 0), ("list", 4, 0), ("own", 3, 0)]
