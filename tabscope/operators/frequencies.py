table_analysis_report: count and keep the values of a large table column by column

Symptom: On a large table the analysis spills to disk while it counts the values that its outputs share.
Evidence: On 6.7 million transfers it spilled 438 MB, where one task held the values of all 17 columns, first while reading and again after the shuffle.
Fix: If a Parquet or ORC table is larger than the part one task reads, each column is counted and checkpointed by itself, and the outputs read all counts together. Such a table is opened once for each column; smaller tables still take one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2073 -> 1740 s, shuffle 0.92 -> 0.99 GB, spill 0.66 -> 0.00 GB, read 3.12 -> 3.13 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 9622 -> 7496 s, shuffle 5.18 -> 5.65 GB, spill 3.95 -> 0.00 GB, read 18.93 -> 19.03 GB, longest task 99 -> 71 s, peak JVM execution memory of a task 1980 -> 738 MB; with hot keys, at 1 GB of input CPU 1973 -> 1653 s, shuffle 0.90 -> 0.98 GB, spill 0.66 -> 0.00 GB, read 3.07 -> 3.09 GB, longest task 62 -> 40 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -15,6 +15,7 @@ which Spark cannot group, are grouped by their JSON text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,6 +130,19 @@ def value_frequencies(df: DataFrame, columns: list[str] | None = None, *,
     return Frequencies(freq, slot_of, slot_types)
 
 
+def as_one_pass(passes: list[Frequencies]) -> Frequencies:
+    """The counts of several passes in the layout of one pass over all their columns."""
+    types = {t.simpleString(): t for p in passes for t in p.slot_types.values()}
+    slots = {kind: f"v{i}" for i, kind in enumerate(types)}
+    parts, slot_of = [], {}
+    for p in passes:
+        own = {t.simpleString(): s for s, t in p.slot_types.items()}
+        values = [(F.col(own[kind]) if kind in own else F.lit(None).cast(types[kind])).alias(s) for kind, s in slots.items()]
+        parts.append(p.df.select("column_name", IS_NULL, *values, COUNT))
+        slot_of |= {c: slots[p.slot_types[s].simpleString()] for c, s in p.slot_of.items()}
+    return Frequencies(reduce(DataFrame.unionAll, parts), slot_of, {slots[kind]: t for kind, t in types.items()})
+
+
 def distinct_summary(freq: Frequencies, *more: Column) -> DataFrame:
     """Per column: rows, distinct and unique values, rows in repeated values.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabscope.functions import types as ty
 from tabscope.operators import distribution as ds
 from tabscope.operators import profile as pf
-from tabscope.operators.frequencies import Frequencies, value_frequencies
+from tabscope.operators.frequencies import Frequencies, as_one_pass, columns_at_once, value_frequencies
 from tabscope.plans.bank import TRANSFERS_DDL, read
 from tabscope.plans.report_jobs import default_output
 from tabscope.session import shared_dir
@@ -47,7 +47,8 @@ def _write_robust(fn: Callable[[list[str]], DataFrame], columns: list[str], path
 def analyze_table(df: DataFrame, output_dir: str, value_count_k: int = 100) -> DataFrame:
     """Profile every column and write value counts, top values, histograms, boxes.
 
-    One frequency pass, checkpointed for the run, feeds the distinct and unique
+    The values are counted once (in one pass, or column by column if the table is large)
+    and checkpointed for the run; the counts feed the distinct and unique
     counts, the value counts and the top values.  Outputs, each replaced on
     every run: ``profile``, ``value_counts``, ``top_values``, ``histograms``
     and ``box_summaries`` below ``output_dir``.  Returns the profile as
@@ -58,11 +59,11 @@ def analyze_table(df: DataFrame, output_dir: str, value_count_k: int = 100) -> D
     numeric = [c for c, k in cats.items() if k == ty.NUMERIC]
     text = [c for c, k in cats.items() if k == ty.TEXT]
     counted = [c for c, k in cats.items() if k in VALUE_COUNT_CATEGORIES]
-    full = value_frequencies(df)
+    passes = [value_frequencies(df, some) for some in columns_at_once(df, df.columns)]
     # written once to the shared checkpoint folder: the later outputs read it
     # instead of shuffling the table again, also after an executor is lost
     shared_dir(df.sparkSession)
-    freq = Frequencies(full.df.checkpoint(eager=True), full.slot_of, full.slot_types)
+    freq = as_one_pass([Frequencies(p.df.checkpoint(eager=True), p.slot_of, p.slot_types) for p in passes])
     profile = write_report(pf.profile_table(df, freq=freq), f"{output_dir}/profile")
     _write_robust(lambda cs: ds.value_counts(df, cs, value_count_k, freq=freq), counted,
                   f"{output_dir}/value_counts")

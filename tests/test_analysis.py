@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tabscope.plans.analysis_jobs import table_analysis_report
+from tabscope.plans import analysis_jobs
+from tabscope.plans.analysis_jobs import analyze_table, table_analysis_report
 
 
 def test_table_analysis_outputs(spark, sf0001):
@@ -34,3 +35,20 @@ def test_table_analysis_outputs(spark, sf0001):
     assert set(boxes) == {c for c, p in profile.items() if p.category == "numeric"}
     for r in hist:
         assert r.n <= profile[r.column_name].row_count
+
+
+def test_analysis_of_a_large_table_gives_the_same_outputs(spark, tmp_path, in_memory_and_stored, small_parts):
+    for name, df in zip(("together", "apart"), in_memory_and_stored):
+        analyze_table(df, f"{tmp_path}/{name}")
+    for output in ("profile", "value_counts", "top_values", "histograms", "box_summaries"):
+        together, apart = (sorted(map(str, spark.read.parquet(f"{tmp_path}/{name}/{output}").collect()))
+                           for name in ("together", "apart"))
+        assert together and together == apart
+
+
+def test_analysis_holds_the_values_of_one_column_in_a_task(monkeypatch, tmp_path, in_memory_and_stored, small_parts):
+    counted = []
+    count = analysis_jobs.value_frequencies
+    monkeypatch.setattr(analysis_jobs, "value_frequencies", lambda df, some: counted.append(some) or count(df, some))
+    analyze_table(in_memory_and_stored[1], f"{tmp_path}/out")
+    assert counted == [["id"], ["name"], ["x"], ["list"], ["own"]]
